@@ -152,15 +152,50 @@ def lookup_join(
     return joined.select(*out_cols)
 
 
-def key_matches(left: DataFrame, keys: DataFrame, left_key: str, key: str, name: str) -> DataFrame:
+def key_matches(
+    left: DataFrame,
+    keys: DataFrame,
+    left_key: str,
+    key: str,
+    name: str,
+    hot_keys: Sequence[str] = (),
+) -> DataFrame:
     """Flag each left row whose key equals, as text, a key of ``keys``; NULL never matches.
 
-    The key side is reduced to distinct values first, so the flag never multiplies rows.
+    The key side is reduced to distinct values first, so the flag never multiplies rows. Left
+    rows with a NULL key are flagged without a join. For the bounded ``hot_keys`` list, which of
+    them exist is decided once (at most ``len(hot_keys)`` values reach the driver) and their
+    rows are flagged by a constant set, so a hot key never becomes one huge join task.
     """
-    distinct = keys.select(_text(F.col(key)).alias(RIGHT_KEY)).where(F.col(RIGHT_KEY).isNotNull()).distinct()
-    distinct = distinct.withColumn(MATCHED, F.lit(True))
-    joined = left.join(distinct, _text(F.col(left_key)) == F.col(RIGHT_KEY), "left")
-    return joined.select(*left.columns, F.coalesce(F.col(MATCHED), F.lit(False)).alias(name))
+    distinct = (
+        keys.select(_text(F.col(key)).alias(RIGHT_KEY))
+        .where(F.col(RIGHT_KEY).isNotNull())
+        .distinct()
+        .withColumn(MATCHED, F.lit(True))
+    )
+    lk = _text(F.col(left_key))
+    hot = [str(k) for k in hot_keys]
+    null_rows = left.where(lk.isNull()).withColumn(name, F.lit(False))
+    present = left.where(lk.isNotNull())
+    parts = [null_rows]
+    if hot:
+        found = [r[0] for r in distinct.where(F.col(RIGHT_KEY).isin(hot)).select(RIGHT_KEY).collect()]
+        flag = lk.isin(found) if found else F.lit(False)
+        parts.append(present.where(lk.isin(hot)).withColumn(name, flag))
+        present = present.where(~lk.isin(hot))
+    joined = present.join(distinct, lk == F.col(RIGHT_KEY), "left")
+    parts.append(joined.select(*left.columns, F.coalesce(F.col(MATCHED), F.lit(False)).alias(name)))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def stacked_keys(df: DataFrame, columns: Sequence[str], role: str = "role", key: str = "key") -> DataFrame:
+    """One row per (input row, column): the column name as ``role`` and its value as text."""
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias(role), _text(F.col(c)).alias(key)) for c in columns]
+    )
+    return df.select("*", F.explode(pairs).alias("__pair")).select(
+        *df.columns, F.col(f"__pair.{role}").alias(role), F.col(f"__pair.{key}").alias(key)
+    )
 
 
 def lookup_roles(
