@@ -5,24 +5,29 @@ A lookup keeps exactly one output row per left row:
 * the right side is first reduced to one row per key (``first_match``), as an aggregate, so
   repeated keys collapse map-side instead of piling into one task;
 * keys are compared as text, and a NULL key never matches;
-* left rows with a NULL key skip the join altogether, so a mostly-NULL column (a teller that
-  is absent on most remittances) does not send all its rows to one shuffle partition;
-* optionally, a bounded list of hot keys (one merchant holding a large share of the ledger) is
-  joined against a broadcast of just those keys' right rows, and the remaining keys take the
-  ordinary join, where Spark picks a broadcast or sort-merge plan from checked sizes.
+* the join is salted: left rows with a NULL key, and rows of a bounded list of hot keys (one
+  merchant holding a large share of the ledger, a processor handling half of the remittances),
+  get a salt from a hash of the row, so their shuffle spreads over ``buckets`` partitions
+  instead of landing in one task; only the right rows of the hot keys are repeated once per
+  salt value, so the extra right rows are at most ``len(hot_keys) * buckets``. A NULL key still
+  never matches. Everything stays one join, which Spark plans as a broadcast or a sort-merge
+  join from checked sizes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEFT_KEY = "__lookup_lkey"
 RIGHT_KEY = "__lookup_rkey"
 MATCHED = "__lookup_matched"
+LEFT_SALT = "__lookup_lsalt"
+RIGHT_SALT = "__lookup_rsalt"
+
+# Partitions a NULL or hot key's left rows are spread over.
+DEFAULT_SALT_BUCKETS = 64
 
 # A key is hot when it holds at least this many left rows: about what one task should join.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
@@ -89,6 +94,23 @@ def heavy_keys(
     return [r["k"] for r in rows]
 
 
+def _left_salt(left: DataFrame, key: Column, hot: Sequence[str], buckets: int) -> Column:
+    """0 for ordinary keys; a deterministic spread (hash of the row) for NULL and hot keys."""
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(buckets)).cast("int")
+    salted = key.isNull()
+    if hot:
+        salted = salted | key.isin(list(hot))
+    return F.when(salted, spread).otherwise(F.lit(0))
+
+
+def _right_salt(key: Column, hot: Sequence[str], buckets: int) -> Column:
+    """Salt values a right row must meet: all of them for a hot key, else only 0."""
+    if not hot:
+        return F.lit(0)
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    return F.explode(F.when(key.isin(list(hot)), every).otherwise(F.array(F.lit(0))))
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
@@ -98,6 +120,7 @@ def lookup_join(
     order_by: Sequence[str] | None = None,
     matched: str | None = None,
     hot_keys: Sequence[str] = (),
+    buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Left-join one deduplicated right row per left row.
 
@@ -105,48 +128,36 @@ def lookup_join(
     on the left, the right value replaces it on matched rows only (a matched NULL wins), and the
     left value stays on unmatched rows. ``matched`` names an optional boolean output column.
     """
+    hot = [str(k) for k in hot_keys]
     r = first_match(right, right_key, order_by)
     right_cols = [c for c in r.columns if c != RIGHT_KEY]
+    right_types = {c: r.schema[c].dataType for c in right_cols}
     internal = {c: f"__r{i}" for i, c in enumerate(right_cols)}
     rr = r.select(
-        F.col(RIGHT_KEY), *[F.col(c).alias(internal[c]) for c in right_cols], F.lit(True).alias(MATCHED)
-    )
-    keyed = left.withColumn(LEFT_KEY, _text(F.col(left_key)))
-    cond = F.col(LEFT_KEY) == F.col(RIGHT_KEY)
-
-    nulls = keyed.where(F.col(LEFT_KEY).isNull()).select(
-        "*",
-        F.lit(None).cast("string").alias(RIGHT_KEY),
-        *[F.lit(None).cast(r.schema[c].dataType).alias(internal[c]) for c in right_cols],
-        F.lit(None).cast("boolean").alias(MATCHED),
+        F.col(RIGHT_KEY),
+        *[F.col(c).alias(internal[c]) for c in right_cols],
+        F.lit(True).alias(MATCHED),
+        _right_salt(F.col(RIGHT_KEY), hot, buckets).alias(RIGHT_SALT),
     )
-    present = keyed.where(F.col(LEFT_KEY).isNotNull())
-    hot = [str(k) for k in hot_keys]
-    if hot:
-        hot_left = present.where(F.col(LEFT_KEY).isin(hot))
-        cold_left = present.where(~F.col(LEFT_KEY).isin(hot))
-        hot_right = rr.where(F.col(RIGHT_KEY).isin(hot))  # at most len(hot) rows
-        parts = [
-            hot_left.join(F.broadcast(hot_right), cond, "left"),
-            cold_left.join(rr.where(~F.col(RIGHT_KEY).isin(hot)), cond, "left"),
-        ]
-    else:
-        parts = [present.join(rr, cond, "left")]
-    joined = reduce(lambda a, b: a.unionByName(b), parts + [nulls])
+    left_cols = left.columns
+    lk = _text(F.col(left_key))
+    keyed = left.select("*", lk.alias(LEFT_KEY), _left_salt(left, lk, hot, buckets).alias(LEFT_SALT))
+    cond = (F.col(LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(LEFT_SALT) == F.col(RIGHT_SALT))
+    joined = keyed.join(rr, cond, "left")
 
     is_matched = F.coalesce(F.col(MATCHED), F.lit(False))
     out_cols = []
     taken = set()
-    for c in left.columns:
+    for c in left_cols:
         target = [rc for rc in right_cols if prefix + rc == c]
         if target:
             out_cols.append(F.when(is_matched, F.col(internal[target[0]])).otherwise(F.col(c)).alias(c))
             taken.add(target[0])
         else:
-            out_cols.append(F.col(c))
+            out_cols.append(F.col(f"`{c}`"))
     for rc in right_cols:
         if rc not in taken:
-            out_cols.append(F.col(internal[rc]).alias(prefix + rc))
+            out_cols.append(F.col(internal[rc]).cast(right_types[rc]).alias(prefix + rc))
     if matched:
         out_cols.append(is_matched.alias(matched))
     return joined.select(*out_cols)
@@ -159,33 +170,29 @@ def key_matches(
     key: str,
     name: str,
     hot_keys: Sequence[str] = (),
+    buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Flag each left row whose key equals, as text, a key of ``keys``; NULL never matches.
 
-    The key side is reduced to distinct values first, so the flag never multiplies rows. Left
-    rows with a NULL key are flagged without a join. For the bounded ``hot_keys`` list, which of
-    them exist is decided once (at most ``len(hot_keys)`` values reach the driver) and their
-    rows are flagged by a constant set, so a hot key never becomes one huge join task.
+    The key side is reduced to distinct values first, so the flag never multiplies rows; the
+    join is salted for NULL and hot keys as in ``lookup_join``.
     """
+    hot = [str(k) for k in hot_keys]
     distinct = (
         keys.select(_text(F.col(key)).alias(RIGHT_KEY))
         .where(F.col(RIGHT_KEY).isNotNull())
         .distinct()
-        .withColumn(MATCHED, F.lit(True))
+    )
+    distinct = distinct.select(
+        RIGHT_KEY, F.lit(True).alias(MATCHED), _right_salt(F.col(RIGHT_KEY), hot, buckets).alias(RIGHT_SALT)
     )
     lk = _text(F.col(left_key))
-    hot = [str(k) for k in hot_keys]
-    null_rows = left.where(lk.isNull()).withColumn(name, F.lit(False))
-    present = left.where(lk.isNotNull())
-    parts = [null_rows]
-    if hot:
-        found = [r[0] for r in distinct.where(F.col(RIGHT_KEY).isin(hot)).select(RIGHT_KEY).collect()]
-        flag = lk.isin(found) if found else F.lit(False)
-        parts.append(present.where(lk.isin(hot)).withColumn(name, flag))
-        present = present.where(~lk.isin(hot))
-    joined = present.join(distinct, lk == F.col(RIGHT_KEY), "left")
-    parts.append(joined.select(*left.columns, F.coalesce(F.col(MATCHED), F.lit(False)).alias(name)))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    keyed = left.select("*", lk.alias(LEFT_KEY), _left_salt(left, lk, hot, buckets).alias(LEFT_SALT))
+    cond = (F.col(LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(LEFT_SALT) == F.col(RIGHT_SALT))
+    joined = keyed.join(distinct, cond, "left")
+    return joined.select(
+        *[F.col(f"`{c}`") for c in left.columns], F.coalesce(F.col(MATCHED), F.lit(False)).alias(name)
+    )
 
 
 def stacked_keys(df: DataFrame, columns: Sequence[str], role: str = "role", key: str = "key") -> DataFrame:

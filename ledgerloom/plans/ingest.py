@@ -86,7 +86,7 @@ def load_transactions(
 def remittances_loaded(src: model.Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Valid remittances with the four users' details, conformed to the warehouse contract."""
     rem = model.remittances_valid(src.remittances)
-    roles = remittance_roles(src, min_hot_rows).drop(*payments.REMITTANCE_ROLES)
+    roles = remittance_roles(src, min_hot_rows)
     # Remittance ids are unique, so joining the narrow role details back by id keeps one row
     # per remittance and shuffles the wide payload columns once.
     wide = rem.join(roles, "id", "left")

@@ -118,7 +118,7 @@ def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged = key_matches(
         tx, model.users_valid(src.users), "id2", "id", "matched", hot_keys=model.owner_hot_keys(src.transactions)
     )
-    return flagged.where(~F.col("matched")).drop("matched")
+    return flagged.where(~F.col("matched")).select("id", "id2", "user_id", "created_at")
 
 
 def route_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

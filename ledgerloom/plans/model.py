@@ -71,14 +71,15 @@ def users_checked(raw: DataFrame) -> DataFrame:
 
 def users_conformed(raw: DataFrame) -> DataFrame:
     """Valid users with typed times (id, first_name, created_at); repeated ids kept."""
-    n = users_checked(raw).where("valid").drop("valid")
+    n = users_checked(raw).where("valid").select("id", "first_name", "created_at")
     return n.withColumn("created_at", parse_timestamp_text(F.col("created_at")))
 
 
 def users_valid(raw: DataFrame) -> DataFrame:
     """The users lookup side: valid users, one row per id (first by first_name, then
     created_at, NULLs last)."""
-    return first_match(users_conformed(raw), "id", order_by=("first_name", "created_at")).drop(RIGHT_KEY)
+    deduped = first_match(users_conformed(raw), "id", order_by=("first_name", "created_at"))
+    return deduped.select("id", "first_name", "created_at")
 
 
 # --- ledger ----------------------------------------------------------------------------------

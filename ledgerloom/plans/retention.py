@@ -58,7 +58,7 @@ def write_results(
     product's stored series and leaves the other products' tables untouched."""
     written = {}
     for p in products:
-        rows = series.where(F.col("product") == p).drop("product")
+        rows = series.where(F.col("product") == p).select(*RETENTION_COLUMNS)
         written[p] = write_table(rows, results_table(results_dir, p), mode=mode)["rows"]
     return written
 
@@ -100,7 +100,7 @@ def _one_product(spark: SparkSession, source_dir: str, product: str) -> DataFram
     src = model.Sources(spark, source_dir)
     series = transaction_series(src).where(F.col("product") == product)
     out = _run_and_store(spark, series, (product,), f"{product}-retention")
-    return out.drop("product")
+    return out.select(*RETENTION_COLUMNS)
 
 
 def cash_in_retention_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def remittance_retention_daily(spark: SparkSession, source_dir: str) -> DataFram
     """Daily retention of remittance creators, appended to the remittance results table."""
     src = model.Sources(spark, source_dir)
     out = _run_and_store(spark, remittance_series(src), ("remittances",), "remittance-retention")
-    return out.drop("product")
+    return out.select(*RETENTION_COLUMNS)
 
 
 def retention_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def retention_daily_documented(spark: SparkSession, source_dir: str) -> DataFram
 
 def remittance_retention_documented(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documented retention of remittance creators (NULL creators ignored)."""
-    return remittance_series(model.Sources(spark, source_dir), DOCUMENTED).drop("product")
+    return remittance_series(model.Sources(spark, source_dir), DOCUMENTED).select(*RETENTION_COLUMNS)
 
 
 def retention_on_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def retention_on_current_state(spark: SparkSession, source_dir: str) -> DataFram
 def enforce_retention_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """The remittance series with the results schema imposed; a NULL or an overflowing count
     fails the job."""
-    return remittance_series(model.Sources(spark, source_dir)).drop("product")
+    return remittance_series(model.Sources(spark, source_dir)).select(*RETENTION_COLUMNS)
 
 
 # --- building blocks -------------------------------------------------------------------------
