@@ -121,15 +121,24 @@ def lookup_join(
     matched: str | None = None,
     hot_keys: Sequence[str] = (),
     buckets: int = DEFAULT_SALT_BUCKETS,
+    right_unique: bool = False,
 ) -> DataFrame:
     """Left-join one deduplicated right row per left row.
 
+    ``right_unique`` skips the reduction to one row per key when the caller already did it
+    (a dimension built by ``first_match``), saving a shuffle.
+
     Every right column, key included, is renamed ``prefix + name``. When that name already exists
     on the left, the right value replaces it on matched rows only (a matched NULL wins), and the
     left value stays on unmatched rows. ``matched`` names an optional boolean output column.
     """
     hot = [str(k) for k in hot_keys]
-    r = first_match(right, right_key, order_by)
+    if right_unique:
+        r = right.where(F.col(right_key).isNotNull()).select(
+            _text(F.col(right_key)).alias(RIGHT_KEY), *[F.col(c) for c in right.columns]
+        )
+    else:
+        r = first_match(right, right_key, order_by)
     right_cols = [c for c in r.columns if c != RIGHT_KEY]
     right_types = {c: r.schema[c].dataType for c in right_cols}
     internal = {c: f"__r{i}" for i, c in enumerate(right_cols)}
@@ -211,12 +220,19 @@ def lookup_roles(
     roles: Sequence[str],
     right_key: str,
     hot_keys: dict[str, Sequence[str]] | None = None,
+    right_unique: bool = False,
 ) -> DataFrame:
     """Look the right side up once per role column, adding ``<role>_<column>`` for each right
     column (``<role>_id``, ``<role>_first_name``, ...)."""
     out = left
     for role in roles:
         out = lookup_join(
-            out, right, role, right_key, prefix=f"{role}_", hot_keys=(hot_keys or {}).get(role, ())
+            out,
+            right,
+            role,
+            right_key,
+            prefix=f"{role}_",
+            hot_keys=(hot_keys or {}).get(role, ()),
+            right_unique=right_unique,
         )
     return out

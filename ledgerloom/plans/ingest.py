@@ -129,8 +129,7 @@ def ingest(
             written.update({k.split(":", 1)[1]: v for k, v in recorded.items()})
             continue
         counts = steps[target]()
-        for name, rows in counts.items():
-            log.record(f"{target}:{name}", load_date, rows)
+        log.record(load_date, {f"{target}:{name}": rows for name, rows in counts.items()})
         written.update(counts)
     return written
 

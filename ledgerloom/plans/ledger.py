@@ -30,7 +30,7 @@ from ledgerloom.plans.shared_sql import (
     VALID_TX_CTE,
     VALID_USERS_CTE,
 )
-from ledgerloom.session import new_workspace
+from ledgerloom.session import materialize, new_workspace
 from ledgerloom.sources.warehouse import OVERWRITE, read_table, write_table
 
 ENRICHED_TX_COLUMNS = ("id", "id2", "updated_at", "user_id", "user_first_name", "user_created_at", "matched")
@@ -84,6 +84,7 @@ def remittance_roles(src: model.Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROW
         payments.REMITTANCE_ROLES,
         "id",
         hot_keys=role_hot_keys(src.remittances, min_rows=min_hot_rows),
+        right_unique=True,
     )
     cols = ["id"]
     for role in payments.REMITTANCE_ROLES:
@@ -103,7 +104,7 @@ def remittance_role_match_counts(spark: SparkSession, source_dir: str) -> DataFr
     rem = model.remittances_valid(src.remittances).select(*payments.REMITTANCE_ROLES)
     stacked = stacked_keys(rem, payments.REMITTANCE_ROLES).select("role", "key")
     hot = [k for ks in role_hot_keys(src.remittances).values() for k in ks]
-    flagged = key_matches(stacked, model.users_valid(src.users), "key", "id", "matched", hot_keys=hot)
+    flagged = key_matches(stacked, model.valid_user_ids(src.users), "key", "id", "matched", hot_keys=hot)
     return flagged.groupBy("role").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("key").alias("non_null"),
@@ -116,7 +117,7 @@ def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     src = model.Sources(spark, source_dir)
     tx = model.transactions_valid(src.transactions).select("id", "id2", "user_id", "created_at")
     flagged = key_matches(
-        tx, model.users_valid(src.users), "id2", "id", "matched", hot_keys=model.owner_hot_keys(src.transactions)
+        tx, model.valid_user_ids(src.users), "id2", "id", "matched", hot_keys=model.owner_hot_keys(src.transactions)
     )
     return flagged.where(~F.col("matched")).select("id", "id2", "user_id", "created_at")
 
@@ -150,7 +151,7 @@ def transaction_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("transaction_type", "id2")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    flagged = key_matches(per_owner, model.users_valid(src.users), "id2", "id", "matched")
+    flagged = key_matches(per_owner, model.valid_user_ids(src.users), "id2", "id", "matched")
     return flagged.groupBy("transaction_type").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("matched"), F.col("n"))), F.lit(0)).cast("bigint").alias("matched"),
@@ -195,7 +196,7 @@ def merge_into_current(spark: SparkSession, table: str, incoming: DataFrame) ->
     files it overwrites."""
     current = read_table(spark, table)
     merged = latest_versions(incoming) if current is None else merge_latest(current, incoming)
-    merged = merged.checkpoint()
+    merged = materialize(merged)
     write_table(merged, table, mode=OVERWRITE)
     return read_table(spark, table)
 

@@ -75,6 +75,11 @@ def users_conformed(raw: DataFrame) -> DataFrame:
     return n.withColumn("created_at", parse_timestamp_text(F.col("created_at")))
 
 
+def valid_user_ids(raw: DataFrame) -> DataFrame:
+    """Ids of valid users (repeats possible); matching reduces them to distinct values."""
+    return users_checked(raw).where("valid").select("id")
+
+
 def users_valid(raw: DataFrame) -> DataFrame:
     """The users lookup side: valid users, one row per id (first by first_name, then
     created_at, NULLs last)."""
@@ -105,7 +110,9 @@ def transactions_enriched(
 ) -> DataFrame:
     """Ledger rows with the owner's details: on a match ``user_id`` becomes the user's id and
     ``user_first_name``/``user_created_at`` are set; otherwise they are NULL."""
-    return lookup_join(tx, users, "id2", "id", prefix="user_", matched=matched, hot_keys=hot_keys)
+    return lookup_join(
+        tx, users, "id2", "id", prefix="user_", matched=matched, hot_keys=hot_keys, right_unique=True
+    )
 
 
 def transactions_loaded(src: Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
@@ -131,7 +138,7 @@ def transaction_activity(src: Sources, users: DataFrame | None = None, raw: Data
         "user_id",
         activity_date("created_at").alias("date"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    users = users if users is not None else users_valid(src.users)
+    users = users if users is not None else valid_user_ids(src.users)
     flagged = key_matches(pre, users, "id2", "id", "matched")
     return flagged.withColumn("user", F.when(F.col("matched"), F.col("id2")).otherwise(F.col("user_id")))
 

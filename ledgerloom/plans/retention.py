@@ -31,7 +31,7 @@ from ledgerloom.operators.retention import (
 from ledgerloom.operators.versions import latest_versions
 from ledgerloom.plans import model
 from ledgerloom.plans.shared_sql import ALL_WITH, TX_WITH, half_up_ratio_sql, retention_sql
-from ledgerloom.session import new_workspace
+from ledgerloom.session import materialize, new_workspace
 from ledgerloom.sources.warehouse import APPEND, OVERWRITE, read_table, write_table
 
 BY_PRODUCT = ("product",)
@@ -82,7 +82,7 @@ def all_product_series(src: model.Sources, mode: str = AS_CODED) -> DataFrame:
 def _run_and_store(spark, series: DataFrame, products, name: str, mode: str = APPEND) -> DataFrame:
     """Materialize the series once (lineage cut in the checkpoint folder), store it and return
     the stored rows."""
-    series = series.checkpoint()
+    series = materialize(series)
     write_results(series, os.path.join(new_workspace(spark, name), "results"), products, mode)
     return series
 
@@ -137,7 +137,7 @@ def retention_results_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     src = model.Sources(spark, source_dir)
     results = os.path.join(new_workspace(spark, "retention-rerun"), "results")
     for _ in range(2):
-        series = all_product_series(src).checkpoint()
+        series = materialize(all_product_series(src))
         write_results(series, results, payments.PRODUCTS, mode=OVERWRITE)
     stored = [
         read_table(spark, results_table(results, p)).withColumn("product", F.lit(p))

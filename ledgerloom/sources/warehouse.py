@@ -92,9 +92,11 @@ class CommitLog:
         rows = log.where(F.col("partition") == partition).select("table", "rows").collect()
         return {r["table"]: int(r["rows"]) for r in rows}
 
-    def record(self, table: str, partition: str, rows: int) -> None:
+    def record(self, partition: str, counts: dict[str, int]) -> None:
+        """Record the completed writes of one step (table name -> rows) in one append."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame(
-            [(table, partition, int(rows), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            [(table, partition, int(rows), now) for table, rows in counts.items()],
             "table string, partition string, rows bigint, committed_at timestamp_ntz",
         )
         entry.coalesce(1).write.mode("append").parquet(self.path)

@@ -134,7 +134,7 @@ def stream_retention_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     series."""
     work = new_workspace(spark, "stream-retention")
     src = model.Sources(spark, source_dir)
-    users = model.users_valid(src.users)
+    users = model.valid_user_ids(src.users)
     stream = ledger_stream(spark, source_dir, file_glob="core_transactions.parquet")
     run_retention_stream(stream, users, work, os.path.join(work, "checkpoint"))
     return read_table(spark, os.path.join(work, "series"))
