@@ -28,7 +28,8 @@ from ledgerloom.operators.lookup import DEFAULT_HOT_KEY_ROWS
 from ledgerloom.plans import model
 from ledgerloom.plans.ledger import remittance_roles
 from ledgerloom.plans.quality import rejected_rows, write_quarantine
-from ledgerloom.plans.shared_sql import TX_WITH, VALID_USERS_CTE
+from ledgerloom.plans.shared_sql import TX_WITH, VALID_REM_CTE, VALID_USERS_CTE
+from ledgerloom.sources import schemas
 from ledgerloom.session import new_workspace, today_utc
 from ledgerloom.sources.warehouse import (
     APPEND,
@@ -185,6 +186,14 @@ def ingest_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, users_table(warehouse)).select("id", "first_name", "created_at")
 
 
+def ingest_remittances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load valid remittances with their four users' details into a new remittance table and
+    return the stored rows."""
+    warehouse = new_workspace(spark, "ingest-remittances")
+    load_remittances(model.Sources(spark, source_dir), warehouse, today_utc())
+    return read_table(spark, remittances_table(warehouse)).select(*payments.REMITTANCES.names)
+
+
 def ingest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the ledger into new transaction tables and return the stored rows of all three."""
     warehouse = new_workspace(spark, "ingest-transactions")
@@ -284,3 +293,34 @@ UNION ALL SELECT 'remittances', count(*) FROM remittances WHERE id <> 0 AND v IS
 
 INGEST_ALL_SOURCES_SQL = _COUNTS_SQL.replace("{v}", "rows_written")
 INGEST_RESTART_SQL = _COUNTS_SQL.replace("{v}", "rows")
+
+
+def _remittance_column_sql(name: str) -> str:
+    if name == "id":
+        return "CAST(r.id AS VARCHAR) AS id"
+    if name == "created_via_app_version":
+        return "CASE WHEN r.created_via_app_version <> 0 THEN CAST(r.created_via_app_version AS VARCHAR) END AS created_via_app_version"
+    if name == "receipt_times":
+        return "CAST(r.receipt_times AS VARCHAR) AS receipt_times"
+    return f"r.{name}"
+
+
+_ROLE_ALIASES = {"created_by_user": "a", "customer": "b", "teller": "c", "user_processor": "d"}
+
+INGEST_REMITTANCES_SQL = (
+    "WITH "
+    + VALID_USERS_CTE
+    + ","
+    + VALID_REM_CTE
+    + "\nSELECT "
+    + ", ".join(
+        [_remittance_column_sql(f.name) for f in schemas.REMITTANCES.fields]
+        + [
+            f"{a}.{c} AS {role}_{c}"
+            for role, a in _ROLE_ALIASES.items()
+            for c in ("id", "first_name", "created_at")
+        ]
+    )
+    + "\nFROM valid_rem r\n"
+    + "\n".join(f"LEFT JOIN valid_users {a} ON r.{role} = {a}.id" for role, a in _ROLE_ALIASES.items())
+)

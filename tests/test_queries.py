@@ -24,6 +24,7 @@ CASES = [
     (ingest.union_products, ingest.INGEST_TRANSACTIONS_SQL),
     (ingest.ingest_users, ingest.INGEST_USERS_SQL),
     (ingest.ingest_transactions, ingest.INGEST_TRANSACTIONS_SQL),
+    (ingest.ingest_remittances, ingest.INGEST_REMITTANCES_SQL),
     (ingest.ingest_all_sources, ingest.INGEST_ALL_SOURCES_SQL),
     (ingest.ingest_restart_after_stop, ingest.INGEST_RESTART_SQL),
     (stream_ingest_transactions, ingest.INGEST_TRANSACTIONS_SQL),
