@@ -102,6 +102,11 @@ def load_remittances(
     return {"remittances": out["rows"]}
 
 
+def _quarantine(src: model.Sources, warehouse: str, load_date: str) -> dict[str, int]:
+    counts = write_quarantine(src, quarantine_table(warehouse), load_date, REPLACE_PARTITIONS)
+    return {"quarantine": counts.pop("rows"), **counts}
+
+
 def ingest(
     spark: SparkSession,
     source_dir: str,
@@ -112,7 +117,8 @@ def ingest(
     """One ingest run for a load date: every target table is written with its partitions for
     the load date replaced, then recorded in the commit log. A target already committed for the
     load date (by an earlier, possibly stopped, run) is skipped and its recorded counts reused.
-    Returns rows written per reported table plus ``rejected_<source>`` counts."""
+    Returns rows written per table, plus ``quarantine`` and ``rejected_<source>``: the rejected
+    input rows of each source."""
     load_date = load_date or today_utc()
     src = model.Sources(spark, source_dir)
     log = CommitLog(spark, os.path.join(warehouse, "_commits"))
@@ -122,7 +128,7 @@ def ingest(
         "users": lambda: load_users(src, warehouse, load_date, REPLACE_PARTITIONS),
         "transactions": lambda: load_transactions(src, warehouse, load_date, REPLACE_PARTITIONS),
         "remittances": lambda: load_remittances(src, warehouse, load_date, REPLACE_PARTITIONS),
-        "quarantine": lambda: {"quarantine": write_quarantine(src, quarantine_table(warehouse), load_date, REPLACE_PARTITIONS)["rows"]},
+        "quarantine": lambda: _quarantine(src, warehouse, load_date),
     }
     for target in targets:
         recorded = {k: v for k, v in done.items() if k.split(":")[0] == target}

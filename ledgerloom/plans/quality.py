@@ -164,10 +164,15 @@ def rejected_rows(src: model.Sources) -> DataFrame:
     return u.unionByName(t).unionByName(r).where(F.size("fields") > 0)
 
 
+QUARANTINE_SOURCES = ("users", "transactions", "remittances")
+
+
 def write_quarantine(src: model.Sources, path: str, load_date: str, mode: str = APPEND) -> dict[str, int]:
-    """Append the rejected rows of one load to the quarantine table, by load date."""
+    """Append the rejected rows of one load to the quarantine table, by load date. Returns
+    ``rows`` and ``rejected_<source>`` counts, observed during the write."""
     rows = rejected_rows(src).withColumn("load_date", F.lit(load_date).cast("date"))
-    return write_table(rows, path, partition_by=("load_date",), mode=mode)
+    counts = {f"rejected_{s}": F.count_if(F.col("source") == s) for s in QUARANTINE_SOURCES}
+    return write_table(rows, path, partition_by=("load_date",), mode=mode, counts=counts)
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
