@@ -27,7 +27,7 @@ from ledgerloom.operators.contracts import conform
 from ledgerloom.operators.lookup import DEFAULT_HOT_KEY_ROWS
 from ledgerloom.plans import model
 from ledgerloom.plans.ledger import remittance_roles
-from ledgerloom.plans.quality import rejected_rows, write_quarantine
+from ledgerloom.plans.quality import write_quarantine
 from ledgerloom.plans.shared_sql import TX_WITH, VALID_REM_CTE, VALID_USERS_CTE
 from ledgerloom.sources import schemas
 from ledgerloom.session import new_workspace, today_utc
@@ -141,11 +141,6 @@ def ingest(
     return written
 
 
-def reject_summary(src: model.Sources) -> DataFrame:
-    """Rejected rows per source of one load."""
-    return rejected_rows(src).groupBy("source").agg(F.count(F.lit(1)).alias("rejected_rows"))
-
-
 def register_warehouse_views(spark: SparkSession, warehouse: str) -> list[str]:
     """Register the warehouse tables as SQL views: ``auth_users``, ``core_cash_in``,
     ``core_cash_out``, ``core_p2p``, ``remittances_movements`` and ``quarantine``."""

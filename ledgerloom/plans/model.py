@@ -18,7 +18,6 @@ from ledgerloom.functions.columns import activity_date, parse_timestamp_text, ti
 from ledgerloom.operators.contracts import conform, is_valid
 from ledgerloom.operators.lookup import (
     DEFAULT_HOT_KEY_ROWS,
-    RIGHT_KEY,
     first_match,
     heavy_keys,
     key_matches,
