@@ -142,10 +142,29 @@ def transaction_activity(src: Sources, users: DataFrame | None = None, raw: Data
     return flagged.withColumn("user", F.when(F.col("matched"), F.col("id2")).otherwise(F.col("user_id")))
 
 
+def transaction_user_rows(src: Sources, raw: DataFrame | None = None) -> DataFrame:
+    """(product, user, date, n) ledger rows per product, owner and date; a (product, user, date)
+    can appear more than once when several (id2, user_id) pairs resolve to the same owner."""
+    return transaction_activity(src, raw=raw).select("product", "user", "date", "n")
+
+
+def combine_user_days(rows: DataFrame) -> DataFrame:
+    """User-day rows from already reduced (product, user, date, n) rows.
+
+    The rows are hash-partitioned by (product, user) once: the sum per (product, user, date)
+    and the first-seen window per (product, user) then both run on that partitioning without
+    another shuffle. The input is pre-aggregated, so a busy owner has one row per date and
+    (id2, user_id) pair here, never one per ledger row."""
+    return (
+        rows.repartition("product", "user")
+        .groupBy("product", "user", "date")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
 def transaction_user_days(src: Sources, raw: DataFrame | None = None) -> DataFrame:
     """(product, user, date, n): ledger rows per product, owner and date."""
-    act = transaction_activity(src, raw=raw)
-    return act.groupBy("product", "user", "date").agg(F.sum("n").alias("n"))
+    return combine_user_days(transaction_user_rows(src, raw=raw))
 
 
 # --- remittances -----------------------------------------------------------------------------
@@ -175,5 +194,5 @@ def remittance_user_days(src: Sources, include_null_user: bool = True) -> DataFr
 
 
 def all_user_days(src: Sources) -> DataFrame:
-    """User-day rows of the four products."""
-    return transaction_user_days(src).unionByName(remittance_user_days(src))
+    """User-day rows of the four products, combined under one (product, user) partitioning."""
+    return combine_user_days(transaction_user_rows(src).unionByName(remittance_user_days(src)))
