@@ -191,13 +191,15 @@ def late_arriving_transactions(spark: SparkSession, source_dir: str) -> DataFram
 
 def merge_into_current(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` into the current-state table at ``table``: per id the version with
-    the greatest ``updated_at`` wins, so a stored row is replaced only by a newer one. The
-    merged state is checkpointed before the table is replaced, so the write never reads the
-    files it overwrites."""
+    the greatest ``updated_at`` wins, so a stored row is replaced only by a newer one. When a
+    table exists, the merged state is checkpointed before the table is replaced, so the write
+    never reads the files it overwrites."""
     current = read_table(spark, table)
-    merged = latest_versions(incoming) if current is None else merge_latest(current, incoming)
-    merged = materialize(merged)
-    write_table(merged, table, mode=OVERWRITE)
+    if current is None:
+        write_table(latest_versions(incoming), table, mode=OVERWRITE)
+    else:
+        merged = materialize(merge_latest(current, incoming))
+        write_table(merged, table, mode=OVERWRITE)
     return read_table(spark, table)
 
 
