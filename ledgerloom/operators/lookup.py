@@ -78,7 +78,7 @@ def heavy_keys(
 ) -> list[str]:
     """Text of the keys holding at least ``min_rows`` rows, heaviest first, at most ``max_keys``.
 
-    One distributed aggregation over the key column; only the bounded list reaches the driver.
+    One distributed aggregation over the key column; only the bounded list reaches the Spark driver.
     Keys beyond the list are not lost: they simply take the ordinary join.
     """
     rows = (
