@@ -7,11 +7,12 @@ A lookup keeps exactly one output row per left row:
 * keys are compared as text, and a NULL key never matches;
 * the join is salted: left rows with a NULL key, and rows of a bounded list of hot keys (one
   merchant holding a large share of the ledger, a processor handling half of the remittances),
-  get a salt from a hash of the row, so their shuffle spreads over ``buckets`` partitions
-  instead of landing in one task; only the right rows of the hot keys are repeated once per
-  salt value, so the extra right rows are at most ``len(hot_keys) * buckets``. A NULL key still
-  never matches. Everything stays one join, which Spark plans as a broadcast or a sort-merge
-  join from checked sizes.
+  get a salt from a hash of the row, so their shuffle spreads over many partitions instead of
+  landing in one task. A hot key with ``n`` rows gets about ``n / DEFAULT_HOT_KEY_ROWS``
+  salt values and only its right row is repeated once per value, so the extra right rows are
+  bounded by (left rows / ``DEFAULT_HOT_KEY_ROWS``) + the number of hot keys. NULL keys never
+  match, so spreading them repeats nothing. Everything stays one join, which Spark plans as a
+  broadcast or a sort-merge join from checked sizes.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ MATCHED = "__lookup_matched"
 LEFT_SALT = "__lookup_lsalt"
 RIGHT_SALT = "__lookup_rsalt"
 
-# Partitions a NULL or hot key's left rows are spread over.
+# Salt values for hot keys given as a plain list (no row counts known).
 DEFAULT_SALT_BUCKETS = 64
+# Most salt values one hot key gets, and the spread of NULL-key rows.
+MAX_SALT_BUCKETS = 1 << 16
 
 # A key is hot when it holds at least this many left rows: about what one task should join.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
@@ -75,11 +78,12 @@ def heavy_keys(
     key: str,
     min_rows: int = DEFAULT_HOT_KEY_ROWS,
     max_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> list[str]:
-    """Text of the keys holding at least ``min_rows`` rows, heaviest first, at most ``max_keys``.
+) -> dict[str, int]:
+    """Text of the keys holding at least ``min_rows`` rows, with their row counts, heaviest
+    first, at most ``max_keys`` of them.
 
-    One distributed aggregation over the key column; only the bounded list reaches the Spark driver.
-    Keys beyond the list are not lost: they simply take the ordinary join.
+    One distributed aggregation over the key column and a distributed top-k; only the bounded
+    list reaches the Spark driver. Keys beyond the list are not lost: they take the ordinary join.
     """
     rows = (
         df.select(_text(F.col(key)).alias("k"))
@@ -91,24 +95,46 @@ def heavy_keys(
         .limit(max_keys)
         .collect()
     )
-    return [r["k"] for r in rows]
+    return {r["k"]: int(r["count"]) for r in rows}
 
 
-def _left_salt(left: DataFrame, key: Column, hot: Sequence[str], buckets: int) -> Column:
+def salt_buckets(
+    hot_keys: Sequence[str] | dict[str, int],
+    buckets: int = DEFAULT_SALT_BUCKETS,
+    rows_per_bucket: int = DEFAULT_HOT_KEY_ROWS,
+) -> dict[str, int]:
+    """Salt values per hot key: from its row count when known (about ``rows_per_bucket`` rows
+    per value, at least 2, at most ``MAX_SALT_BUCKETS``), else ``buckets``."""
+    if isinstance(hot_keys, dict):
+        return {
+            str(k): max(2, min(MAX_SALT_BUCKETS, -(-int(n) // rows_per_bucket)))
+            for k, n in hot_keys.items()
+        }
+    return {str(k): buckets for k in hot_keys}
+
+
+def _bucket_of(key: Column, per_key: dict[str, int]) -> Column:
+    pairs = [F.lit(x) for k, b in per_key.items() for x in (k, b)]
+    return F.try_element_at(F.create_map(*pairs), key)
+
+
+def _left_salt(left: DataFrame, key: Column, per_key: dict[str, int]) -> Column:
     """0 for ordinary keys; a deterministic spread (hash of the row) for NULL and hot keys."""
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(buckets)).cast("int")
-    salted = key.isNull()
-    if hot:
-        salted = salted | key.isin(list(hot))
-    return F.when(salted, spread).otherwise(F.lit(0))
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
+    salt = F.when(key.isNull(), F.pmod(spread, F.lit(MAX_SALT_BUCKETS)))
+    if per_key:
+        bucket = _bucket_of(key, per_key)
+        salt = salt.when(bucket.isNotNull(), F.pmod(spread, bucket.cast("long")))
+    return salt.otherwise(F.lit(0)).cast("int")
 
 
-def _right_salt(key: Column, hot: Sequence[str], buckets: int) -> Column:
-    """Salt values a right row must meet: all of them for a hot key, else only 0."""
-    if not hot:
+def _right_salt(key: Column, per_key: dict[str, int]) -> Column:
+    """Salt values a right row must meet: all of its key's values for a hot key, else only 0."""
+    if not per_key:
         return F.lit(0)
-    every = F.sequence(F.lit(0), F.lit(buckets - 1))
-    return F.explode(F.when(key.isin(list(hot)), every).otherwise(F.array(F.lit(0))))
+    bucket = _bucket_of(key, per_key)
+    every = F.sequence(F.lit(0), bucket - F.lit(1))
+    return F.explode(F.when(bucket.isNotNull(), every).otherwise(F.array(F.lit(0))))
 
 
 def lookup_join(
@@ -119,7 +145,7 @@ def lookup_join(
     prefix: str = "",
     order_by: Sequence[str] | None = None,
     matched: str | None = None,
-    hot_keys: Sequence[str] = (),
+    hot_keys: Sequence[str] | dict[str, int] = (),
     buckets: int = DEFAULT_SALT_BUCKETS,
     right_unique: bool = False,
 ) -> DataFrame:
@@ -132,7 +158,7 @@ def lookup_join(
     on the left, the right value replaces it on matched rows only (a matched NULL wins), and the
     left value stays on unmatched rows. ``matched`` names an optional boolean output column.
     """
-    hot = [str(k) for k in hot_keys]
+    per_key = salt_buckets(hot_keys, buckets)
     if right_unique:
         r = right.where(F.col(right_key).isNotNull()).select(
             _text(F.col(right_key)).alias(RIGHT_KEY), *[F.col(c) for c in right.columns]
@@ -146,11 +172,11 @@ def lookup_join(
         F.col(RIGHT_KEY),
         *[F.col(c).alias(internal[c]) for c in right_cols],
         F.lit(True).alias(MATCHED),
-        _right_salt(F.col(RIGHT_KEY), hot, buckets).alias(RIGHT_SALT),
+        _right_salt(F.col(RIGHT_KEY), per_key).alias(RIGHT_SALT),
     )
     left_cols = left.columns
     lk = _text(F.col(left_key))
-    keyed = left.select("*", lk.alias(LEFT_KEY), _left_salt(left, lk, hot, buckets).alias(LEFT_SALT))
+    keyed = left.select("*", lk.alias(LEFT_KEY), _left_salt(left, lk, per_key).alias(LEFT_SALT))
     cond = (F.col(LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(LEFT_SALT) == F.col(RIGHT_SALT))
     joined = keyed.join(rr, cond, "left")
 
@@ -178,7 +204,7 @@ def key_matches(
     left_key: str,
     key: str,
     name: str,
-    hot_keys: Sequence[str] = (),
+    hot_keys: Sequence[str] | dict[str, int] = (),
     buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Flag each left row whose key equals, as text, a key of ``keys``; NULL never matches.
@@ -186,17 +212,17 @@ def key_matches(
     The key side is reduced to distinct values first, so the flag never multiplies rows; the
     join is salted for NULL and hot keys as in ``lookup_join``.
     """
-    hot = [str(k) for k in hot_keys]
+    per_key = salt_buckets(hot_keys, buckets)
     distinct = (
         keys.select(_text(F.col(key)).alias(RIGHT_KEY))
         .where(F.col(RIGHT_KEY).isNotNull())
         .distinct()
     )
     distinct = distinct.select(
-        RIGHT_KEY, F.lit(True).alias(MATCHED), _right_salt(F.col(RIGHT_KEY), hot, buckets).alias(RIGHT_SALT)
+        RIGHT_KEY, F.lit(True).alias(MATCHED), _right_salt(F.col(RIGHT_KEY), per_key).alias(RIGHT_SALT)
     )
     lk = _text(F.col(left_key))
-    keyed = left.select("*", lk.alias(LEFT_KEY), _left_salt(left, lk, hot, buckets).alias(LEFT_SALT))
+    keyed = left.select("*", lk.alias(LEFT_KEY), _left_salt(left, lk, per_key).alias(LEFT_SALT))
     cond = (F.col(LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(LEFT_SALT) == F.col(RIGHT_SALT))
     joined = keyed.join(distinct, cond, "left")
     return joined.select(
@@ -219,7 +245,7 @@ def lookup_roles(
     right: DataFrame,
     roles: Sequence[str],
     right_key: str,
-    hot_keys: dict[str, Sequence[str]] | None = None,
+    hot_keys: dict[str, Sequence[str] | dict[str, int]] | None = None,
     right_unique: bool = False,
 ) -> DataFrame:
     """Look the right side up once per role column, adding ``<role>_<column>`` for each right

@@ -53,9 +53,9 @@ def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def role_hot_keys(
     rem: DataFrame, roles=payments.REMITTANCE_ROLES, min_rows: int = DEFAULT_HOT_KEY_ROWS
-) -> dict[str, list[str]]:
-    """Per role, the user ids holding at least ``min_rows`` remittances (bounded lists), found
-    with one aggregation over the stacked role columns."""
+) -> dict[str, dict[str, int]]:
+    """Per role, the user ids holding at least ``min_rows`` remittances with their counts
+    (bounded), found with one aggregation over the stacked role columns."""
     stacked = stacked_keys(rem.select(*roles), roles)
     rows = (
         stacked.where(F.col("key").isNotNull())
@@ -66,9 +66,9 @@ def role_hot_keys(
         .limit(DEFAULT_MAX_HOT_KEYS * len(roles))
         .collect()
     )
-    out: dict[str, list[str]] = {}
+    out: dict[str, dict[str, int]] = {}
     for r in rows:
-        out.setdefault(r["role"], []).append(r["key"])
+        out.setdefault(r["role"], {})[r["key"]] = int(r["count"])
     return out
 
 
@@ -103,7 +103,10 @@ def remittance_role_match_counts(spark: SparkSession, source_dir: str) -> DataFr
     src = model.Sources(spark, source_dir)
     rem = model.remittances_valid(src.remittances).select(*payments.REMITTANCE_ROLES)
     stacked = stacked_keys(rem, payments.REMITTANCE_ROLES).select("role", "key")
-    hot = [k for ks in role_hot_keys(src.remittances).values() for k in ks]
+    hot: dict[str, int] = {}
+    for per_role in role_hot_keys(src.remittances).values():
+        for k, n in per_role.items():
+            hot[k] = hot.get(k, 0) + n
     flagged = key_matches(stacked, model.valid_user_ids(src.users), "key", "id", "matched", hot_keys=hot)
     return flagged.groupBy("role").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -99,8 +99,8 @@ def transactions_routed(raw: DataFrame) -> DataFrame:
     return route(transactions_valid(raw), payments.ROUTES)
 
 
-def owner_hot_keys(raw: DataFrame, min_rows: int = DEFAULT_HOT_KEY_ROWS) -> list[str]:
-    """Owner ids holding at least ``min_rows`` ledger rows (bounded list)."""
+def owner_hot_keys(raw: DataFrame, min_rows: int = DEFAULT_HOT_KEY_ROWS) -> dict[str, int]:
+    """Owner ids holding at least ``min_rows`` ledger rows, with their counts (bounded)."""
     return heavy_keys(raw, "id2", min_rows=min_rows)
 
 

@@ -55,7 +55,7 @@ def test_hot_keys_give_the_same_rows(spark):
         "id2 string, user_id string",
     )
     hot = heavy_keys(left, "id2", min_rows=100)
-    assert hot == ["u1"]
+    assert hot == {"u1": 300}
     plain = lookup_join(left, users(spark), "id2", "id", prefix="user_", matched="m")
     salted = lookup_join(left, users(spark), "id2", "id", prefix="user_", matched="m", hot_keys=hot, buckets=8)
     assert salted.count() == left.count()
@@ -64,3 +64,16 @@ def test_hot_keys_give_the_same_rows(spark):
     flags_hot = key_matches(left, users(spark), "id2", "id", "m", hot_keys=hot, buckets=8)
     assert result(flags_plain) == result(flags_hot)
     assert flags_hot.where("m").count() == 301
+    sized = lookup_join(left, users(spark), "id2", "id", prefix="user_", matched="m", hot_keys={"u1": 300})
+    assert result(sized) == result(plain)
+
+
+def test_salt_buckets_follow_row_counts():
+    from ledgerloom.operators.lookup import MAX_SALT_BUCKETS, salt_buckets
+
+    assert salt_buckets({"a": 10, "b": 5_000_000, "c": 10**15}, rows_per_bucket=1_000_000) == {
+        "a": 2,
+        "b": 5,
+        "c": MAX_SALT_BUCKETS,
+    }
+    assert salt_buckets(["x"], buckets=8) == {"x": 8}
