@@ -19,7 +19,7 @@ from ledgerloom.llm.quality_classifier import calibrate
 from ledgerloom.llm.tables import id_fold, labelled_sample, measured, table
 
 #: Labelled documents that the network is trained on, at most.
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 4_000
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.5
 
