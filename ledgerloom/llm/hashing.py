@@ -8,7 +8,7 @@ import xxhash
 from ledgerloom.llm.decontamination import FOLD
 
 #: Words that a worker remembers; beyond it the store starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
