@@ -36,13 +36,15 @@ PASSAGE = "doc_id long, start long, end long, n_words long, first_id long, first
 
 def compact_windows(values: np.ndarray) -> list[tuple[int, int, int]]:
     """(left, smallest, right) of the Cartesian tree's nodes that span ``LEAST`` values or more."""
-    found, open_ = [], [(0, len(values))]
+    found, open_ = [], [(0, len(values))] if len(values) >= LEAST else []
     while open_:
         left, right = open_.pop()
-        if right - left >= LEAST:
-            least = left + int(values[left:right].argmin())
-            found.append((left, least, right))
-            open_ += [(left, least), (least + 1, right)]
+        least = left + int(values[left:right].argmin())
+        found.append((left, least, right))
+        if least - left >= LEAST:
+            open_.append((left, least))
+        if right - least > LEAST:
+            open_.append((least + 1, right))
     return found
 
 
