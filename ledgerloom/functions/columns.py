@@ -14,7 +14,7 @@ DECIMAL_TYPE = "decimal(38,9)"
 
 # Accepted shapes of a time written as text: a date alone (midnight), or a date, 'T' or a space,
 # a time of day, an optional fraction of a second and an optional trailing 'Z' (UTC wall clock).
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?)?$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?)?\z"
 
 # Text forms a boolean field accepts, lower-cased.
 TRUTHY = ("1", "t", "true", "y", "yes", "on")
@@ -77,11 +77,10 @@ def coerce_boolean(c: Column | str) -> Column:
 
 def format_iso_timestamp(c: Column | str) -> Column:
     """ISO 8601 text of a timestamp, with six fraction digits only when they are not all zero."""
-    c = _col(c)
-    micros = F.date_format(c, "SSSSSS")
-    return F.when(
-        micros == F.lit("000000"), F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    ).otherwise(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    text = F.replace(_col(c).cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))
+    parts = F.split(text, r"\.")  # the text of a zone-less time leaves trailing zeros out
+    fraction = F.try_element_at(parts, F.lit(2))
+    return F.when(fraction.isNull(), text).otherwise(F.concat(parts[0], F.lit("."), F.rpad(fraction, 6, "0")))
 
 
 def activity_date(c: Column | str) -> Column:
@@ -96,8 +95,12 @@ def retention_ratio(total: Column | str, new: Column | str, prev: Column | str)
     ``prev`` gives NULL instead of an error.
     """
     num = (_col(total) - _col(new)).cast("decimal(20,0)")
-    den = _col(prev).cast("decimal(20,0)")
-    return F.try_divide(num, den).cast(DECIMAL_TYPE)
+    den = F.nullif(_col(prev), F.lit(0)).cast("decimal(20,0)")
+    # Half up in one rounding: (2 * |num| * 10^9 + den) div (2 * den), in units of 10^-9.
+    doubled = F.abs(num) * F.lit(2_000_000_000).cast("decimal(10,0)") + den
+    units = F.call_function("div", doubled, den * F.lit(2).cast("decimal(1,0)")).cast("decimal(19,0)")
+    sign = F.when(num < 0, F.lit(-1)).otherwise(F.lit(1)).cast("decimal(1,0)")
+    return (units * F.lit("0.000000001").cast("decimal(10,9)") * sign).cast(DECIMAL_TYPE)
 
 
 def day_of_month(c: Column | str) -> Column:

@@ -26,16 +26,16 @@ RIGHT_KEY = "__lookup_rkey"
 MATCHED = "__lookup_matched"
 LEFT_SALT = "__lookup_lsalt"
 RIGHT_SALT = "__lookup_rsalt"
+HOT_KEY = "__lookup_hot"
+BUCKETS = "__lookup_buckets"
 
 # Salt values for hot keys given as a plain list (no row counts known).
 DEFAULT_SALT_BUCKETS = 64
-# Most salt values one hot key gets, and the spread of NULL-key rows.
-MAX_SALT_BUCKETS = 1 << 16
+# Over how many values rows with a NULL key, which meet nobody, are spread.
+NULL_SPREAD = 1 << 16
 
 # A key is hot when it holds at least this many left rows: about what one task should join.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are broadcast; with one right row per key the broadcast is bounded.
-DEFAULT_MAX_HOT_KEYS = 256
 
 
 def _text(c: Column) -> Column:
@@ -77,13 +77,11 @@ def heavy_keys(
     df: DataFrame,
     key: str,
     min_rows: int = DEFAULT_HOT_KEY_ROWS,
-    max_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> dict[str, int]:
-    """Text of the keys holding at least ``min_rows`` rows, with their row counts, heaviest
-    first, at most ``max_keys`` of them.
+    """Text of all keys holding at least ``min_rows`` rows, with their row counts.
 
-    One distributed aggregation over the key column and a distributed top-k; only the bounded
-    list reaches the Spark driver. Keys beyond the list are not lost: they take the ordinary join.
+    There are at most (rows / ``min_rows``) of them, 100,000 in a ledger of 100 billion rows, so
+    the list fits the Spark driver and a broadcast at any size.
     """
     rows = (
         df.select(_text(F.col(key)).alias("k"))
@@ -91,8 +89,6 @@ def heavy_keys(
         .groupBy("k")
         .count()
         .where(F.col("count") >= F.lit(min_rows))
-        .orderBy(F.col("count").desc(), F.col("k"))
-        .limit(max_keys)
         .collect()
     )
     return {r["k"]: int(r["count"]) for r in rows}
@@ -104,37 +100,37 @@ def salt_buckets(
     rows_per_bucket: int = DEFAULT_HOT_KEY_ROWS,
 ) -> dict[str, int]:
     """Salt values per hot key: from its row count when known (about ``rows_per_bucket`` rows
-    per value, at least 2, at most ``MAX_SALT_BUCKETS``), else ``buckets``."""
+    per value, at least 2), else ``buckets``."""
     if isinstance(hot_keys, dict):
         return {
-            str(k): max(2, min(MAX_SALT_BUCKETS, -(-int(n) // rows_per_bucket)))
+            str(k): max(2, -(-int(n) // rows_per_bucket))
             for k, n in hot_keys.items()
         }
     return {str(k): buckets for k in hot_keys}
 
 
-def _bucket_of(key: Column, per_key: dict[str, int]) -> Column:
-    pairs = [F.lit(x) for k, b in per_key.items() for x in (k, b)]
-    return F.try_element_at(F.create_map(*pairs), key)
+def _with_buckets(df: DataFrame, key: str, per_key: dict[str, int]) -> DataFrame:
+    """``df`` with the salt values of its key in ``BUCKETS``, NULL for an ordinary key."""
+    if not per_key:
+        return df.withColumn(BUCKETS, F.lit(None).cast("long"))
+    hot = df.sparkSession.createDataFrame(list(per_key.items()), f"{HOT_KEY} string, {BUCKETS} long")
+    return df.join(F.broadcast(hot), F.col(key) == F.col(HOT_KEY), "left").drop(HOT_KEY)
 
 
-def _left_salt(left: DataFrame, key: Column, per_key: dict[str, int]) -> Column:
-    """0 for ordinary keys; a deterministic spread (hash of the row) for NULL and hot keys."""
+def _left_salted(left: DataFrame, left_key: str, per_key: dict[str, int]) -> DataFrame:
+    """``left`` with its key as text and a salt: 0 for ordinary keys, a deterministic spread (hash
+    of the row) for NULL and hot keys. Select the columns that are needed before a lookup."""
+    keyed = _with_buckets(left.withColumn(LEFT_KEY, _text(F.col(left_key))), LEFT_KEY, per_key)
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
-    salt = F.when(key.isNull(), F.pmod(spread, F.lit(MAX_SALT_BUCKETS)))
-    if per_key:
-        bucket = _bucket_of(key, per_key)
-        salt = salt.when(bucket.isNotNull(), F.pmod(spread, bucket.cast("long")))
-    return salt.otherwise(F.lit(0)).cast("int")
+    width = F.when(F.col(LEFT_KEY).isNull(), F.lit(NULL_SPREAD)).otherwise(F.coalesce(BUCKETS, F.lit(1)))
+    return keyed.withColumn(LEFT_SALT, F.pmod(spread, width)).drop(BUCKETS)
 
 
-def _right_salt(key: Column, per_key: dict[str, int]) -> Column:
-    """Salt values a right row must meet: all of its key's values for a hot key, else only 0."""
-    if not per_key:
-        return F.lit(0)
-    bucket = _bucket_of(key, per_key)
-    every = F.sequence(F.lit(0), bucket - F.lit(1))
-    return F.explode(F.when(bucket.isNotNull(), every).otherwise(F.array(F.lit(0))))
+def _right_salted(right: DataFrame, per_key: dict[str, int]) -> DataFrame:
+    """A row of ``right`` for every salt value that rows with its key can have."""
+    keyed = _with_buckets(right, RIGHT_KEY, per_key)
+    every = F.sequence(F.lit(0).cast("long"), F.coalesce(BUCKETS, F.lit(1)) - F.lit(1))
+    return keyed.withColumn(RIGHT_SALT, F.explode(every)).drop(BUCKETS)
 
 
 def lookup_join(
@@ -172,11 +168,10 @@ def lookup_join(
         F.col(RIGHT_KEY),
         *[F.col(c).alias(internal[c]) for c in right_cols],
         F.lit(True).alias(MATCHED),
-        _right_salt(F.col(RIGHT_KEY), per_key).alias(RIGHT_SALT),
     )
+    rr = _right_salted(rr, per_key)
     left_cols = left.columns
-    lk = _text(F.col(left_key))
-    keyed = left.select("*", lk.alias(LEFT_KEY), _left_salt(left, lk, per_key).alias(LEFT_SALT))
+    keyed = _left_salted(left, left_key, per_key)
     cond = (F.col(LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(LEFT_SALT) == F.col(RIGHT_SALT))
     joined = keyed.join(rr, cond, "left")
 
@@ -218,11 +213,8 @@ def key_matches(
         .where(F.col(RIGHT_KEY).isNotNull())
         .distinct()
     )
-    distinct = distinct.select(
-        RIGHT_KEY, F.lit(True).alias(MATCHED), _right_salt(F.col(RIGHT_KEY), per_key).alias(RIGHT_SALT)
-    )
-    lk = _text(F.col(left_key))
-    keyed = left.select("*", lk.alias(LEFT_KEY), _left_salt(left, lk, per_key).alias(LEFT_SALT))
+    distinct = _right_salted(distinct.withColumn(MATCHED, F.lit(True)), per_key)
+    keyed = _left_salted(left, left_key, per_key)
     cond = (F.col(LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(LEFT_SALT) == F.col(RIGHT_SALT))
     joined = keyed.join(distinct, cond, "left")
     return joined.select(

@@ -2,7 +2,7 @@
 
 Layout under a warehouse folder::
 
-    auth/auth_users/load_month=YYYY-MM/                 users
+    auth/auth_users/load_month=YYYY-MM/load_date=D/     users
     core/core_transactions/transaction_type=T/load_date=D/  cash_in, cash_out, p2p
     remittances/remittances_movements/load_date=D/      remittances
     quality/quarantine/load_date=D/                     rejected rows of all sources
@@ -10,8 +10,8 @@ Layout under a warehouse folder::
 
 The three transaction tables share one schema, so they are written by one job as partitions of
 one folder (one scan and one lookup instead of three); ``core_cash_in`` and the others are
-registered as views over it. Writes replace the partitions of their load date, so a rerun never
-duplicates rows; the commit log lets a restarted run skip what a stopped run already committed.
+registered as views over it. Writes replace the rows of their load date, so a rerun never duplicates
+rows; the commit log lets a restarted run skip what a stopped run already committed.
 """
 
 from __future__ import annotations
@@ -63,7 +63,8 @@ def quarantine_table(warehouse: str) -> str:
 def load_users(src: model.Sources, warehouse: str, load_date: str, mode: str = APPEND) -> dict[str, int]:
     """Valid user documents, renamed and typed, into the users table by load month."""
     rows = model.users_conformed(src.users).withColumn("load_month", F.lit(load_date[:7]))
-    out = write_table(rows, users_table(warehouse), partition_by=("load_month",), mode=mode)
+    rows = rows.withColumn("load_date", F.lit(load_date).cast("date"))
+    out = write_table(rows, users_table(warehouse), ("load_month", "load_date"), mode, slot=load_date)
     return {"users": out["rows"]}
 
 
@@ -79,7 +80,7 @@ def load_transactions(
     rows = model.transactions_loaded(src, min_hot_rows).withColumn("load_date", F.lit(load_date).cast("date"))
     counts = {t: F.count_if(F.col("transaction_type") == t) for t in payments.TRANSACTION_TYPES}
     out = write_table(
-        rows, transactions_table(warehouse), partition_by=("transaction_type", "load_date"), mode=mode, counts=counts
+        rows, transactions_table(warehouse), ("transaction_type", "load_date"), mode, counts, slot=load_date
     )
     return {t: out[t] for t in payments.TRANSACTION_TYPES}
 
@@ -98,7 +99,7 @@ def load_remittances(
     src: model.Sources, warehouse: str, load_date: str, mode: str = APPEND, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS
 ) -> dict[str, int]:
     rows = remittances_loaded(src, min_hot_rows).withColumn("load_date", F.lit(load_date).cast("date"))
-    out = write_table(rows, remittances_table(warehouse), partition_by=("load_date",), mode=mode)
+    out = write_table(rows, remittances_table(warehouse), ("load_date",), mode, slot=load_date)
     return {"remittances": out["rows"]}
 
 
@@ -114,9 +115,9 @@ def ingest(
     load_date: str | None = None,
     targets: Sequence[str] = TARGETS,
 ) -> dict[str, int]:
-    """One ingest run for a load date: every target table is written with its partitions for
-    the load date replaced, then recorded in the commit log. A target already committed for the
-    load date (by an earlier, possibly stopped, run) is skipped and its recorded counts reused.
+    """One ingest run for a load date: every target table is written with its rows of the load
+    date replaced, then recorded in the commit log. A target that an earlier, stopped run committed
+    is skipped and its recorded counts reused; after a finished run, a new one loads all again.
     Returns rows written per table, plus ``quarantine`` and ``rejected_<source>``: the rejected
     input rows of each source."""
     load_date = load_date or today_utc()
@@ -138,6 +139,8 @@ def ingest(
         counts = steps[target]()
         log.record(load_date, {f"{target}:{name}": rows for name, rows in counts.items()})
         written.update(counts)
+    if set(targets) == set(TARGETS):
+        log.finish(load_date)
     return written
 
 
@@ -148,18 +151,25 @@ def register_warehouse_views(spark: SparkSession, warehouse: str) -> list[str]:
         spark,
         {
             "auth_users": users_table(warehouse),
-            "core_transactions": transactions_table(warehouse),
             "remittances_movements": remittances_table(warehouse),
             "quarantine": quarantine_table(warehouse),
         },
     )
-    if "core_transactions" in names:
+    transactions = read_table(spark, transactions_table(warehouse))
+    if transactions is not None:
         for t in payments.TRANSACTION_TYPES:
-            spark.table("core_transactions").where(F.col("transaction_type") == t).createOrReplaceTempView(f"core_{t}")
+            transactions.where(F.col("transaction_type") == t).createOrReplaceTempView(f"core_{t}")
             names.append(f"core_{t}")
     return names
 
 
+def counts_of_all(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Rows for each of ``values`` in ``column``; 0 for a value that does not occur."""
+    counts = df.agg(*[F.count_if(F.col(column) == v).alias(v) for v in values])
+    pairs = F.array(*[F.struct(F.lit(v).alias(column), F.col(v).alias("rows")) for v in values])
+    return counts.select(F.inline(pairs))
+
+
 def _counts_frame(spark: SparkSession, counts: dict[str, int], value: str) -> DataFrame:
     rows = [(t, int(counts.get(t, 0))) for t in REPORTED]
     return spark.createDataFrame(rows, f"target_table string, {value} bigint")
@@ -167,12 +177,12 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int], value: str) -> Da
 
 def _stored_counts(spark: SparkSession, warehouse: str, load_date: str) -> DataFrame:
     """Rows held per reported table for one load date, read back from the warehouse."""
-    users = read_table(spark, users_table(warehouse)).where(F.col("load_month") == load_date[:7])
+    users = read_table(spark, users_table(warehouse)).where(F.col("load_date") == F.lit(load_date).cast("date"))
     tx = read_table(spark, transactions_table(warehouse)).where(F.col("load_date") == F.lit(load_date).cast("date"))
     rem = read_table(spark, remittances_table(warehouse)).where(F.col("load_date") == F.lit(load_date).cast("date"))
     return (
         users.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("users").alias("target_table"), "rows")
-        .unionByName(tx.groupBy(F.col("transaction_type").alias("target_table")).agg(F.count(F.lit(1)).alias("rows")))
+        .unionByName(counts_of_all(tx, "transaction_type", payments.TRANSACTION_TYPES).withColumnRenamed("transaction_type", "target_table"))
         .unionByName(rem.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("remittances").alias("target_table"), "rows"))
     )
 

@@ -15,7 +15,6 @@ from ledgerloom import payments
 from ledgerloom.functions.columns import normalize_currency_code
 from ledgerloom.operators.lookup import (
     DEFAULT_HOT_KEY_ROWS,
-    DEFAULT_MAX_HOT_KEYS,
     key_matches,
     lookup_roles,
     stacked_keys,
@@ -30,7 +29,7 @@ from ledgerloom.plans.shared_sql import (
     VALID_TX_CTE,
     VALID_USERS_CTE,
 )
-from ledgerloom.session import materialize, new_workspace
+from ledgerloom.session import new_workspace
 from ledgerloom.sources.warehouse import OVERWRITE, read_table, write_table
 
 ENRICHED_TX_COLUMNS = ("id", "id2", "updated_at", "user_id", "user_first_name", "user_created_at", "matched")
@@ -44,7 +43,7 @@ def dedupe_users_first_match(spark: SparkSession, source_dir: str) -> DataFrame:
 def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid ledger rows with the owner's details attached by a left lookup of ``id2``."""
     src = model.Sources(spark, source_dir)
-    tx = model.transactions_valid(src.transactions)
+    tx = model.transactions_valid(src.transactions).select("id", "id2", "updated_at", "user_id")
     out = model.transactions_enriched(
         tx, model.users_valid(src.users), hot_keys=model.owner_hot_keys(src.transactions), matched="matched"
     )
@@ -55,15 +54,13 @@ def role_hot_keys(
     rem: DataFrame, roles=payments.REMITTANCE_ROLES, min_rows: int = DEFAULT_HOT_KEY_ROWS
 ) -> dict[str, dict[str, int]]:
     """Per role, the user ids holding at least ``min_rows`` remittances with their counts
-    (bounded), found with one aggregation over the stacked role columns."""
+    (at most one for so many rows), found with one aggregation over the stacked role columns."""
     stacked = stacked_keys(rem.select(*roles), roles)
     rows = (
         stacked.where(F.col("key").isNotNull())
         .groupBy("role", "key")
         .count()
         .where(F.col("count") >= F.lit(min_rows))
-        .orderBy(F.col("count").desc())
-        .limit(DEFAULT_MAX_HOT_KEYS * len(roles))
         .collect()
     )
     out: dict[str, dict[str, int]] = {}
@@ -98,20 +95,17 @@ def enrich_remittances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def remittance_role_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per role: valid remittances, those naming a user, and those whose user exists. All four
-    roles are matched in one join over the stacked role values."""
+    """Per role: valid remittances, those naming a user, and those whose user exists. Rows are
+    counted per role and user first, so a busy processor is one row when users are matched."""
     src = model.Sources(spark, source_dir)
     rem = model.remittances_valid(src.remittances).select(*payments.REMITTANCE_ROLES)
-    stacked = stacked_keys(rem, payments.REMITTANCE_ROLES).select("role", "key")
-    hot: dict[str, int] = {}
-    for per_role in role_hot_keys(src.remittances).values():
-        for k, n in per_role.items():
-            hot[k] = hot.get(k, 0) + n
-    flagged = key_matches(stacked, model.valid_user_ids(src.users), "key", "id", "matched", hot_keys=hot)
+    counts = stacked_keys(rem, payments.REMITTANCE_ROLES).groupBy("role", "key").agg(F.count(F.lit(1)).alias("n"))
+    flagged = key_matches(counts, model.valid_user_ids(src.users), "key", "id", "matched")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0).cast("long"))
     return flagged.groupBy("role").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("key").alias("non_null"),
-        F.count_if("matched").alias("matched"),
+        F.sum("n").alias("rows"),
+        total(F.col("key").isNotNull()).alias("non_null"),
+        total(F.col("matched")).alias("matched"),
     )
 
 
@@ -194,15 +188,13 @@ def late_arriving_transactions(spark: SparkSession, source_dir: str) -> DataFram
 
 def merge_into_current(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` into the current-state table at ``table``: per id the version with
-    the greatest ``updated_at`` wins, so a stored row is replaced only by a newer one. When a
-    table exists, the merged state is checkpointed before the table is replaced, so the write
-    never reads the files it overwrites."""
+    the greatest ``updated_at`` wins, so a stored row is replaced only by a newer one. The merged
+    state is a new version of the table; the old one is read until it is complete."""
     current = read_table(spark, table)
     if current is None:
         write_table(latest_versions(incoming), table, mode=OVERWRITE)
     else:
-        merged = materialize(merge_latest(current, incoming))
-        write_table(merged, table, mode=OVERWRITE)
+        write_table(merge_latest(current, incoming), table, mode=OVERWRITE)
     return read_table(spark, table)
 
 

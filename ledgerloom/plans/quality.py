@@ -172,7 +172,7 @@ def write_quarantine(src: model.Sources, path: str, load_date: str, mode: str =
     ``rows`` and ``rejected_<source>`` counts, observed during the write."""
     rows = rejected_rows(src).withColumn("load_date", F.lit(load_date).cast("date"))
     counts = {f"rejected_{s}": F.count_if(F.col("source") == s) for s in QUARANTINE_SOURCES}
-    return write_table(rows, path, partition_by=("load_date",), mode=mode, counts=counts)
+    return write_table(rows, path, ("load_date",), mode, counts, slot=load_date)
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,25 +1,37 @@
-"""Warehouse tables as partitioned Parquet folders, a commit log, and SQL views over them.
+"""Warehouse tables as versioned Parquet folders, a commit log, and SQL views over them.
 
-Appends create the table when absent. ``replace_partitions`` overwrites only the partitions
-present in the written rows (dynamic partition overwrite), so a rerun of one load date replaces
-that date and leaves every other date untouched. Spark stages the files of a write and moves them
-into place at job commit, so a failed or stopped write leaves no partial partition visible.
+Each write goes to a version folder of its own and counts once a line in the table's log names it, so
+a failed or stopped write changes nothing and readers never see a part of one. A write has a slot, such
+as its load date: replacing a slot leaves out all that earlier writes put there, whatever partitions
+they had, and no other slot. Folders that no log line needs any more stay until an operator removes
+them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import json
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 APPEND = "append"
 REPLACE_PARTITIONS = "replace_partitions"
 OVERWRITE = "overwrite"
 
+VERSION = "table_version"
+LOG_SCHEMA = "version string, slot string, mode string, at bigint, columns string"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store Spark reaches by ``path``."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
 
 def write_table(
     df: DataFrame,
@@ -27,40 +39,43 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = APPEND,
     counts: dict[str, object] | None = None,
+    slot: str = "",
 ) -> dict[str, int]:
     """Write ``df`` to the table at ``path`` and return row counts observed during the write.
 
-    ``counts`` maps a name to an aggregate ``Column`` (for example ``count_if`` of one type);
-    ``rows`` (all rows) is always included. The counts come from the write itself, with no
-    second pass over the data.
+    APPEND adds the rows, REPLACE_PARTITIONS puts them in place of all earlier rows of ``slot``, and
+    OVERWRITE in place of the whole table. The rows may be read from the table itself. ``counts``
+    maps a name to an aggregate ``Column`` (for example ``count_if`` of one type); ``rows`` (all
+    rows) is always included. The counts come from the write itself, with no second pass.
     """
+    if mode not in (APPEND, REPLACE_PARTITIONS, OVERWRITE):
+        raise ValueError(f"unknown write mode {mode!r}")
     obs = Observation()
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [c.alias(name) for name, c in (counts or {}).items()]
-    observed = df.observe(obs, *aggs)
-    writer = observed.write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if mode == APPEND:
-        writer = writer.mode("append")
-    elif mode == REPLACE_PARTITIONS:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    elif mode == OVERWRITE:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-    else:
-        raise ValueError(f"unknown write mode {mode!r}")
-    writer.save(path)
+    version = uuid.uuid4().hex
+    df.observe(obs, *aggs).write.partitionBy(*partition_by).parquet(f"{path}/{VERSION}={version}")
+    line = [(version, slot, mode, time.time_ns(), df.schema.json())]
+    df.sparkSession.createDataFrame(line, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/_log")
     return {k: int(v or 0) for k, v in obs.get.items()}
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when it does not exist yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
+    """The table at ``path``, without rows if none were written, or None if it was never written."""
+    if not exists(spark, f"{path}/_log"):
+        return None
+    live: list[tuple[str, str]] = []
+    columns = ""
+    for line in spark.read.schema(LOG_SCHEMA).json(f"{path}/_log").orderBy("at").collect():
+        if line["mode"] == OVERWRITE:
+            live = []
+        elif line["mode"] == REPLACE_PARTITIONS:
+            live = [kept for kept in live if kept[1] != line["slot"]]
+        live.append((line["version"], line["slot"]))
+        columns = line["columns"]
+    schema = T.StructType.fromJson(json.loads(columns))
+    folders = [f"{path}/{VERSION}={version}" for version, _ in live]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
 def register_views(spark: SparkSession, tables: dict[str, str]) -> list[str]:
@@ -75,22 +90,25 @@ def register_views(spark: SparkSession, tables: dict[str, str]) -> list[str]:
 
 
 class CommitLog:
-    """Which (table, partition) writes of a run completed, kept as a small Parquet table.
+    """Which target writes of a load date completed, kept as a small Parquet table.
 
-    A write is recorded only after Spark committed it, so on restart a recorded write can be
-    skipped and an unrecorded one replaced.
-    """
+    A write is recorded only after it is committed. A restart of a stopped run skips what is recorded
+    since the last finished run; once a run has finished, the next one starts from nothing."""
+
+    FINISHED = "finished"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def committed(self, partition: str) -> dict[str, int]:
-        log = read_table(self.spark, self.path)
-        if log is None:
+        if not exists(self.spark, self.path):
             return {}
-        rows = log.where(F.col("partition") == partition).select("table", "rows").collect()
-        return {r["table"]: int(r["rows"]) for r in rows}
+        done: dict[str, int] = {}
+        log = self.spark.read.parquet(self.path).where(F.col("partition") == partition)
+        for row in log.orderBy("committed_at").select("table", "rows").collect():
+            done = {} if row["table"] == self.FINISHED else {**done, row["table"]: int(row["rows"])}
+        return done
 
     def record(self, partition: str, counts: dict[str, int]) -> None:
         """Record the completed writes of one step (table name -> rows) in one append."""
@@ -101,6 +119,6 @@ class CommitLog:
         )
         entry.coalesce(1).write.mode("append").parquet(self.path)
 
-
-def table_location(warehouse: str, dataset: str, table: str) -> str:
-    return os.path.join(warehouse, dataset, table)
+    def finish(self, partition: str) -> None:
+        """Record that the run is complete."""
+        self.record(partition, {self.FINISHED: 0})

@@ -54,7 +54,7 @@ def run_ingest_stream(stream: DataFrame, users: DataFrame, table: str, checkpoin
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
-        write_table(out, table, partition_by=("transaction_type", "stream_batch"), mode=REPLACE_PARTITIONS)
+        write_table(out, table, ("transaction_type", "stream_batch"), REPLACE_PARTITIONS, slot=f"batch {batch_id}")
 
     q = (
         rows.writeStream.foreachBatch(write_batch)

@@ -69,11 +69,25 @@ def test_hot_keys_give_the_same_rows(spark):
 
 
 def test_salt_buckets_follow_row_counts():
-    from ledgerloom.operators.lookup import MAX_SALT_BUCKETS, salt_buckets
+    from ledgerloom.operators.lookup import salt_buckets
 
     assert salt_buckets({"a": 10, "b": 5_000_000, "c": 10**15}, rows_per_bucket=1_000_000) == {
         "a": 2,
         "b": 5,
-        "c": MAX_SALT_BUCKETS,
+        "c": 10**9,
     }
     assert salt_buckets(["x"], buckets=8) == {"x": 8}
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    keys = 300
+    left = spark.range(keys * 20).selectExpr("id", f"cast(id % {keys} as string) AS k")
+    right = spark.range(keys).selectExpr("cast(id as string) AS k2", "id AS v")
+    hot = heavy_keys(left, "k", min_rows=20)
+    assert len(hot) == keys
+    from ledgerloom.operators.lookup import LEFT_SALT, _left_salted
+
+    salts = _left_salted(left, "k", {k: 4 for k in hot}).groupBy("k").agg(F.count_distinct(LEFT_SALT).alias("n"))
+    assert salts.where("n > 1").count() == keys
+    joined = lookup_join(left, right, "k", "k2", hot_keys=hot)
+    assert joined.where("cast(k as long) = v").count() == keys * 20

@@ -24,12 +24,12 @@ def test_append_and_replace_partitions(spark):
     df = spark.range(10).withColumn("load_date", F.lit("2020-01-01"))
     other = spark.range(3).withColumn("load_date", F.lit("2020-01-02"))
     assert write_table(df, path, ("load_date",), APPEND)["rows"] == 10
-    write_table(other, path, ("load_date",), APPEND)
+    write_table(other, path, ("load_date",), APPEND, slot="2020-01-02")
     write_table(df, path, ("load_date",), APPEND)
     assert read_table(spark, path).count() == 23
     write_table(df, path, ("load_date",), REPLACE_PARTITIONS)
     stored = {r["load_date"]: r["count"] for r in read_table(spark, path).groupBy("load_date").count().collect()}
-    assert stored == {dt.date(2020, 1, 1): 10, dt.date(2020, 1, 2): 3}
+    assert stored == {"2020-01-01": 10, "2020-01-02": 3}
 
 
 def test_restart_replaces_uncommitted_partial_output(spark):
@@ -42,7 +42,7 @@ def test_restart_replaces_uncommitted_partial_output(spark):
     ingest.ingest(spark, source, wh, load_date, targets=("users",))
     stray = model.transactions_loaded(model.Sources(spark, source)).limit(5)
     stray = stray.withColumn("load_date", F.lit(load_date).cast("date"))
-    write_table(stray, ingest.transactions_table(wh), ("transaction_type", "load_date"), APPEND)
+    write_table(stray, ingest.transactions_table(wh), ("transaction_type", "load_date"), APPEND, slot=load_date)
     restarted = ingest.ingest(spark, source, wh, load_date)
     assert restarted == full
     stored = ingest._stored_counts(spark, wh, load_date).collect()
