@@ -48,3 +48,11 @@ def route(
 ) -> DataFrame:
     """Add the route name as ``name``; NULL means unrouted."""
     return df.withColumn(name, route_column(F.col(src), F.col(dst), routes))
+
+
+def with_all_values(counts: DataFrame, column: str, values: Sequence[str | None]) -> DataFrame:
+    """``counts`` with one row for each of ``values`` in ``column``: zeros where none was counted."""
+    wanted = counts.sparkSession.createDataFrame([(v,) for v in values], "wanted string")
+    numbers = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts.columns if c != column]
+    joined = wanted.join(counts, F.col("wanted").eqNullSafe(F.col(column)), "left")
+    return joined.select(F.col("wanted").alias(column), *numbers)

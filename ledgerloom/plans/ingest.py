@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from ledgerloom import payments
 from ledgerloom.operators.contracts import conform
 from ledgerloom.operators.lookup import DEFAULT_HOT_KEY_ROWS
+from ledgerloom.operators.reports import union_products as union
 from ledgerloom.plans import model
 from ledgerloom.plans.ledger import remittance_roles
 from ledgerloom.plans.quality import write_quarantine
+from ledgerloom.plans.retention import results_table, stored_table_retention
 from ledgerloom.plans.shared_sql import TX_WITH, VALID_REM_CTE, VALID_USERS_CTE
 from ledgerloom.sources import schemas
 from ledgerloom.session import new_workspace, today_utc
@@ -218,8 +220,6 @@ def union_products(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = new_workspace(spark, "union-products")
     load_transactions(model.Sources(spark, source_dir), warehouse, today_utc())
     register_warehouse_views(spark, warehouse)
-    from ledgerloom.operators.reports import union_products as union
-
     cols = payments.TRANSACTIONS.names
     return union([spark.table(f"core_{t}").select(*cols) for t in payments.TRANSACTION_TYPES])
 
@@ -243,6 +243,24 @@ def ingest_transactions_rerun(spark: SparkSession, source_dir: str) -> DataFrame
     return stored.groupBy("transaction_type", "load_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def retention_from_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention of the stored transaction tables after each of two loads, from the results tables.
+
+    The first load takes what was synced before December 2020, the second the rest; each appends
+    every product's series over all rows stored by then."""
+    work = new_workspace(spark, "stored-retention")
+    warehouse, results = os.path.join(work, "warehouse"), os.path.join(work, "results")
+    synced = F.coalesce("sync_date", "created_at") < F.lit("2020-12-01").cast("timestamp_ntz")
+    source = model.Sources(spark, source_dir)
+    for load_date, rows in (("2020-12-01", synced), ("2021-01-01", ~synced)):
+        part = model.Sources(spark, source_dir, users=source.users, transactions=source.transactions.where(rows))
+        load_transactions(part, warehouse, load_date, mode=REPLACE_PARTITIONS)
+        register_warehouse_views(spark, warehouse)
+        for product in payments.TRANSACTION_TYPES:
+            stored_table_retention(spark, f"core_{product}", results_table(results, product), load_date)
+    return union([read_table(spark, results_table(results, p)) for p in payments.TRANSACTION_TYPES])
+
+
 def ingest_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """An ingest stopped after its first two targets, then restarted: the restart skips the
     committed targets and writes the rest. Returns the rows stored per table for the date."""

@@ -19,7 +19,7 @@ from ledgerloom.operators.lookup import (
     lookup_roles,
     stacked_keys,
 )
-from ledgerloom.operators.routing import route_column
+from ledgerloom.operators.routing import route_column, with_all_values
 from ledgerloom.operators.versions import duplicate_keys, latest_versions, merge_latest
 from ledgerloom.plans import model
 from ledgerloom.plans.shared_sql import (
@@ -128,9 +128,10 @@ def route_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 def route_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid rows and distinct ids per route, unrouted included (NULL type)."""
     routed = model.transactions_routed(model.Sources(spark, source_dir).transactions)
-    return routed.groupBy("transaction_type").agg(
+    counts = routed.groupBy("transaction_type").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids")
     )
+    return with_all_values(counts, "transaction_type", (*payments.TRANSACTION_TYPES, None))
 
 
 def unrouted_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,10 +31,11 @@ from ledgerloom.sources import readers
 class Sources:
     """The three raw sources of one load, read once with their declared schemas."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, **given: DataFrame):
+        """``given`` sources, by name, are used in place of the tables in ``source_dir``."""
         self.spark = spark
         self.source_dir = source_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(given)
 
     def _get(self, name, fn):
         if name not in self._cache:

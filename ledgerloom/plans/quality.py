@@ -117,14 +117,15 @@ def remittance_validation_errors(spark: SparkSession, source_dir: str) -> DataFr
 
 def validate_allowed_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routed ledger rows per transaction type and how many break the allowed-values rule."""
-    from ledgerloom.operators.routing import route
+    from ledgerloom.operators.routing import route, with_all_values
 
     tx = route(model.Sources(spark, source_dir).transactions, payments.ROUTES)
     routed = tx.where(F.col("transaction_type").isNotNull())
     rule = field_ok(routed, payments.TRANSACTIONS.field("transaction_type"))
-    return routed.groupBy("transaction_type").agg(
+    counts = routed.groupBy("transaction_type").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(~rule).alias("violations")
     )
+    return with_all_values(counts, "transaction_type", payments.TRANSACTION_TYPES)
 
 
 def conform_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

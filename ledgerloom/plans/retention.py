@@ -27,6 +27,7 @@ from ledgerloom.operators.retention import (
     daily_retention,
     first_seen,
     previous_total,
+    user_days,
 )
 from ledgerloom.operators.versions import latest_versions
 from ledgerloom.plans import model
@@ -63,6 +64,18 @@ def write_results(
     return written
 
 
+def stored_table_retention(spark: SparkSession, table: str, results: str, load_date: str) -> dict[str, int]:
+    """Append the daily retention of a stored transaction table to a results table.
+
+    ``table`` is the name of a view or table that a load filled, ``results`` the results table's
+    folder. The owner is the stored ``user_id``, which the load resolved."""
+    product = F.col("transaction_type").alias("product")
+    rows = spark.table(table).select(product, "user_id", "created_at")
+    series = typed_series(daily_retention(user_days(rows, "user_id", "created_at", BY_PRODUCT), BY_PRODUCT, AS_CODED))
+    dated = series.select(F.lit(load_date).cast("date").alias("load_date"), "product", *RETENTION_COLUMNS)
+    return write_table(dated, results)
+
+
 # --- series ----------------------------------------------------------------------------------
 
 

@@ -49,6 +49,44 @@ def test_restart_replaces_uncommitted_partial_output(spark):
     assert {r["target_table"]: r["rows"] for r in stored} == {k: full[k] for k in ingest.REPORTED}
 
 
+def test_loads_of_one_month_and_reruns_keep_what_they_should(spark):
+    source = model.Sources(spark, data_dir("sf0.001"))
+    wh = fresh()
+    some = lambda n: model.Sources(spark, "", users=source.users.orderBy("_id").limit(n))
+    count = lambda: read_table(spark, ingest.users_table(wh)).count()
+    ingest.load_users(some(10), wh, "2020-12-30", REPLACE_PARTITIONS)
+    first = count()
+    ingest.load_users(some(5), wh, "2020-12-31", REPLACE_PARTITIONS)
+    both = count()
+    assert first < both
+    ingest.load_users(some(5), wh, "2020-12-31", REPLACE_PARTITIONS)
+    assert count() == both
+    # A rerun whose export no longer has a type leaves none of its old rows.
+    ingest.load_transactions(source, wh, "2020-12-31", REPLACE_PARTITIONS)
+    fewer = source.transactions.where(~F.lower("asset_src").eqNullSafe("usdv"))
+    ingest.load_transactions(model.Sources(spark, "", users=source.users, transactions=fewer), wh, "2020-12-31", REPLACE_PARTITIONS)
+    types = {r[0] for r in read_table(spark, ingest.transactions_table(wh)).select("transaction_type").distinct().collect()}
+    assert types == {"cash_in"}
+
+
+def test_an_empty_load_and_a_failed_write_leave_readable_tables(spark):
+    path = os.path.join(fresh(), "t")
+    write_table(spark.range(0), path, mode="overwrite")
+    assert read_table(spark, path).count() == 0
+    write_table(spark.range(4), path, mode="overwrite")
+    with pytest.raises(Exception):
+        write_table(spark.range(9).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), path, mode="overwrite")
+    assert read_table(spark, path).count() == 4
+
+
+def test_stored_tables_give_the_series_of_the_export(spark):
+    stored = ingest.retention_from_warehouse(spark, data_dir("sf0.001"))
+    last = stored.where("load_date = date'2021-01-01'").drop("load_date")
+    whole = retention.transaction_retention_daily(spark, data_dir("sf0.001")).select(last.columns)
+    assert sorted(last.collect()) == sorted(whole.collect())
+    assert stored.select("load_date").distinct().count() == 2
+
+
 def test_missing_or_mistyped_column_fails_the_read(spark):
     df = spark.createDataFrame([("a", "b")], "_id string, firstName string")
     with pytest.raises(readers.SchemaMismatch):
