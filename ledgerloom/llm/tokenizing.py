@@ -12,22 +12,32 @@ CACHED_PIECES = 500_000
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer that never joins text across white space.
+    """Encodes texts with a tokenizer that lower-cases, never joins text across white space, and
+    splits letters from the marks after them.
 
-    The ids of a text are then those of its pieces in order, and most pieces recur."""
+    The ids of a text are then those of its pieces in order, and most pieces recur. A word with a
+    comma or full stop has the ids of the word and of the mark."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, pieces: set[bytes]) -> None:
+        """Encode pieces that are not known yet."""
+        pieces = list(pieces.difference(self.known))
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+        self.known.update((piece, array("I", one.ids).tobytes()) for piece, one in zip(pieces, found, strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        pieces = [text.encode().split() for text in texts]  # bytes split at ASCII white space alone
-        new = list(set().union(*pieces).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False), strict=True):
-            self.known[piece] = array("I", found.ids).tobytes()
+        pieces = [text.encode().lower().split() for text in texts]  # bytes: ASCII letters and spaces alone
+        new = set().union(*pieces).difference(self.known)
+        marked = {p for p in new if p[-1] in b".," and p[:-1].decode().isalpha()}
+        self.learn((new - marked) | {p[:-1] for p in marked} | {b".", b","})
+        for piece in marked:
+            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1:]]
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 
