@@ -7,8 +7,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Pieces that a worker remembers, some 100 MB at most; beyond it the store starts anew.
-CACHED_PIECES = 500_000
+#: Pieces that a worker remembers, some 150 MB at most; beyond it the store starts anew.
+CACHED_PIECES = 700_000
 
 
 class PieceEncoder:
