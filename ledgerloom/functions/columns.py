@@ -69,6 +69,14 @@ def timestamp_text_ok(c: Column | str) -> Column:
     return c.isNull() | parse_timestamp_text(c).isNotNull()
 
 
+def time_of_millis(c: Column | str) -> Column:
+    """Zone-less UTC time of milliseconds since 1970; NULL outside the years 1 to 9999."""
+    c = _col(c)
+    seconds = c.try_cast("decimal(15,0)") * F.lit("0.001").cast("decimal(4,3)")
+    time = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.when(c.between(-62_135_596_800_000, 253_402_300_799_999), time)
+
+
 def coerce_boolean(c: Column | str) -> Column:
     """Boolean of a flag written as text (1/0, t/f, true/false, y/n, yes/no, on/off)."""
     s = F.lower(F.trim(_col(c).cast("string")))

@@ -237,20 +237,22 @@ def lookup_roles(
     right: DataFrame,
     roles: Sequence[str],
     right_key: str,
-    hot_keys: dict[str, Sequence[str] | dict[str, int]] | None = None,
+    row_id: str,
+    hot_keys: Sequence[str] | dict[str, int] = (),
     right_unique: bool = False,
 ) -> DataFrame:
-    """Look the right side up once per role column, adding ``<role>_<column>`` for each right
-    column (``<role>_id``, ``<role>_first_name``, ...)."""
-    out = left
-    for role in roles:
-        out = lookup_join(
-            out,
-            right,
-            role,
-            right_key,
-            prefix=f"{role}_",
-            hot_keys=(hot_keys or {}).get(role, ()),
-            right_unique=right_unique,
-        )
-    return out
+    """Look several key columns up in one right side, adding ``<role>_<column>`` for each right
+    column (``<role>_id``, ``<role>_first_name``, ...).
+
+    The keys are stacked and joined once, without the NULL ones; what they found goes back to its row
+    by ``row_id``, which must be unique. ``hot_keys`` count a key's rows over all roles."""
+    keys = stacked_keys(left.select(row_id, *roles), roles).select(row_id, "role", "key").where("key IS NOT NULL")
+    found = lookup_join(
+        keys, right, "key", right_key, prefix="found_", matched=MATCHED, hot_keys=hot_keys, right_unique=right_unique
+    ).where(MATCHED)
+    details = F.struct(*[F.col(f"found_{c}").alias(c) for c in right.columns])
+    per_row = found.groupBy(row_id).agg(
+        *[F.max(F.when(F.col("role") == role, details)).alias(f"__{role}") for role in roles]
+    )
+    added = [F.col(f"__{role}").getField(c).alias(f"{role}_{c}") for role in roles for c in right.columns]
+    return left.join(per_row, row_id, "left").select(*left.columns, *added)

@@ -67,6 +67,11 @@ TRANSACTION_CHECKS = Contract(
     ),
 )
 
+# What decides whose activity a ledger row is, and whether it counts.
+ACTIVITY_COLUMNS = (
+    "id", "id2", "user_id", "created_at", "updated_at", "asset_src", "asset_dst", *schemas.TRANSACTION_AMOUNTS
+)
+
 _REMITTANCE_TEXT_CODES = ("id", "created_via_app_version", "receipt_times")
 
 

@@ -27,11 +27,11 @@ from ledgerloom.operators.contracts import conform
 from ledgerloom.operators.lookup import DEFAULT_HOT_KEY_ROWS
 from ledgerloom.operators.reports import union_products as union
 from ledgerloom.plans import model
-from ledgerloom.plans.ledger import remittance_roles
-from ledgerloom.plans.quality import write_quarantine
+from ledgerloom.plans.ledger import with_role_details
+from ledgerloom.plans.quality import QUARANTINE_SOURCES, SCAN_USER_DOCUMENTS_SQL, write_quarantine
 from ledgerloom.plans.retention import results_table, stored_table_retention
 from ledgerloom.plans.shared_sql import TX_WITH, VALID_REM_CTE, VALID_USERS_CTE
-from ledgerloom.sources import schemas
+from ledgerloom.sources import readers, schemas
 from ledgerloom.session import new_workspace, today_utc
 from ledgerloom.sources.warehouse import (
     APPEND,
@@ -89,11 +89,7 @@ def load_transactions(
 
 def remittances_loaded(src: model.Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Valid remittances with the four users' details, conformed to the warehouse contract."""
-    rem = model.remittances_valid(src.remittances)
-    roles = remittance_roles(src, min_hot_rows)
-    # Remittance ids are unique, so joining the narrow role details back by id keeps one row
-    # per remittance and shuffles the wide payload columns once.
-    wide = rem.join(roles, "id", "left")
+    wide = with_role_details(model.remittances_valid(src.remittances), src, min_hot_rows)
     return conform(payments.normalize_remittances(wide), payments.REMITTANCES)
 
 
@@ -105,8 +101,16 @@ def load_remittances(
     return {"remittances": out["rows"]}
 
 
-def _quarantine(src: model.Sources, warehouse: str, load_date: str) -> dict[str, int]:
-    counts = write_quarantine(src, quarantine_table(warehouse), load_date, REPLACE_PARTITIONS)
+def report_rejected(
+    src: model.Sources,
+    warehouse: str,
+    load_date: str,
+    mode: str = APPEND,
+    sources: Sequence[str] = QUARANTINE_SOURCES,
+) -> dict[str, int]:
+    """The rejected rows of ``sources``, with the fields that fail, into the quarantine table. Returns
+    their number as ``quarantine``, and as ``rejected_<source>`` for each source."""
+    counts = write_quarantine(src, quarantine_table(warehouse), load_date, mode, sources)
     return {"quarantine": counts.pop("rows"), **counts}
 
 
@@ -116,14 +120,16 @@ def ingest(
     warehouse: str,
     load_date: str | None = None,
     targets: Sequence[str] = TARGETS,
+    **given: DataFrame,
 ) -> dict[str, int]:
     """One ingest run for a load date: every target table is written with its rows of the load
     date replaced, then recorded in the commit log. A target that an earlier, stopped run committed
     is skipped and its recorded counts reused; after a finished run, a new one loads all again.
     Returns rows written per table, plus ``quarantine`` and ``rejected_<source>``: the rejected
-    input rows of each source."""
+    input rows of each source. Sources named in ``given``, such as ``users`` as ``read_source`` returns
+    them, are loaded in place of the tables in ``source_dir``."""
     load_date = load_date or today_utc()
-    src = model.Sources(spark, source_dir)
+    src = model.Sources(spark, source_dir, **given)
     log = CommitLog(spark, os.path.join(warehouse, "_commits"))
     done = log.committed(load_date)
     written: dict[str, int] = {}
@@ -131,7 +137,7 @@ def ingest(
         "users": lambda: load_users(src, warehouse, load_date, REPLACE_PARTITIONS),
         "transactions": lambda: load_transactions(src, warehouse, load_date, REPLACE_PARTITIONS),
         "remittances": lambda: load_remittances(src, warehouse, load_date, REPLACE_PARTITIONS),
-        "quarantine": lambda: _quarantine(src, warehouse, load_date),
+        "quarantine": lambda: report_rejected(src, warehouse, load_date, REPLACE_PARTITIONS),
     }
     for target in targets:
         recorded = {k: v for k, v in done.items() if k.split(":")[0] == target}
@@ -193,9 +199,12 @@ def _stored_counts(spark: SparkSession, warehouse: str, load_date: str) -> DataF
 
 
 def ingest_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load user documents into a new users table and return the stored rows."""
+    """Load user documents into a new users table, report the rejected ones in the quarantine table,
+    and return the stored rows."""
     warehouse = new_workspace(spark, "ingest-users")
-    load_users(model.Sources(spark, source_dir), warehouse, today_utc())
+    src = model.Sources(spark, source_dir)
+    load_users(src, warehouse, today_utc())
+    report_rejected(src, warehouse, today_utc(), sources=("users",))
     return read_table(spark, users_table(warehouse)).select("id", "first_name", "created_at")
 
 
@@ -203,18 +212,34 @@ def ingest_remittances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load valid remittances with their four users' details into a new remittance table and
     return the stored rows."""
     warehouse = new_workspace(spark, "ingest-remittances")
-    load_remittances(model.Sources(spark, source_dir), warehouse, today_utc())
+    src = model.Sources(spark, source_dir)
+    load_remittances(src, warehouse, today_utc())
+    report_rejected(src, warehouse, today_utc(), sources=("remittances",))
     return read_table(spark, remittances_table(warehouse)).select(*payments.REMITTANCES.names)
 
 
 def ingest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the ledger into new transaction tables and return the stored rows of all three."""
+    """Load the ledger into new transaction tables, report the rejected rows in the quarantine table,
+    and return the stored rows of all three."""
     warehouse = new_workspace(spark, "ingest-transactions")
-    load_transactions(model.Sources(spark, source_dir), warehouse, today_utc())
+    src = model.Sources(spark, source_dir)
+    load_transactions(src, warehouse, today_utc())
+    report_rejected(src, warehouse, today_utc(), sources=("transactions",))
     stored = read_table(spark, transactions_table(warehouse))
     return stored.select(*payments.TRANSACTIONS.names)
 
 
+def ingest_from_document_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole ingest with the users taken from the document store's export; the stored ledger rows
+    with their owner's details. Lines without a readable document are counted as rejected users."""
+    warehouse = new_workspace(spark, "ingest-documents")
+    users = readers.read_user_document_table(spark, source_dir).drop("line")
+    ingest(spark, source_dir, warehouse, users=users)
+    return read_table(spark, transactions_table(warehouse)).select(
+        "id", "updated_at", "transaction_type", "user_id", "user_first_name", "user_created_at"
+    )
+
+
 def union_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three transaction tables of a load, unioned by column name."""
     warehouse = new_workspace(spark, "union-products")
@@ -312,6 +337,21 @@ FROM routed_tx r LEFT JOIN valid_users u ON r.id2 = u.id
 WHERE r.transaction_type IS NOT NULL"""
 )
 
+INGEST_FROM_DOCUMENTS_SQL = (
+    TX_WITH
+    + ", documents AS ("
+    + SCAN_USER_DOCUMENTS_SQL
+    + """),
+document_users AS (
+  SELECT _id, firstName, createdAt FROM documents WHERE _id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY firstName NULLS LAST, createdAt NULLS LAST) = 1
+)
+SELECT r.id, r.updated_at, r.transaction_type, coalesce(u._id, r.user_id) AS user_id,
+       u.firstName AS user_first_name, u.createdAt AS user_created_at
+FROM routed_tx r LEFT JOIN document_users u ON r.id2 = u._id
+WHERE r.transaction_type IS NOT NULL"""
+)
+
 _COUNTS_SQL = (
     TX_WITH
     + """

@@ -15,6 +15,7 @@ from ledgerloom import payments
 from ledgerloom.functions.columns import normalize_currency_code
 from ledgerloom.operators.lookup import (
     DEFAULT_HOT_KEY_ROWS,
+    heavy_keys,
     key_matches,
     lookup_roles,
     stacked_keys,
@@ -52,41 +53,24 @@ def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def role_hot_keys(
     rem: DataFrame, roles=payments.REMITTANCE_ROLES, min_rows: int = DEFAULT_HOT_KEY_ROWS
-) -> dict[str, dict[str, int]]:
-    """Per role, the user ids holding at least ``min_rows`` remittances with their counts
-    (at most one for so many rows), found with one aggregation over the stacked role columns."""
-    stacked = stacked_keys(rem.select(*roles), roles)
-    rows = (
-        stacked.where(F.col("key").isNotNull())
-        .groupBy("role", "key")
-        .count()
-        .where(F.col("count") >= F.lit(min_rows))
-        .collect()
+) -> dict[str, int]:
+    """User ids that remittances name at least ``min_rows`` times, in any role, with their counts."""
+    return heavy_keys(stacked_keys(rem.select(*roles), roles), "key", min_rows)
+
+
+def with_role_details(rem: DataFrame, src: model.Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Remittances with ``<role>_id``, ``<role>_first_name`` and ``<role>_created_at`` for the four
+    users they name. Only ids and roles are shuffled to the users; the payload moves once."""
+    hot = role_hot_keys(src.remittances, min_rows=min_hot_rows)
+    return lookup_roles(
+        rem, model.users_valid(src.users), payments.REMITTANCE_ROLES, "id", row_id="id", hot_keys=hot, right_unique=True
     )
-    out: dict[str, dict[str, int]] = {}
-    for r in rows:
-        out.setdefault(r["role"], {})[r["key"]] = int(r["count"])
-    return out
 
 
 def remittance_roles(src: model.Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """Valid remittance ids with ``<role>_id``, ``<role>_first_name`` and ``<role>_created_at``
-    for the four roles. The lookups run on the narrow (id, roles) projection, so the wide
-    payload columns are never shuffled for them."""
-    rem = model.remittances_valid(src.remittances)
-    narrow = rem.select("id", *payments.REMITTANCE_ROLES)
-    out = lookup_roles(
-        narrow,
-        model.users_valid(src.users),
-        payments.REMITTANCE_ROLES,
-        "id",
-        hot_keys=role_hot_keys(src.remittances, min_rows=min_hot_rows),
-        right_unique=True,
-    )
-    cols = ["id"]
-    for role in payments.REMITTANCE_ROLES:
-        cols += [f"{role}_id", f"{role}_first_name", f"{role}_created_at"]
-    return out.select(*cols)
+    """Valid remittance ids with the details of the four users each names."""
+    rem = model.remittances_valid(src.remittances).select("id", *payments.REMITTANCE_ROLES)
+    return with_role_details(rem, src, min_hot_rows).drop(*payments.REMITTANCE_ROLES)
 
 
 def enrich_remittances(spark: SparkSession, source_dir: str) -> DataFrame:

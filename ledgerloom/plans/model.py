@@ -100,6 +100,13 @@ def transactions_routed(raw: DataFrame) -> DataFrame:
     return route(transactions_valid(raw), payments.ROUTES)
 
 
+def transaction_days(src: Sources) -> DataFrame:
+    """(product, date, n): valid, routed ledger rows per product and date, whoever owns them."""
+    routed = transactions_routed(src.transactions).where(F.col("transaction_type").isNotNull())
+    by = (F.col("transaction_type").alias("product"), activity_date("created_at").alias("date"))
+    return routed.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+
+
 def owner_hot_keys(raw: DataFrame, min_rows: int = DEFAULT_HOT_KEY_ROWS) -> dict[str, int]:
     """Owner ids holding at least ``min_rows`` ledger rows, with their counts (bounded)."""
     return heavy_keys(raw, "id2", min_rows=min_rows)
@@ -126,23 +133,28 @@ def transactions_loaded(src: Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS)
     return conform(enriched, payments.TRANSACTIONS)
 
 
-def transaction_activity(src: Sources, users: DataFrame | None = None, raw: DataFrame | None = None) -> DataFrame:
-    """Valid, routed ledger activity reduced to (product, id2, user_id, date, n) with the owner
-    resolved: adds ``user`` (id2 when it is a valid user's id, else user_id)."""
-    tx = transactions_routed(raw if raw is not None else src.transactions).where(
-        F.col("transaction_type").isNotNull()
-    )
-    pre = tx.groupBy(
+def activity_counts(raw: DataFrame) -> DataFrame:
+    """Valid, routed ledger rows reduced to (product, id2, user_id, date, n)."""
+    tx = transactions_routed(raw).where(F.col("transaction_type").isNotNull())
+    return tx.groupBy(
         F.col("transaction_type").alias("product"),
         "id2",
         "user_id",
         activity_date("created_at").alias("date"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    users = users if users is not None else valid_user_ids(src.users)
-    flagged = key_matches(pre, users, "id2", "id", "matched")
+
+
+def with_owner(counts: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """Activity counts with ``user``: id2 when it is a valid user's id, else user_id."""
+    flagged = key_matches(counts, user_ids, "id2", "id", "matched")
     return flagged.withColumn("user", F.when(F.col("matched"), F.col("id2")).otherwise(F.col("user_id")))
 
 
+def transaction_activity(src: Sources, raw: DataFrame | None = None) -> DataFrame:
+    """Ledger activity counts with the owner resolved."""
+    return with_owner(activity_counts(raw if raw is not None else src.transactions), valid_user_ids(src.users))
+
+
 def transaction_user_rows(src: Sources, raw: DataFrame | None = None) -> DataFrame:
     """(product, user, date, n) ledger rows per product, owner and date; a (product, user, date)
     can appear more than once when several (id2, user_id) pairs resolve to the same owner."""

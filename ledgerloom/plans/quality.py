@@ -8,6 +8,7 @@ raised), and every rule is a plain boolean column, so valid plus rejected is alw
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from ledgerloom.plans.shared_sql import (
     parsed_time_sql,
 )
 from ledgerloom.session import new_workspace, today_utc
-from ledgerloom.sources import schemas
+from ledgerloom.sources import readers, schemas
 from ledgerloom.sources.warehouse import APPEND, read_table, write_table
 
 
@@ -41,6 +42,13 @@ def normalize_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return n.withColumnRenamed("created_at", "created_at_text")
 
 
+def scan_user_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The id, name and sign-up time of each line of the document store's export; all NULL where the
+    line holds no whole document."""
+    documents = readers.read_user_document_table(spark, source_dir)
+    return documents.withColumn("createdAt", parse_timestamp_text("createdAt"))
+
+
 def normalize_remittances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remittance integer codes as text, next to the source id."""
     raw = model.Sources(spark, source_dir).remittances
@@ -168,11 +176,18 @@ def rejected_rows(src: model.Sources) -> DataFrame:
 QUARANTINE_SOURCES = ("users", "transactions", "remittances")
 
 
-def write_quarantine(src: model.Sources, path: str, load_date: str, mode: str = APPEND) -> dict[str, int]:
+def write_quarantine(
+    src: model.Sources,
+    path: str,
+    load_date: str,
+    mode: str = APPEND,
+    sources: Sequence[str] = QUARANTINE_SOURCES,
+) -> dict[str, int]:
     """Append the rejected rows of one load to the quarantine table, by load date. Returns
     ``rows`` and ``rejected_<source>`` counts, observed during the write."""
-    rows = rejected_rows(src).withColumn("load_date", F.lit(load_date).cast("date"))
-    counts = {f"rejected_{s}": F.count_if(F.col("source") == s) for s in QUARANTINE_SOURCES}
+    rows = rejected_rows(src).where(F.col("source").isin(*sources))
+    rows = rows.withColumn("load_date", F.lit(load_date).cast("date"))
+    counts = {f"rejected_{s}": F.count_if(F.col("source") == s) for s in sources}
     return write_table(rows, path, ("load_date",), mode, counts, slot=load_date)
 
 
@@ -220,6 +235,13 @@ def read_sources_with_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 NORMALIZE_USERS_SQL = "SELECT _id AS id, firstName AS first_name, createdAt AS created_at_text FROM app_users"
 
+SCAN_USER_DOCUMENTS_SQL = """
+SELECT line, d ->> '$."_id"."$oid"' AS _id, d ->> '$.firstName' AS firstName,
+       coalesce(epoch_ms(TRY_CAST(d ->> '$.createdAt."$date"."$numberLong"' AS BIGINT)),
+                TRY_CAST(replace(d ->> '$.createdAt."$date"', 'Z', '') AS TIMESTAMP)) AS createdAt
+FROM (SELECT line, CASE WHEN json_type(d) = 'OBJECT' THEN d END AS d
+      FROM (SELECT line, TRY_CAST(document AS JSON) AS d FROM user_documents))"""
+
 NORMALIZE_REMITTANCES_SQL = """
 SELECT id, CASE WHEN id <> 0 THEN CAST(id AS VARCHAR) END AS id_text,
        CASE WHEN created_via_app_version <> 0 THEN CAST(created_via_app_version AS VARCHAR) END

@@ -176,7 +176,7 @@ def retention_on_current_state(spark: SparkSession, source_dir: str) -> DataFram
     """Ledger retention over the latest version of each transaction instead of every exported
     row version."""
     src = model.Sources(spark, source_dir)
-    current = latest_versions(src.transactions, "id", "updated_at")
+    current = latest_versions(src.transactions.select(*payments.ACTIVITY_COLUMNS), "id", "updated_at")
     days = model.transaction_user_days(src, raw=current)
     return typed_series(daily_retention(days, BY_PRODUCT, AS_CODED))
 
@@ -198,14 +198,12 @@ def user_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def active_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct activity dates per ledger product."""
-    days = model.transaction_user_days(model.Sources(spark, source_dir))
-    return days.select("product", "date").distinct()
+    return model.transaction_days(model.Sources(spark, source_dir)).select("product", "date")
 
 
 def daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per ledger product and date (what the retention job calls total_users)."""
-    days = model.transaction_user_days(model.Sources(spark, source_dir))
-    return days.groupBy("product", "date").agg(F.sum("n").cast("bigint").alias("total_users"))
+    return model.transaction_days(model.Sources(spark, source_dir)).withColumnRenamed("n", "total_users")
 
 
 def daily_metrics_joined(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,9 +219,7 @@ def daily_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def previous_total_step(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row total of the previous active date per ledger product, 0 on the first."""
-    days = model.transaction_user_days(model.Sources(spark, source_dir))
-    daily = daily_metrics(days, BY_PRODUCT, AS_CODED)
-    return previous_total(daily, BY_PRODUCT).select("product", "date", "total_users", "prev_total_users")
+    return previous_total(daily_totals(spark, source_dir), BY_PRODUCT)
 
 
 def daily_distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,7 +253,8 @@ def first_seen_across_products(spark: SparkSession, source_dir: str) -> DataFram
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct active users per product and date (HyperLogLog++, 1% relative
-    standard error). Sketches merge map-side, so no distinct set is shuffled."""
+    standard error). Ledger rows are counted per owner and date before the owner is looked up, and
+    the sketches merge map-side."""
     src = model.Sources(spark, source_dir)
     tx = model.transaction_activity(src).select("product", "date", "user")
     rem = (

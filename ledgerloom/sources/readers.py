@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions.columns import time_of_millis
 from ledgerloom.sources import schemas
 
 
@@ -91,23 +92,59 @@ def read_remittances(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def read_user_documents_json(spark: SparkSession, path: str) -> DataFrame:
-    """User documents from an Extended JSON export (one document per line).
+def user_documents(lines: DataFrame, text: str = "document") -> DataFrame:
+    """``lines`` with the fields of the Extended JSON document in column ``text`` in its place.
 
-    ``{"$oid": ...}`` ids and ``{"$date": ...}`` times are unwrapped; plain strings pass through.
-    The JSON reader hands an object in a string-typed field over as its JSON text, which is
-    then unwrapped with ``get_json_object``.
+    ``{"$oid": ...}`` ids and ``{"$date": ...}`` times are unwrapped, the latter given as text or as
+    milliseconds since 1970; plain strings pass through. A text that is not one whole JSON object
+    has NULL in all three fields. It is parsed as an array's first element: the second, appended
+    here, is only found where the document ends, so neither a cut nor a trailing text goes unseen.
     """
-    raw = spark.read.schema(schemas.USER_DOCUMENTS).json(path)
+    end = "$end"
+    fields = T.StructType([*schemas.USER_DOCUMENTS.fields, T.StructField(end, T.BooleanType())])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    framed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{end}":true}}]'))
+    parsed = lines.withColumn("__parsed", F.from_json(framed, T.ArrayType(fields), strict))
+    whole = (F.size("__parsed") == 2) & F.get("__parsed", F.lit(1)).getField(end)
+    document = F.when(whole, F.get("__parsed", F.lit(0)))
+
+    def unwrap(value: Column, tag: str) -> Column:
+        # An object in a field declared as text arrives as its JSON text.
+        return F.when(value.startswith("{"), F.get_json_object(value, f"$.{tag}")).otherwise(value)
+
+    date = unwrap(document.getField("createdAt"), "$date")
+    time = time_of_millis(unwrap(date, "$numberLong").try_cast("long"))
+    return parsed.select(
+        *[c for c in lines.columns if c != text],
+        unwrap(document.getField("_id"), "$oid").alias("_id"),
+        document.getField("firstName").alias("firstName"),
+        F.coalesce(time.cast("string"), date).alias("createdAt"),
+    )
 
-    def unwrap(c: str, tag: str):
-        return F.coalesce(F.get_json_object(F.col(c), f"$.{tag}"), F.col(c))
 
-    return raw.select(
-        unwrap("_id", "$oid").alias("_id"),
-        F.col("firstName"),
-        unwrap("createdAt", "$date").alias("createdAt"),
-    )
+def read_user_documents_json(spark: SparkSession, path: str) -> DataFrame:
+    """User documents from text files of an Extended JSON export, one document per line."""
+    return user_documents(spark.read.text(path).where(F.trim("value") != ""), "value")
+
+
+def read_user_document_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User documents from the export kept as a table, with the number of their line."""
+    path = table_path(source_dir, "user_documents")
+    return user_documents(read_declared(spark, path, schemas.DOCUMENT_LINES, name="user_documents"))
+
+
+DECLARED = {"users": schemas.USER_DOCUMENTS, "transactions": schemas.TRANSACTIONS, "remittances": schemas.REMITTANCES}
+
+
+def read_source(spark: SparkSession, name: str, fmt: str, location: str, **options) -> DataFrame:
+    """The source ``name`` (users, transactions or remittances) from the place and in the format that
+    a run chooses: ``extended_json`` for text files of user documents, ``jdbc`` with the URL as
+    location and the arguments of ``read_jdbc`` as options, or a format of Spark's own reader."""
+    if fmt == "extended_json":
+        return read_user_documents_json(spark, location)
+    if fmt == "jdbc":
+        return conform_to_declared(read_jdbc(spark, location, **options), DECLARED[name], name)
+    return conform_to_declared(spark.read.format(fmt).options(**options).load(location), DECLARED[name], name)
 
 
 def read_jdbc(

@@ -19,6 +19,9 @@ def _schema(cols: list[tuple[str, T.DataType]]) -> T.StructType:
 # User documents: only these three fields are used; other document fields are ignored.
 USER_DOCUMENTS = _schema([("_id", S), ("firstName", S), ("createdAt", S)])
 
+# The document store's export kept as a table: a line number and the document's JSON text.
+DOCUMENT_LINES = _schema([("line", BIGINT), ("document", S)])
+
 # Ledger export: the 25 columns of the ledger table; amounts are the exact text of an
 # unbounded numeric.
 TRANSACTIONS = _schema(

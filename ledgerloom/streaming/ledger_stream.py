@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom import payments
 from ledgerloom.operators.contracts import conform
-from ledgerloom.operators.lookup import key_matches
 from ledgerloom.operators.retention import AS_CODED, daily_retention
 from ledgerloom.plans import model
 from ledgerloom.plans.retention import BY_PRODUCT, typed_series
@@ -48,16 +47,14 @@ def run_ingest_stream(stream: DataFrame, users: DataFrame, table: str, checkpoin
 
     Each micro-batch is written into its own ``stream_batch`` partitions (replaced on replay),
     under one folder partitioned by transaction type."""
-    routed = model.transactions_routed(stream).where(F.col("transaction_type").isNotNull())
-    enriched = model.transactions_enriched(routed, users)
-    rows = conform(enriched, payments.TRANSACTIONS)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
+        routed = model.transactions_routed(batch).where(F.col("transaction_type").isNotNull())
+        enriched = model.transactions_enriched(routed, users, hot_keys=model.owner_hot_keys(batch))
+        out = conform(enriched, payments.TRANSACTIONS).withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
         write_table(out, table, ("transaction_type", "stream_batch"), REPLACE_PARTITIONS, slot=f"batch {batch_id}")
 
     q = (
-        rows.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -78,50 +75,23 @@ def stream_ingest_transactions(spark: SparkSession, source_dir: str) -> DataFram
     return read_table(spark, table).select(*payments.TRANSACTIONS.names)
 
 
-def run_retention_stream(
-    stream: DataFrame, users: DataFrame, work: str, checkpoint: str
-) -> None:
-    """Maintain ledger activity counts with Spark's checkpointed state store and recompute the
-    retention series after every batch.
-
-    The stream is aggregated to (product, id2, user_id, date) counts in ``update`` mode; each
-    batch's updated counts replace those keys in a versioned activity table, from which the
-    series is rebuilt, so a late row revises its date, the next active date and any user whose
-    first date moved."""
-    routed = model.transactions_routed(stream).where(F.col("transaction_type").isNotNull())
-    counts = routed.groupBy(
-        F.col("transaction_type").alias("product"),
-        "id2",
-        "user_id",
-        F.to_date("created_at").alias("date"),
-    ).agg(F.count(F.lit(1)).alias("n"))
+def run_retention_stream(stream: DataFrame, users: DataFrame, work: str, checkpoint: str) -> None:
+    """Maintain the retention series in ``work`` as ledger rows arrive.
+
+    Each batch adds its own (product, id2, user_id, date) counts to the activity table, replacing
+    them on replay, and the series is computed from the sums. A late row thus revises its date, the
+    next active date and any user whose first date moved, and no streaming state is kept."""
     spark = stream.sparkSession
-    state_root = os.path.join(work, "activity")
-    series_path = os.path.join(work, "series")
-    keys = ["product", "id2", "user_id", "date"]
-
-    def merge_batch(updated: DataFrame, batch_id: int) -> None:
-        previous = read_table(spark, os.path.join(state_root, f"v={batch_id - 1}")) if batch_id > 0 else None
-        if previous is None:
-            merged = updated
-        else:
-            kept = previous.join(updated.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(updated)
-        version = os.path.join(state_root, f"v={batch_id}")
-        write_table(merged, version, mode=OVERWRITE)
-        activity = read_table(spark, version)
-        flagged = key_matches(activity, users, "id2", "id", "matched")
-        days = (
-            flagged.withColumn("user", F.when(F.col("matched"), F.col("id2")).otherwise(F.col("user_id")))
-            .groupBy("product", "user", "date")
-            .agg(F.sum("n").alias("n"))
-        )
-        series = typed_series(daily_retention(days, BY_PRODUCT, AS_CODED))
-        write_table(series, series_path, mode=OVERWRITE)
+    activity, series = os.path.join(work, "activity"), os.path.join(work, "series")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        write_table(model.activity_counts(batch), activity, mode=REPLACE_PARTITIONS, slot=f"batch {batch_id}")
+        owned = model.with_owner(read_table(spark, activity), users).select("product", "user", "date", "n")
+        days = model.combine_user_days(owned)
+        write_table(typed_series(daily_retention(days, BY_PRODUCT, AS_CODED)), series, mode=OVERWRITE)
 
     q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(merge_batch)
+        stream.writeStream.foreachBatch(add_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("app_users", "core_transactions", "remittances")
+TABLES = ("app_users", "core_transactions", "remittances", "user_documents")
 
 
 def data_dir(scale: str) -> str:

@@ -60,3 +60,18 @@ def test_ingest_write_schema(spark):
     assert ingest.remittances_loaded(model.Sources(spark, data_dir("sf0.01"))).columns == (
         ingest.payments.REMITTANCES.names
     )
+
+
+def test_remittance_roles_are_one_lookup_of_users(spark):
+    text = plan(ingest.remittances_loaded(model.Sources(spark, data_dir("sf0.01"))))
+    assert len(re.findall(r"^\(\d+\) \w*Join", text, re.M)) == 2  # users, and the way back to the rows
+
+
+def test_dates_and_totals_need_no_users(spark):
+    for job in (retention.active_dates, retention.daily_totals, retention.previous_total_step):
+        assert "Join" not in plan(job(spark, data_dir("sf0.01")))
+
+
+def test_current_state_reads_what_activity_needs(spark):
+    text = plan(retention.retention_on_current_state(spark, data_dir("sf0.01")))
+    assert "description" not in text and "wallet_src" not in text

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import ingest, ledger, quality, reports, retention
+from ledgerloom.plans import ingest, ledger, movements, quality, reports, retention
 from ledgerloom.streaming import stream_ingest_transactions, stream_retention_daily
 
 from conftest import data_dir, duck, rows, sql_rows
@@ -25,11 +25,13 @@ CASES = [
     (ingest.ingest_users, ingest.INGEST_USERS_SQL),
     (ingest.ingest_transactions, ingest.INGEST_TRANSACTIONS_SQL),
     (ingest.ingest_remittances, ingest.INGEST_REMITTANCES_SQL),
+    (ingest.ingest_from_document_export, ingest.INGEST_FROM_DOCUMENTS_SQL),
     (ingest.ingest_all_sources, ingest.INGEST_ALL_SOURCES_SQL),
     (ingest.ingest_restart_after_stop, ingest.INGEST_RESTART_SQL),
     (stream_ingest_transactions, ingest.INGEST_TRANSACTIONS_SQL),
     (stream_retention_daily, retention.TRANSACTION_RETENTION_SQL),
     (quality.quarantine_rejected_rows, quality.QUARANTINE_SQL),
+    (quality.scan_user_documents, quality.SCAN_USER_DOCUMENTS_SQL),
     (quality.normalize_users, quality.NORMALIZE_USERS_SQL),
     (quality.normalize_remittances, quality.NORMALIZE_REMITTANCES_SQL),
     (quality.coerce_user_created_at, quality.COERCE_USER_CREATED_AT_SQL),
@@ -45,6 +47,9 @@ CASES = [
     (quality.validate_allowed_values, quality.VALIDATE_ALLOWED_VALUES_SQL),
     (quality.reject_counts, quality.REJECT_COUNTS_SQL),
     (quality.conform_transactions, quality.CONFORM_TRANSACTIONS_SQL),
+    (movements.monthly_user_movements, movements.MONTHLY_MOVEMENTS_SQL),
+    (movements.retention_by_cohort, movements.RETENTION_BY_COHORT_SQL),
+    (movements.daily_volume_usd, movements.DAILY_VOLUME_SQL),
     (reports.report_rate_by_day, reports.REPORT_RATE_BY_DAY_SQL),
     (reports.report_rate_and_users_by_day, reports.REPORT_RATE_AND_USERS_SQL),
     (reports.report_rate_by_year_and_day, reports.REPORT_RATE_BY_YEAR_AND_DAY_SQL),

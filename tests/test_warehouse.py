@@ -10,7 +10,7 @@ from ledgerloom import payments
 from ledgerloom.plans import ingest, model, retention
 from ledgerloom.sources import readers, schemas
 from ledgerloom.sources.warehouse import APPEND, REPLACE_PARTITIONS, read_table, write_table
-from ledgerloom.streaming import ledger_stream, run_ingest_stream
+from ledgerloom.streaming import ledger_stream, run_ingest_stream, run_retention_stream
 
 from conftest import data_dir
 
@@ -104,12 +104,19 @@ def test_extended_json_documents(spark):
     docs = [
         {"_id": {"$oid": "5e2ee956ff044bb559000000"}, "firstName": "Ana", "createdAt": {"$date": "2020-01-02T03:04:05.000Z"}, "roles": ["user"]},
         {"_id": "plain-id", "createdAt": None},
+        {"_id": {"$oid": "5e2ee956ff044bb559000001"}, "createdAt": {"$date": {"$numberLong": "-1"}}, "kyc": {"firstName": "x"}},
     ]
     with open(os.path.join(folder, "users.json"), "w") as fh:
-        fh.write("\n".join(json.dumps(d) for d in docs))
-    got = readers.read_user_documents_json(spark, folder).orderBy("_id").collect()
+        lines = [json.dumps(d) for d in docs]
+        # Deliberately broken lines: cut off, followed by more text, and no object.
+        broken = [lines[0][:40], lines[0] + "]", lines[0] + "}", lines[0] + lines[1], "[]", "7", "'x'"]
+        fh.write("\n".join(lines + broken))
+    found = readers.read_source(spark, "users", "extended_json", folder)
+    assert found.where("_id IS NULL AND firstName IS NULL AND createdAt IS NULL").count() == len(broken)
+    got = found.where("_id IS NOT NULL").orderBy("_id").collect()
     assert [(r["_id"], r["firstName"], r["createdAt"]) for r in got] == [
         ("5e2ee956ff044bb559000000", "Ana", "2020-01-02T03:04:05.000Z"),
+        ("5e2ee956ff044bb559000001", None, "1969-12-31 23:59:59.999"),
         ("plain-id", None, None),
     ]
 
@@ -137,6 +144,31 @@ def test_stream_restart_reads_only_new_files(spark):
     assert read_table(spark, table).count() == everything
 
 
+def test_streamed_retention_revises_earlier_dates(spark):
+    landing, work = fresh(), fresh()
+    source = model.Sources(spark, data_dir("sf0.001"))
+    late = F.xxhash64("id") % 3 == 0  # rows of all dates come in the second batch
+    for name, rows in (("part1", ~late), ("part2", late)):
+        source.transactions.where(rows).write.parquet(os.path.join(landing, name))
+        stream = ledger_stream(spark, os.path.join(landing, "*"))
+        run_retention_stream(stream, model.valid_user_ids(source.users), work, os.path.join(work, "checkpoint"))
+    streamed = read_table(spark, os.path.join(work, "series"))
+    assert sorted(streamed.collect()) == sorted(retention.transaction_series(source).select(streamed.columns).collect())
+
+
+def test_single_loads_report_what_they_reject(spark):
+    source = model.Sources(spark, data_dir("odd"))
+    wh = fresh()
+    loaded = ingest.load_users(source, wh, "2020-12-31")["users"]
+    reported = ingest.report_rejected(source, wh, "2020-12-31", sources=("users",))
+    assert reported == {"quarantine": reported["rejected_users"], "rejected_users": source.users.count() - loaded}
+    loaded = sum(ingest.load_transactions(source, wh, "2020-12-31").values())
+    rejected = ingest.report_rejected(source, wh, "2020-12-31", sources=("transactions",))["rejected_transactions"]
+    unrouted = model.transactions_routed(source.transactions).where("transaction_type IS NULL").count()
+    assert loaded + rejected + unrouted == source.transactions.count()
+    assert read_table(spark, ingest.quarantine_table(wh)).count() == rejected + reported["quarantine"]
+
+
 def test_results_overwrite_one_product_only(spark):
     results = fresh()
     src = model.Sources(spark, data_dir("sf0.01"))
