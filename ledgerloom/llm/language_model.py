@@ -24,8 +24,9 @@ from ledgerloom.llm.tables import id_fold, measured, small_batches, storage, sto
 from ledgerloom.session import new_workspace
 
 FOLDS, HELD_OUT = 5, 1
-#: Shards of the vocabulary. Those of the pairs follow the training tokens, this many to a shard.
-WORD_SHARDS, PAIRS_A_SHARD = 128, 1 << 22
+#: Shards follow the corpus: bytes of text to a shard of the vocabulary, of which there are ``WORD_SHARDS``
+#: at least, and training tokens to a shard of the pairs.
+WORD_SHARDS, TEXT_A_SHARD, PAIRS_A_SHARD = 128, 1 << 28, 1 << 22
 #: Words whose statistics one task gathers, and keys that a counting task holds before it passes them on.
 RANGE, HELD_KEYS = 1 << 20, 1 << 22
 
@@ -51,18 +52,19 @@ def unplaned(data: bytes, kind: type) -> np.ndarray:
 
 
 def write_array(folder: str, values: np.ndarray) -> str:
-    """Write an array to a new file of a shared folder and return the file's name."""
+    """Write an array to a new file of a shared folder and return the file's name, which ends in its type."""
     store, path = storage(folder)
     store.create_dir(path)
-    name = uuid.uuid4().hex
+    name = f"{uuid.uuid4().hex}.{values.dtype.name}"
     with store.open_output_stream(f"{path}/{name}", compression=None) as out:
         out.write(np.ascontiguousarray(values).data)
     return name
 
 
-def read_array(folder: str, name: str, kind: type) -> np.ndarray:
+def read_array(folder: str, name: str) -> np.ndarray:
     """The array of a file: mapped into memory where the store is a mounted folder, else read."""
     store, path = storage(folder)
+    kind = np.dtype(name.rpartition(".")[2])
     if isinstance(store, fs.LocalFileSystem):
         return np.memmap(f"{path}/{name}", kind, "r")
     with store.open_input_file(f"{path}/{name}") as source:
@@ -88,15 +90,15 @@ class SortedTable:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each key in the whole table, or -1, and its count. ``keys`` are sorted."""
         numbers, counts = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
-        bounds = np.searchsorted(keys >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1, dtype=np.uint64))
-        for shard, (key_file, count_file, size) in self.shards.items():
-            part = slice(bounds[shard], bounds[shard + 1])
-            if part.start == part.stop:
+        asked, begins = np.unique(keys >> np.uint64(64 - self.bits), return_index=True)
+        for shard, begin, end in zip(asked.tolist(), begins, np.append(begins[1:], len(keys)), strict=True):
+            if shard not in self.shards:
                 continue
             if shard not in self.opened:
-                self.opened[shard] = read_array(self.folder, key_file, np.uint64), read_array(self.folder, count_file, np.uint32)
+                self.opened[shard] = tuple(read_array(self.folder, name) for name in self.shards[shard][:2])
             have, count = self.opened[shard]
-            at = np.minimum(np.searchsorted(have, keys[part]), size - 1)
+            part = slice(begin, end)
+            at = np.minimum(np.searchsorted(have, keys[part]), len(have) - 1)
             hit = have[at] == keys[part]
             numbers[part] = np.where(hit, self.starts[shard] + at, -1)
             counts[part] = np.where(hit, count[at], 0)
@@ -108,6 +110,7 @@ def count_keys(documents: DataFrame, keys_of: Callable[[list[str]], np.ndarray],
 
     def emit(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         keys, counts = merge_counts(held)
+        counts = counts.astype(np.uint32)  # of one task's texts
         bounds = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
         rows = [(k, planes(keys[a:b]), planes(counts[a:b])) for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)]
@@ -134,14 +137,15 @@ def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts, first).astype(np.uint32)
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64)
 
 
 def merged_shard(rows: pa.Table, folder: str) -> tuple[np.ndarray, np.ndarray, tuple]:
     """A shard's keys and counts, and the row (shard, files, size, sum) once they are written."""
     parts = [(unplaned(k, np.uint64), unplaned(c, np.uint32)) for k, c in zip(rows["keys"].to_pylist(), rows["counts"].to_pylist(), strict=True)]
     keys, counts = merge_counts(parts)
-    return keys, counts, (rows["shard"][0].as_py(), write_array(folder, keys), write_array(folder, counts), len(keys), int(counts.sum()))
+    narrow = counts.astype(np.min_scalar_type(counts.max()))
+    return keys, counts, (rows["shard"][0].as_py(), write_array(folder, keys), write_array(folder, narrow), len(keys), int(counts.sum()))
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -184,7 +188,7 @@ class Model:
         for part in np.unique(distinct[distinct >= 0] // RANGE):
             if part in self.statistics:
                 if part not in self.opened:
-                    self.opened[part] = read_array(self.words.folder, self.statistics[part], np.int64).reshape(-1, len(STATISTICS))
+                    self.opened[part] = read_array(self.words.folder, self.statistics[part]).reshape(-1, len(STATISTICS))
                 here = distinct // RANGE == part
                 found[here] = self.opened[part][distinct[here] % RANGE]
         return found[back]
@@ -237,7 +241,8 @@ def train(documents: DataFrame) -> Model:
     def merge_words(rows: pa.Table) -> pa.Table:
         return pa.table([[v] for v in merged_shard(rows, folder)[2]], schema=kinds)
 
-    bits = WORD_SHARDS.bit_length() - 1
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(WORD_SHARDS, size // TEXT_A_SHARD).bit_length() - 1
     found = count_keys(documents, lambda texts: token_hashes(texts)[0], bits).groupBy("shard").applyInArrow(merge_words, result).collect()
     words = SortedTable(folder, bits, {r["shard"]: (r["key_file"], r["count_file"], r["size"]) for r in found})
     tokens = sum(r["total"] for r in found)
