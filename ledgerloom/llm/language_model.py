@@ -26,9 +26,9 @@ from ledgerloom.session import new_workspace
 FOLDS, HELD_OUT = 5, 1
 #: Shards follow the corpus: bytes of text to a shard of the vocabulary, of which there are ``WORD_SHARDS``
 #: at least, and training tokens to a shard of the pairs.
-WORD_SHARDS, TEXT_A_SHARD, PAIRS_A_SHARD = 128, 1 << 28, 1 << 22
+WORD_SHARDS, TEXT_A_SHARD, PAIRS_A_SHARD = 128, 1 << 28, 1 << 21
 #: Words whose statistics one task gathers, and keys that a counting task holds before it passes them on.
-RANGE, HELD_KEYS = 1 << 20, 1 << 22
+RANGE, HELD_KEYS = 1 << 18, 1 << 22
 
 #: Hashes of the end and start marks: white space, which no word can be.
 END, START = (xxhash.xxh3_64_intdigest(mark) for mark in (b"\n", b" "))
@@ -185,12 +185,12 @@ class Model:
         """The statistics of words by number, a row each; zeros for -1."""
         distinct, back = np.unique(numbers, return_inverse=True)
         found = np.zeros((len(distinct), len(STATISTICS)), np.int64)
-        for part in np.unique(distinct[distinct >= 0] // RANGE):
+        parts, begins = np.unique(distinct // RANGE, return_index=True)
+        for part, begin, end in zip(parts.tolist(), begins, np.append(begins[1:], len(distinct)), strict=True):
             if part in self.statistics:
                 if part not in self.opened:
                     self.opened[part] = read_array(self.words.folder, self.statistics[part]).reshape(-1, len(STATISTICS))
-                here = distinct // RANGE == part
-                found[here] = self.opened[part][distinct[here] % RANGE]
+                found[begin:end] = self.opened[part][distinct[begin:end] % RANGE]
         return found[back]
 
     def alone(self, before: np.ndarray) -> np.ndarray:
@@ -279,15 +279,18 @@ def train(documents: DataFrame) -> Model:
     )
     counted = stored(counted, "pair-counts")
 
-    def gather(rows: pa.Table) -> pa.Table:
-        """Write the statistics of a range of words; return how many have 1, 2, ... words before them."""
+    def gather(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write the statistics of a range of words; return how many have 1, 2, ... words before them.
+
+        What the shards tell of the range comes in batches, so a task holds one batch and the sums."""
         values = np.zeros((RANGE, len(STATISTICS)), np.int64)
-        for kind, numbers, sums in zip(*(rows[c].to_pylist() for c in ("kind", "numbers", "sums")), strict=True):
-            values[unplaned(numbers, np.uint32), kind] += unplaned(sums, np.uint64).astype(np.int64)
+        for batch in batches:
+            for kind, numbers, sums in zip(*(batch.column(c) for c in ("kind", "numbers", "sums")), strict=True):
+                values[unplaned(numbers.as_py(), np.uint32), kind.as_py()] += unplaned(sums.as_py(), np.uint64).astype(np.int64)
         used = np.flatnonzero(values.any(axis=1))[-1] + 1
         before = values[:, 4]
         groups = [*np.bincount(np.minimum(before, 5), minlength=6)[1:5], (before > 2).sum(), before.sum()]
-        return pa.table({"part": [rows["part"][0].as_py()], "file": [write_array(folder, values[:used])], "groups": [[int(g) for g in groups]]})
+        yield pa.RecordBatch.from_pydict({"part": [key[0].as_py()], "file": [write_array(folder, values[:used])], "groups": [[int(g) for g in groups]]})
 
     files = counted.where("part < 0").select("kind", "key_file", "count_file", "size", "counts").collect()
     ranges = counted.where("part >= 0").groupBy("part").applyInArrow(gather, "part long, file string, groups array<long>").collect()
