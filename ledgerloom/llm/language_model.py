@@ -246,6 +246,8 @@ def train(documents: DataFrame) -> Model:
     found = count_keys(documents, lambda texts: token_hashes(texts)[0], bits).groupBy("shard").applyInArrow(merge_words, result).collect()
     words = SortedTable(folder, bits, {r["shard"]: (r["key_file"], r["count_file"], r["size"]) for r in found})
     tokens = sum(r["total"] for r in found)
+    if words.starts[-1] >= 1 << 32:
+        raise ValueError("A vocabulary of 2^32 words or more does not fit the keys of word pairs")
     lookup = Model(words, SortedTable(folder, 0, {}), {}, tokens, np.zeros(4), np.zeros(4), np.zeros(4))
 
     def keys_of(texts: list[str]) -> np.ndarray:
