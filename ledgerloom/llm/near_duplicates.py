@@ -2,8 +2,9 @@
 
 A sketch draws the few smallest of a text's k-mers under its own hash order, each k-mer labelled with
 its occurrence number, and keeps them in text order. Two texts agree in a sketch the likelier the
-smaller their edit distance. Documents that share a sketch are compared with the first of them, not
-with each other, so a group of n copies costs n comparisons.
+smaller their edit distance. Documents that share a sketch are compared with the most connected of them,
+so a group of n copies costs n comparisons. Where that leaves documents of a group in different classes,
+these are compared with each other, but for pairs whose word counts alone rule a near copy out.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ KMER, DRAWN, SKETCHES = 5, 3, 48
 SIMILARITY = 0.8
 #: K-mers hashed at a time, to bound the memory that a long text takes.
 BLOCK = 1 << 14
+#: 64-bit numbers in the parities of a text's word counts.
+PARITIES = 16
 
 ORDERS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * MIX) | np.uint64(1)
 
@@ -139,34 +142,62 @@ def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(both.select("id", "first", "text", "first_text").mapInArrow(compare, "id long, first long, same boolean"), "compared")
 
 
+def word_parities(text: str) -> tuple[int, np.ndarray]:
+    """The number of words, and for each of ``64 * PARITIES`` buckets of words whether it holds an odd number.
+
+    An edited word changes two buckets at most, so texts that differ in more than 2n buckets are more than n edits apart."""
+    hashes = HASHES.of(folded_words(text))
+    counts = np.bincount((hashes % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES)
+    return len(hashes), np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def left_over(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (id, first) that share a sketch, are of different classes, and may be near copies.
+
+    ``members`` are (key, id, first), ``first`` being the document that the group was compared with."""
+
+    def measure(texts: list[str]) -> dict:
+        lengths, parities = zip(*map(word_parities, texts), strict=True) if texts else ((), ())
+        return {"words": lengths, "parities": parities}
+
+    classed = members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    classed = stored(classed, "classed-members")
+    split = classed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("key")
+    rest = stored(classed.where("id <> first").join(split, "key", "left_semi").drop("first"), "open-members")
+    open_texts = texts.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    profiles = stored(measured(open_texts, measure, "words long, parities array<long>"), "word-parities")
+    rest = stored(rest.join(profiles.withColumnRenamed("doc_id", "id"), "id"), "open-profiles")
+    a, b = rest.alias("a"), rest.alias("b")
+    most = F.greatest("a.words", "b.words") * (1 - SIMILARITY) + 1e-6
+    differing = sum(F.bit_count(F.col("a.parities")[k].bitwiseXOR(F.col("b.parities")[k])) for k in range(PARITIES))
+    may = (F.col("a.id") > F.col("b.id")) & (F.col("a.class") != F.col("b.class")) & (F.abs(F.col("a.words") - F.col("b.words")) <= most)
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & may & (differing <= 2 * most))
+    return pairs.select("a.id", F.col("b.id").alias("first")).distinct()
+
+
 def near_copies(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id) of each document with an id; class_id is the smallest id of its group.
 
     Equal texts form a group without comparison. Of the others, those that share a sketch are compared
-    with the first of them; who differs from it is grouped anew with the others that did, by one more
-    sketch each time, until nobody is left. A text without words is alone, and so is a null text."""
+    with the one among them that shares most sketches with others, as the text that copies were made from
+    does. Pairs that share a sketch and are still of different classes are then compared themselves. A text
+    without words is alone, and so is a null text."""
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(sketched(documents), "sketches")
     distinct = sketches.where("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "sketches")).alias("one"))
     own = stored(distinct.select(F.col("one.doc_id").alias("id"), "one.sketches", "digest"), "distinct-texts")
-    keys = own.select("id", F.posexplode("sketches").alias("at", "key"))
-    texts, edges, tested = None, None, 0
-    while True:
-        groups = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-        members = stored(keys.join(stored(groups, "sketch-groups"), "key"), "sketch-members")
-        if texts is None:
-            texts = stored(documents.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
-        found = compared(members.where("id <> first").select("id", "first").distinct(), texts)
-        same = found.where("same").select("id", "first")
-        edges = same if edges is None else edges.union(same)
-        tested += 1
-        others = members.join(found.where("not same"), ["id", "first"], "left_semi")
-        if tested == SKETCHES or others.isEmpty():
-            break
-        more = own.select("id", "sketches")
-        following = F.element_at("sketches", (F.col("at") + tested) % SKETCHES + 1)
-        keys = stored(others.join(more, "id").select("id", "at", F.xxhash64("key", following).alias("key")), "sketch-keys")
+    keys = own.select("id", F.explode("sketches").alias("key"))
+    groups = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "sketch-groups")
+    members = stored(keys.join(groups, "key"), "sketch-members")
+    shared = members.groupBy("id").agg(F.struct(F.sum("n"), -F.col("id")).alias("shared"))
+    firsts = members.join(stored(shared, "shared-sketches"), "id").groupBy("key").agg(F.max_by("id", "shared").alias("first"))
+    members = stored(members.drop("n").join(stored(firsts, "first-members"), "key"), "compared-members")
+    texts = stored(documents.join(shared.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "candidate-texts")
+    edges = compared(members.where("id <> first").select("id", "first").distinct(), texts).where("same").select("id", "first")
     hung = components(edges.toDF("a", "b")).toDF("id", "class")
+    more = compared(left_over(members, hung, texts), texts).where("same").select("id", "first")
+    if not more.isEmpty():
+        hung = components(hung.union(more).toDF("a", "b")).toDF("id", "class")
     classes = own.join(hung, "id", "left").select("digest", F.coalesce("class", "id").alias("class"))
     return (
         sketches.select("doc_id", "digest").join(stored(classes, "text-classes"), "digest", "left")

@@ -59,6 +59,42 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_duplicates.near_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_that_differ_from_each_other_meet_through_their_source(spark):
+    rng = random.Random(6)
+    base = words(rng, 200)
+    texts = []
+    for copy in range(300):  # each with 12 % of the words changed, in places of its own
+        changed = list(base)
+        for at in rng.sample(range(200), 24):
+            changed[at] = f"new{copy}x{at}"
+        texts.append(" ".join(changed))
+    assert not near_duplicates.similar(texts[0], texts[1])
+    texts.insert(150, " ".join(base))
+    found = dict(near_duplicates.near_copies(documents(spark, texts)).collect())
+    sketches = [set(near_duplicates.order_min_hash(near_duplicates.folded_words(t)).tolist()) for t in texts]
+    reached = {i for i, s in enumerate(sketches) if s & sketches[150]}
+    assert len(reached) > 200 and len({found[i] for i in reached}) == 1
+
+
+def test_every_pair_that_shares_a_sketch_is_compared(spark):
+    rng = random.Random(7)
+    common = words(rng, 60)
+    texts = [" ".join(common + words(rng, 60)) for _ in range(40)]
+    for i in range(0, 40, 2):  # a near copy of each second text; all share half of their words
+        changed = texts[i].split()
+        for at in rng.sample(range(120), 14):
+            changed[at] = f"new{i}x{at}"
+        texts.append(" ".join(changed))
+    sketches = [set(near_duplicates.order_min_hash(near_duplicates.folded_words(t)).tolist()) for t in texts]
+    expected = list(range(len(texts)))
+    for j in range(40, 60):
+        i = 2 * (j - 40)
+        if sketches[i] & sketches[j]:
+            expected[j] = i
+    found = dict(near_duplicates.near_copies(documents(spark, texts)).collect())
+    assert [found[i] for i in range(60)] == expected
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
