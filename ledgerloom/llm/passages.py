@@ -1,10 +1,9 @@
-"""Repeated passages: near-duplicate stretches that documents share, found by compact windows.
+"""Repeated passages: near-duplicate stretches that documents share, found by runs of equal words.
 
-Under a hash order, the smallest shingle of a stretch of text signs it. One compact window stands for
-all stretches that a shingle signs: it reaches as far as no smaller shingle comes, and the windows of a
-text are the nodes of the Cartesian tree of its hashes. Windows that share a signature are joined to the
-first document that has it. Where windows of enough hash orders overlap for a pair of documents, their
-texts are compared shingle by shingle in these intervals.
+Two passages that are near copies have ``SURE`` equal words in a row somewhere. Of the runs of ``RUN``
+words in any such stretch, the one with the smallest hash is a key, so both documents have that key.
+Documents with a key are compared shingle by shingle with the first that has it; those that share no
+passage around the key with it are then compared with all earlier documents that have the key.
 """
 
 from __future__ import annotations
@@ -17,69 +16,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import SPAN
-from ledgerloom.llm.hashing import HASHES, MIX, folded_words, mixed, shingles
-from ledgerloom.llm.near_duplicates import labelled
+from ledgerloom.llm.hashing import HASHES, folded_words, shingles
 from ledgerloom.llm.tables import measured, small_batches, stored, table
 
 #: Words of a shingle, and the fewest words of a passage.
 SHINGLE, LEAST_WORDS = 5, 50
 LEAST = LEAST_WORDS - SHINGLE + 1
-#: Hash orders, and how many of them must agree on an interval before texts are compared.
-ORDERS, ENOUGH = 4, 2
 #: The least Jaccard similarity of two passages, as the share of common shingles in one of them.
 SIMILARITY = 0.8
 COMMON = 2 * SIMILARITY / (1 + SIMILARITY)
 
-FACTORS = mixed(np.arange(101, 101 + ORDERS, dtype=np.uint64) * MIX) | np.uint64(1)
-PASSAGE = "doc_id long, start long, end long, n_words long, first_id long, first_start long, first_end long"
-
-
-def compact_windows(values: np.ndarray) -> list[tuple[int, int, int]]:
-    """(left, smallest, right) of the Cartesian tree's nodes that span ``LEAST`` values or more."""
-    found, open_ = [], [(0, len(values))] if len(values) >= LEAST else []
-    while open_:
-        left, right = open_.pop()
-        least = left + int(values[left:right].argmin())
-        found.append((left, least, right))
-        if least - left >= LEAST:
-            open_.append((left, least))
-        if right - least > LEAST:
-            open_.append((least + 1, right))
-    return found
-
-
-def signed_windows(text: str) -> dict[str, np.ndarray]:
-    """Signature, hash order and interval of all compact windows of a text; none if it is short.
+#: Equal words in a row that near copies have at least: a changed word in the middle of the shortest passage
+#: leaves so many on a side, and longer passages with more changes leave no fewer. Words of a run that is a key.
+SURE, RUN = 25, 21
+PASSAGE = "start long, end long, n_words long, first_start long, first_end long"
 
-    Repeats of a shingle get different places in the order, so that a text of repeats is cut evenly."""
-    kmers = shingles(HASHES.of(folded_words(text)), SHINGLE)
-    rows = []
-    if len(kmers) >= LEAST:
-        values = labelled(kmers)
-        rows = [(order, *w) for order in range(ORDERS) for w in compact_windows(values * FACTORS[order])]
-    order, left, least, right = np.array(rows, np.int64).reshape(-1, 4).T
-    signature = mixed(kmers[least] + FACTORS[order]).view(np.int64) if len(order) else np.zeros(0, np.int64)
-    return {"signature": signature, "place": order << 60 | left << 30 | right}
 
+def run_keys(text: str) -> np.ndarray:
+    """The keys of a text: the smallest run hash of each ``SURE`` words in a row; none if it is short."""
+    words = folded_words(text)
+    if len(words) < LEAST_WORDS:
+        return np.zeros(0, np.int64)
+    runs = shingles(HASHES.of(words), RUN).view(np.int64)
+    return np.unique(np.lib.stride_tricks.sliding_window_view(runs, SURE - RUN + 1).min(axis=1))
 
-def windowed(documents: DataFrame) -> DataFrame:
-    """(doc_id, signature, place) of all compact windows; place packs hash order, left and right end."""
 
-    def measure(texts: list[str]) -> dict:
-        rows = [signed_windows(t) for t in texts]
-        return {name: [r[name] for r in rows] for name in ("signature", "place")}
+def keyed(documents: DataFrame) -> DataFrame:
+    """(doc_id, key) of all documents with an id."""
+    arrays = measured(documents.where("doc_id is not null"), lambda texts: {"keys": [run_keys(t) for t in texts]}, "keys array<long>")
+    return stored(arrays, "run-keys").select("doc_id", F.explode("keys").alias("key"))
 
-    arrays = measured(documents.where("doc_id is not null"), measure, "signature array<long>, place array<long>")
-    return stored(arrays, "compact-windows").select("doc_id", F.explode(F.arrays_zip("signature", "place")).alias("w")).select("doc_id", "w.*")
 
-
-def shared_runs(own: np.ndarray, other: np.ndarray, covered: np.ndarray | None = None) -> list[tuple[int, int]]:
+def shared_runs(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """Stretches of ``own`` shingles, ``LEAST`` long at least, of which ``other`` has enough.
 
     A changed word breaks ``SHINGLE`` shingles; stretches are joined over as many."""
     common = np.isin(own, other)
-    if covered is not None:
-        common &= covered
     edges = np.flatnonzero(np.diff(common, prepend=False, append=False)).reshape(-1, 2).tolist()
     found, start, end, matched = [], 0, -SHINGLE - 1, 0
     for a, b in [*edges, (np.inf, np.inf)]:
@@ -92,29 +64,23 @@ def shared_runs(own: np.ndarray, other: np.ndarray, covered: np.ndarray | None =
     return found
 
 
-def passages_of(text: str, first: str, places: list[int]) -> list[tuple[int, int, int, int, int]]:
-    """(start, end, words, first start, first end) of passages that a text shares with an earlier one.
-
-    ``places`` are the windows by which they agree; only what ``ENOUGH`` hash orders cover counts."""
-    own, other = (shingles(HASHES.of(folded_words(t)), SHINGLE) for t in (text, first))
-    agreed = np.zeros(len(own), np.int64)
-    packed = np.array(places, np.int64)
-    for order in range(ORDERS):
-        here = packed[packed >> 60 == order]
-        edges = np.zeros(len(own) + 1, np.int64)
-        np.add.at(edges, here >> 30 & (1 << 30) - 1, 1)
-        np.add.at(edges, here & (1 << 30) - 1, -1)
-        agreed += np.cumsum(edges[:-1]) > 0
-    runs = shared_runs(own, other, agreed >= ENOUGH)
+def passages_of(text: str, first: str, keys: list[int]) -> tuple[list[tuple[int, int, int, int, int]], list[int]]:
+    """(start, end, words, first start, first end) of passages that a text shares with an earlier one,
+    and those of ``keys`` that lie outside them somewhere."""
+    hashes, first_hashes = (HASHES.of(folded_words(t)) for t in (text, first))
+    own, other = shingles(hashes, SHINGLE), shingles(first_hashes, SHINGLE)
+    runs = shared_runs(own, other)
     if not runs:
-        return []
+        return [], keys
     spans, first_spans = ([m.span() for m in SPAN.finditer(t)] for t in (text, first))
-    found = []
+    found, outside = [], shingles(hashes, RUN).view(np.int64)
+    inside = np.zeros(len(outside), bool)
     for a, b in runs:
         there = np.flatnonzero(np.isin(other, own[a:b]))
         last = b + SHINGLE - 2
         found.append((spans[a][0], spans[last][1], last - a + 1, first_spans[there[0]][0], first_spans[there[-1] + SHINGLE - 1][1]))
-    return found
+        inside[a : max(a, last - RUN + 2)] = True
+    return found, np.intersect1d(keys, outside[~inside]).tolist()
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -124,33 +90,38 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     means a smaller id; a passage in many documents is reported against the first that has it, so the
     rows grow with the documents, not with their pairs. Null and short texts have no passages."""
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    windows = windowed(documents)
-    groups = (
-        windows.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select("signature", "first")
-    )
-    pairs = (
-        windows.join(stored(groups, "signatures"), "signature").where("doc_id <> first")
-        .groupBy("doc_id", "first").agg(F.collect_set("place").alias("places"))
-        .where(F.size(F.array_distinct(F.transform("places", lambda p: F.shiftright(p, 60)))) >= ENOUGH)
-    )
-    pairs = stored(pairs, "passage-pairs")
-    needed = pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
-    texts = stored(documents.join(needed, "doc_id", "left_semi"), "passage-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in PASSAGE.split(", ")]
+        kind = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
         for batch in small_batches(batches, 200):
-            rows = []
-            for row in batch.to_pylist():
-                for start, end, words, first_start, first_end in passages_of(row["text"] or "", row["first_text"] or "", row["places"]):
-                    rows.append((row["doc_id"], start, end, words, row["first"], first_start, first_end))
-            columns = list(zip(*rows, strict=True)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
-
-    firsts = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text"))
-    both = pairs.join(texts, "doc_id").join(firsts, "first")
-    return both.select("doc_id", "first", "places", "text", "first_text").mapInArrow(compare, PASSAGE)
+            texts = (batch.column(name).to_pylist() for name in ("text", "first_text", "keys"))
+            found, left = zip(*(passages_of(t or "", f or "", k) for t, f, k in zip(*texts, strict=True)), strict=True)
+            rows = [[dict(zip(names, p, strict=True)) for p in ps] for ps in found]
+            columns = [batch.column("doc_id"), batch.column("first"), pa.array(rows, kind), pa.array(left, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "passages", "left"])
+
+    fields = f"doc_id long, first long, passages array<struct<{PASSAGE.replace(' ', ':').replace(',:', ',')}>>, left array<long>"
+
+    def matched(pairs: DataFrame, name: str) -> DataFrame:
+        """The passages of pairs (doc_id, first, key), and the keys outside them, stored."""
+        pairs = stored(pairs.groupBy("doc_id", "first").agg(F.collect_set("key").alias("keys")), f"{name}-pairs")
+        firsts = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text"))
+        both = pairs.join(texts, "doc_id").join(firsts, "first").select("doc_id", "first", "keys", "text", "first_text")
+        return stored(both.mapInArrow(compare, fields), f"{name}-passages")
+
+    keys = keyed(documents)
+    groups = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    members = stored(keys.join(stored(groups, "key-groups"), "key"), "key-members")
+    texts = stored(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "passage-texts")
+    by_first = matched(members.where("doc_id > first"), "first")
+    left = stored(by_first.select("doc_id", F.explode("left").alias("key")), "unmatched-keys")
+    earlier = members.where("doc_id > first").select("key", F.col("doc_id").alias("first"))
+    by_others = matched(left.join(earlier, "key").where("doc_id > first"), "other")
+    found = by_first.union(by_others).select("doc_id", F.col("first").alias("first_id"), F.explode("passages").alias("p"))
+    first = F.min(F.struct("first_id", "p.n_words", "p.first_start", "p.first_end")).alias("first")
+    rows = found.groupBy("doc_id", F.col("p.start").alias("start"), F.col("p.end").alias("end")).agg(first)
+    return rows.select("doc_id", "start", "end", "first.n_words", "first.first_id", "first.first_start", "first.first_end")
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,6 +118,17 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_made_of_common_phrases_are_found(spark):
+    rng = random.Random(8)
+    phrases = [" ".join(words(rng, 30)) for _ in range(4)]
+    own = [" ".join(words(rng, 100)) for _ in range(8)]
+    texts = [f"{own[i]} {phrases[i]}" for i in range(4)]  # earlier documents with a phrase each
+    texts += [f"{phrases[0]} {phrases[1]} {own[4]}", f"{own[5]} {phrases[0]} {phrases[1]}"]
+    texts += [f"{own[6]} {' '.join(phrases)}", f"{' '.join(phrases)} {own[7]}"]
+    found = {(r.doc_id, r.first_id): r.n_words for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(5, 4): 60, (6, 4): 60, (7, 4): 60, (7, 6): 120}
+
+
 def test_archives_round_trip(spark):
     # Made-up pages.
     html = [None, "", "short", "short", "x" * 100, "é🙂" * 60, "x" * 100, "a\r\n\r\nb" * 50, "x" * 100]
