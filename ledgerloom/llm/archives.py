@@ -8,6 +8,7 @@ once is stored once, as a response; the others are revisit records that name it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -96,18 +97,20 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def parse_record(data: bytes) -> dict:
-    """A record's fields from its compressed bytes."""
+    """A record's fields from its compressed bytes. A response whose payload is not what its headers say is an error."""
     head, _, block = zlib.decompress(data, 31).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = block[: int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     number = lambda name: int(fields[name][len("<urn:page:"):-1] or -1) if name in fields else None
     kind = fields["WARC-Type"]
+    digest, size = fields["WARC-Payload-Digest"].removeprefix("sha256:"), int(http.decode().rpartition("Content-Length: ")[2])
+    if kind == "response" and (hashlib.sha256(payload).hexdigest(), len(payload)) != (digest, size):
+        raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
     return {
         "page_id": None if fields["WARC-Record-ID"] == "<urn:page:>" else number("WARC-Record-ID"),
         "url": fields.get("WARC-Target-URI"), "record_type": kind, "refers_to": number("WARC-Refers-To"),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "payload_bytes": int(http.decode().rpartition("Content-Length: ")[2]),
+        "payload_digest": digest, "payload_bytes": size,
         "payload": payload if kind == "response" else None,
     }
 

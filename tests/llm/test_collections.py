@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import archives, near_duplicates, passages
@@ -145,6 +146,14 @@ def test_archives_round_trip(spark):
     assert archives.write_archives(pages.limit(0), folder).count() == 0
 
 
+def test_a_damaged_payload_is_an_error():
+    # A made-up page, damaged on purpose: the digest is that of another text.
+    digest = hashlib.sha256(b"page").hexdigest()
+    assert archives.parse_record(archives.record_bytes(1, "u", b"page", digest, None)[1])["payload"] == b"page"
+    with pytest.raises(ValueError, match="damaged"):
+        archives.parse_record(archives.record_bytes(1, "u", b"pagf", digest, None)[1])
+
+
 def test_preferences_share_a_prompt(spark):
     # Made-up chat turns.
     schema = "conv_id long, turn long, role string, text string"
