@@ -155,8 +155,9 @@ def error_rows(
     return out.select(*cols)
 
 
-def conform(df: DataFrame, contract: Contract) -> DataFrame:
-    """Declared fields only, in declared order, each converted to its type; absent fields NULL."""
+def conform(df: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
+    """Declared fields only, in declared order, each converted to its type; absent fields NULL.
+    Columns in ``keep`` follow unchanged."""
     cols = []
     for f in contract.fields:
         if f.name in df.columns:
@@ -164,7 +165,7 @@ def conform(df: DataFrame, contract: Contract) -> DataFrame:
         else:
             c = F.lit(None).cast(f.dtype)
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def enforce(df: DataFrame, schema: T.StructType) -> DataFrame:

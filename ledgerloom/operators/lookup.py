@@ -5,14 +5,10 @@ A lookup keeps exactly one output row per left row:
 * the right side is first reduced to one row per key (``first_match``), as an aggregate, so
   repeated keys collapse map-side instead of piling into one task;
 * keys are compared as text, and a NULL key never matches;
-* the join is salted: left rows with a NULL key, and rows of a bounded list of hot keys (one
-  merchant holding a large share of the ledger, a processor handling half of the remittances),
-  get a salt from a hash of the row, so their shuffle spreads over many partitions instead of
-  landing in one task. A hot key with ``n`` rows gets about ``n / DEFAULT_HOT_KEY_ROWS``
-  salt values and only its right row is repeated once per value, so the extra right rows are
-  bounded by (left rows / ``DEFAULT_HOT_KEY_ROWS``) + the number of hot keys. NULL keys never
-  match, so spreading them repeats nothing. Everything stays one join, which Spark plans as a
-  broadcast or a sort-merge join from checked sizes.
+* rows with a NULL key, which match nothing, are spread over the join's tasks by a hash of the row;
+* the rows of a busy key (one merchant holding a large share of the ledger, a processor handling half of
+  the remittances) are split by Spark's adaptive skew-join handling, from the sizes that the shuffle has
+  measured. ``SALT`` is a second join key, so both sides are always shuffled for the join, as that needs.
 """
 
 from __future__ import annotations
@@ -24,19 +20,12 @@ from pyspark.sql import functions as F
 LEFT_KEY = "__lookup_lkey"
 RIGHT_KEY = "__lookup_rkey"
 MATCHED = "__lookup_matched"
-LEFT_SALT = "__lookup_lsalt"
+SALT = "__lookup_salt"
 RIGHT_SALT = "__lookup_rsalt"
-HOT_KEY = "__lookup_hot"
-BUCKETS = "__lookup_buckets"
 
-# Salt values for hot keys given as a plain list (no row counts known).
-DEFAULT_SALT_BUCKETS = 64
 # Over how many values rows with a NULL key, which meet nobody, are spread.
 NULL_SPREAD = 1 << 16
 
-# A key is hot when it holds at least this many left rows: about what one task should join.
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-
 
 def _text(c: Column) -> Column:
     return c.cast("string")
@@ -73,64 +62,18 @@ def first_match(
     )
 
 
-def heavy_keys(
-    df: DataFrame,
-    key: str,
-    min_rows: int = DEFAULT_HOT_KEY_ROWS,
-) -> dict[str, int]:
-    """Text of all keys holding at least ``min_rows`` rows, with their row counts.
-
-    There are at most (rows / ``min_rows``) of them, 100,000 in a ledger of 100 billion rows, so
-    the list fits the Spark driver and a broadcast at any size.
-    """
-    rows = (
-        df.select(_text(F.col(key)).alias("k"))
-        .where(F.col("k").isNotNull())
-        .groupBy("k")
-        .count()
-        .where(F.col("count") >= F.lit(min_rows))
-        .collect()
-    )
-    return {r["k"]: int(r["count"]) for r in rows}
-
-
-def salt_buckets(
-    hot_keys: Sequence[str] | dict[str, int],
-    buckets: int = DEFAULT_SALT_BUCKETS,
-    rows_per_bucket: int = DEFAULT_HOT_KEY_ROWS,
-) -> dict[str, int]:
-    """Salt values per hot key: from its row count when known (about ``rows_per_bucket`` rows
-    per value, at least 2), else ``buckets``."""
-    if isinstance(hot_keys, dict):
-        return {
-            str(k): max(2, -(-int(n) // rows_per_bucket))
-            for k, n in hot_keys.items()
-        }
-    return {str(k): buckets for k in hot_keys}
-
-
-def _with_buckets(df: DataFrame, key: str, per_key: dict[str, int]) -> DataFrame:
-    """``df`` with the salt values of its key in ``BUCKETS``, NULL for an ordinary key."""
-    if not per_key:
-        return df.withColumn(BUCKETS, F.lit(None).cast("long"))
-    hot = df.sparkSession.createDataFrame(list(per_key.items()), f"{HOT_KEY} string, {BUCKETS} long")
-    return df.join(F.broadcast(hot), F.col(key) == F.col(HOT_KEY), "left").drop(HOT_KEY)
-
-
-def _left_salted(left: DataFrame, left_key: str, per_key: dict[str, int]) -> DataFrame:
-    """``left`` with its key as text and a salt: 0 for ordinary keys, a deterministic spread (hash
-    of the row) for NULL and hot keys. Select the columns that are needed before a lookup."""
-    keyed = _with_buckets(left.withColumn(LEFT_KEY, _text(F.col(left_key))), LEFT_KEY, per_key)
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in left.columns])
-    width = F.when(F.col(LEFT_KEY).isNull(), F.lit(NULL_SPREAD)).otherwise(F.coalesce(BUCKETS, F.lit(1)))
-    return keyed.withColumn(LEFT_SALT, F.pmod(spread, width)).drop(BUCKETS)
+def _keyed(left: DataFrame, left_key: str) -> DataFrame:
+    """``left`` with its key as text, and a salt: 0 unless the key is NULL. Select the columns that are
+    needed before a lookup."""
+    keyed = left.withColumn(LEFT_KEY, _text(F.col(left_key)))
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(NULL_SPREAD))
+    return keyed.withColumn(SALT, F.when(F.col(LEFT_KEY).isNull(), spread).otherwise(F.lit(0)))
 
 
-def _right_salted(right: DataFrame, per_key: dict[str, int]) -> DataFrame:
-    """A row of ``right`` for every salt value that rows with its key can have."""
-    keyed = _with_buckets(right, RIGHT_KEY, per_key)
-    every = F.sequence(F.lit(0).cast("long"), F.coalesce(BUCKETS, F.lit(1)) - F.lit(1))
-    return keyed.withColumn(RIGHT_SALT, F.explode(every)).drop(BUCKETS)
+def _joined(keyed: DataFrame, right: DataFrame) -> DataFrame:
+    """The left join of both sides' keys. The right salt is 0, in a form that the optimizer keeps."""
+    right = right.withColumn(RIGHT_SALT, F.pmod(F.length(RIGHT_KEY), F.lit(1)).cast("long"))
+    return keyed.join(right, (F.col(LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(SALT) == F.col(RIGHT_SALT)), "left")
 
 
 def lookup_join(
@@ -141,8 +84,6 @@ def lookup_join(
     prefix: str = "",
     order_by: Sequence[str] | None = None,
     matched: str | None = None,
-    hot_keys: Sequence[str] | dict[str, int] = (),
-    buckets: int = DEFAULT_SALT_BUCKETS,
     right_unique: bool = False,
 ) -> DataFrame:
     """Left-join one deduplicated right row per left row.
@@ -154,7 +95,6 @@ def lookup_join(
     on the left, the right value replaces it on matched rows only (a matched NULL wins), and the
     left value stays on unmatched rows. ``matched`` names an optional boolean output column.
     """
-    per_key = salt_buckets(hot_keys, buckets)
     if right_unique:
         r = right.where(F.col(right_key).isNotNull()).select(
             _text(F.col(right_key)).alias(RIGHT_KEY), *[F.col(c) for c in right.columns]
@@ -169,11 +109,8 @@ def lookup_join(
         *[F.col(c).alias(internal[c]) for c in right_cols],
         F.lit(True).alias(MATCHED),
     )
-    rr = _right_salted(rr, per_key)
     left_cols = left.columns
-    keyed = _left_salted(left, left_key, per_key)
-    cond = (F.col(LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(LEFT_SALT) == F.col(RIGHT_SALT))
-    joined = keyed.join(rr, cond, "left")
+    joined = _joined(_keyed(left, left_key), rr)
 
     is_matched = F.coalesce(F.col(MATCHED), F.lit(False))
     out_cols = []
@@ -199,24 +136,17 @@ def key_matches(
     left_key: str,
     key: str,
     name: str,
-    hot_keys: Sequence[str] | dict[str, int] = (),
-    buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Flag each left row whose key equals, as text, a key of ``keys``; NULL never matches.
 
-    The key side is reduced to distinct values first, so the flag never multiplies rows; the
-    join is salted for NULL and hot keys as in ``lookup_join``.
+    The key side is reduced to distinct values first, so the flag never multiplies rows.
     """
-    per_key = salt_buckets(hot_keys, buckets)
     distinct = (
         keys.select(_text(F.col(key)).alias(RIGHT_KEY))
         .where(F.col(RIGHT_KEY).isNotNull())
         .distinct()
     )
-    distinct = _right_salted(distinct.withColumn(MATCHED, F.lit(True)), per_key)
-    keyed = _left_salted(left, left_key, per_key)
-    cond = (F.col(LEFT_KEY) == F.col(RIGHT_KEY)) & (F.col(LEFT_SALT) == F.col(RIGHT_SALT))
-    joined = keyed.join(distinct, cond, "left")
+    joined = _joined(_keyed(left, left_key), distinct.withColumn(MATCHED, F.lit(True)))
     return joined.select(
         *[F.col(f"`{c}`") for c in left.columns], F.coalesce(F.col(MATCHED), F.lit(False)).alias(name)
     )
@@ -238,17 +168,16 @@ def lookup_roles(
     roles: Sequence[str],
     right_key: str,
     row_id: str,
-    hot_keys: Sequence[str] | dict[str, int] = (),
     right_unique: bool = False,
 ) -> DataFrame:
     """Look several key columns up in one right side, adding ``<role>_<column>`` for each right
     column (``<role>_id``, ``<role>_first_name``, ...).
 
     The keys are stacked and joined once, without the NULL ones; what they found goes back to its row
-    by ``row_id``, which must be unique. ``hot_keys`` count a key's rows over all roles."""
+    by ``row_id``, which must be unique."""
     keys = stacked_keys(left.select(row_id, *roles), roles).select(row_id, "role", "key").where("key IS NOT NULL")
     found = lookup_join(
-        keys, right, "key", right_key, prefix="found_", matched=MATCHED, hot_keys=hot_keys, right_unique=right_unique
+        keys, right, "key", right_key, prefix="found_", matched=MATCHED, right_unique=right_unique
     ).where(MATCHED)
     details = F.struct(*[F.col(f"found_{c}").alias(c) for c in right.columns])
     per_row = found.groupBy(row_id).agg(

@@ -121,6 +121,11 @@ def daily_retention(days: DataFrame, by: Sequence[str] = (), mode: str = AS_CODE
     daily = daily_metrics(days, by, mode)
     if mode == DOCUMENTED:
         daily = fill_calendar(daily, by, zero=("new_users", "total_users"))
+    return with_rates(daily, by)
+
+
+def with_rates(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The retention series of daily ``new_users`` and ``total_users``."""
     series = previous_total(daily, by).withColumn(
         "retention_rate",
         retention_ratio("total_users", "new_users", "prev_total_users"),

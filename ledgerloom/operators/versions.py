@@ -1,12 +1,12 @@
 """Row versions of an export: exact copies, later versions of a key, and the current state.
 
 The ledger export repeats rows (retries) and re-exports a row with a later ``updated_at`` when its
-state changes. Both operators are aggregates, so the copies of a busy key are combined map-side.
+state changes. The first two operators are aggregates, so the copies of a busy key are combined map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,11 +26,28 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "updated_at")
     )
 
 
-def merge_latest(
-    current: DataFrame, incoming: DataFrame, key: str = "id", version: str = "updated_at"
+def unseen_versions(
+    stored: DataFrame | None, incoming: DataFrame, key: str = "id", version: str = "updated_at"
 ) -> DataFrame:
-    """Upsert: a stored row is replaced only by a newer version of its key."""
-    return latest_versions(current.unionByName(incoming), key, version)
+    """The versions in ``incoming`` that ``stored`` lacks, one row each. Only the two columns that name a
+    version are read from ``stored``; a NULL ``version`` is a version too."""
+    others = [c for c in incoming.columns if c not in (key, version)]
+    single = incoming.groupBy(key, version).agg(F.max(F.struct(*others)).alias("__row"))
+    single = single.select(key, version, "__row.*").select(*incoming.columns)
+    if stored is None:
+        return single
+    known = stored.select(F.col(key).alias("__key"), F.col(version).alias("__version"))
+    return single.join(known, (F.col(key) == F.col("__key")) & F.col(version).eqNullSafe(F.col("__version")), "left_anti")
+
+
+def version_spans(versions: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """Adds to one row per version its number from 1, oldest first, when the next one took its place
+    (``valid_to``), and whether it is the newest. A NULL ``version`` is the oldest."""
+    ordered = Window.partitionBy(key).orderBy(F.col(version).asc_nulls_first())
+    spans = versions.withColumns(
+        {"version": F.row_number().over(ordered), "valid_to": F.lead(version).over(ordered)}
+    )
+    return spans.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def duplicate_keys(df: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:

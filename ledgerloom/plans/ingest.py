@@ -1,17 +1,17 @@
 """The ingest: three sources validated, enriched, routed and written to five warehouse tables.
 
-Layout under a warehouse folder::
-
-    auth/auth_users/load_month=YYYY-MM/load_date=D/     users
-    core/core_transactions/transaction_type=T/load_date=D/  cash_in, cash_out, p2p
-    remittances/remittances_movements/load_date=D/      remittances
-    quality/quarantine/load_date=D/                     rejected rows of all sources
-    _commits/                                           which writes of a load date completed
-
-The three transaction tables share one schema, so they are written by one job as partitions of
-one folder (one scan and one lookup instead of three); ``core_cash_in`` and the others are
-registered as views over it. Writes replace the rows of their load date, so a rerun never duplicates
-rows; the commit log lets a restarted run skip what a stopped run already committed.
+Layout under a warehouse folder, each part a plain Parquet table::
+
+    auth/outcome=loaded/load_month=YYYY-MM/load_date=D/            users
+    core/outcome=loaded/transaction_type=T/load_date=D/            cash_in, cash_out, p2p
+    remittances/outcome=loaded/load_date=D/                        remittances
+    */outcome=rejected/...                                         rejected rows of each source
+    _commits/                                                      which writes of a load date completed
+
+Each source is read once: one write sends its valid rows to one partition and its rejected rows, with
+the fields that fail, to the other. The three transaction tables share one schema and are partitions of
+one table; ``core_cash_in`` and the others are views over it. A load replaces the rows of its load date,
+so a rerun never duplicates rows; the commit log lets a restarted run skip what a stopped run committed.
 """
 
 from __future__ import annotations
@@ -19,99 +19,107 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import payments
-from ledgerloom.operators.contracts import conform
-from ledgerloom.operators.lookup import DEFAULT_HOT_KEY_ROWS
+from ledgerloom.operators.contracts import conform, error_fields
+from ledgerloom.operators.retention import RETENTION_COLUMNS
 from ledgerloom.operators.reports import union_products as union
+from ledgerloom.operators.routing import route
 from ledgerloom.plans import model
 from ledgerloom.plans.ledger import with_role_details
-from ledgerloom.plans.quality import QUARANTINE_SOURCES, SCAN_USER_DOCUMENTS_SQL, write_quarantine
-from ledgerloom.plans.retention import results_table, stored_table_retention
+from ledgerloom.plans.quality import SCAN_USER_DOCUMENTS_SQL
+from ledgerloom.plans.retention import stored_table_retention
 from ledgerloom.plans.shared_sql import TX_WITH, VALID_REM_CTE, VALID_USERS_CTE
 from ledgerloom.sources import readers, schemas
 from ledgerloom.session import new_workspace, today_utc
-from ledgerloom.sources.warehouse import (
-    APPEND,
-    REPLACE_PARTITIONS,
-    CommitLog,
-    read_table,
-    register_views,
-    write_table,
-)
+from ledgerloom.sources.warehouse import CommitLog, read_table, replace_partitions
 
-TARGETS = ("users", "transactions", "remittances", "quarantine")
+TARGETS = ("users", "transactions", "remittances")
 REPORTED = ("users", "cash_in", "cash_out", "p2p", "remittances")
 
+#: Folders of the three sources in a warehouse, and the partition of their loaded rows.
+SOURCES = {"users": "auth", "transactions": "core", "remittances": "remittances"}
+LOADED, REJECTED = "outcome=loaded", "outcome=rejected"
+
 
 def users_table(warehouse: str) -> str:
-    return os.path.join(warehouse, "auth", "auth_users")
+    return os.path.join(warehouse, SOURCES["users"], LOADED)
 
 
 def transactions_table(warehouse: str) -> str:
-    return os.path.join(warehouse, "core", "core_transactions")
+    return os.path.join(warehouse, SOURCES["transactions"], LOADED)
 
 
 def remittances_table(warehouse: str) -> str:
-    return os.path.join(warehouse, "remittances", "remittances_movements")
+    return os.path.join(warehouse, SOURCES["remittances"], LOADED)
 
 
-def quarantine_table(warehouse: str) -> str:
-    return os.path.join(warehouse, "quality", "quarantine")
+def rejected_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """(source, record_id, fields, load_date) of the rows that loads rejected, with the fields that fail."""
+    stored = {source: read_table(spark, os.path.join(warehouse, folder, REJECTED)) for source, folder in SOURCES.items()}
+    return union([
+        rows.select(F.lit(source).alias("source"), "record_id", "fields", "load_date") for source, rows in stored.items() if rows is not None
+    ])
 
 
-def load_users(src: model.Sources, warehouse: str, load_date: str, mode: str = APPEND) -> dict[str, int]:
-    """Valid user documents, renamed and typed, into the users table by load month."""
-    rows = model.users_conformed(src.users).withColumn("load_month", F.lit(load_date[:7]))
+def write_load(rows: DataFrame, warehouse: str, source: str, load_date: str, parts: dict[str, Column]) -> dict[str, int]:
+    """Write a source's loaded and rejected rows of a load date, the latter being those with ``fields``.
+
+    ``parts`` are the partitions between outcome and load date, as ``transaction_type=p2p``, with the condition of
+    their rows. Returns the rows of each part, and the rejected ones as ``rejected_<source>``."""
+    rejected = F.size("fields") > 0
+    by = next(iter(parts)).split("=")[0] if parts else None
+    rows = rows.withColumn("outcome", F.when(rejected, "rejected").otherwise("loaded"))
     rows = rows.withColumn("load_date", F.lit(load_date).cast("date"))
-    out = write_table(rows, users_table(warehouse), ("load_month", "load_date"), mode, slot=load_date)
-    return {"users": out["rows"]}
+    date = f"load_date={load_date}"
+    folders = {f"{LOADED}/{part}/{date}": ~rejected & condition for part, condition in parts.items()} or {f"{LOADED}/{date}": ~rejected}
+    folders[f"{REJECTED}/{by}=none/{date}" if by else f"{REJECTED}/{date}"] = rejected
+    if by:
+        rows = rows.withColumn(by, F.when(rejected, "none").otherwise(F.col(by)))
+    found = replace_partitions(rows, os.path.join(warehouse, SOURCES[source]), ("outcome", *([by] if by else []), "load_date"), folders)
+    counts = [found[folder] for folder in folders]
+    return dict(zip([*(part.split("=")[1] for part in parts or (f"={source}",)), f"rejected_{source}"], counts, strict=True))
 
 
-def load_transactions(
-    src: model.Sources,
-    warehouse: str,
-    load_date: str,
-    mode: str = APPEND,
-    min_hot_rows: int = DEFAULT_HOT_KEY_ROWS,
-) -> dict[str, int]:
-    """Valid, routed, enriched ledger rows into the three transaction tables; unrouted rows are
-    dropped. Returns the rows written per transaction type."""
-    rows = model.transactions_loaded(src, min_hot_rows).withColumn("load_date", F.lit(load_date).cast("date"))
-    counts = {t: F.count_if(F.col("transaction_type") == t) for t in payments.TRANSACTION_TYPES}
-    out = write_table(
-        rows, transactions_table(warehouse), ("transaction_type", "load_date"), mode, counts, slot=load_date
-    )
-    return {t: out[t] for t in payments.TRANSACTION_TYPES}
+def load_users(src: model.Sources, warehouse: str, load_date: str) -> dict[str, int]:
+    """Valid user documents, renamed and typed, into the users table by load month."""
+    users = payments.normalize_users(src.users)
+    users = users.withColumn("fields", error_fields(users, payments.USERS)).withColumn("record_id", F.col("id"))
+    users = conform(users, payments.USERS, keep=("record_id", "fields")).withColumn("load_month", F.lit(load_date[:7]))
+    counts = write_load(users, warehouse, "users", load_date, {f"load_month={load_date[:7]}": F.lit(True)})
+    return {"users": counts[load_date[:7]], "rejected_users": counts["rejected_users"]}
 
 
-def remittances_loaded(src: model.Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """Valid remittances with the four users' details, conformed to the warehouse contract."""
-    wide = with_role_details(model.remittances_valid(src.remittances), src, min_hot_rows)
-    return conform(payments.normalize_remittances(wide), payments.REMITTANCES)
+def transactions_checked(src: model.Sources) -> DataFrame:
+    """Routed ledger rows with their owner's details, conformed to the warehouse contract, and rejected ones,
+    with the ``fields`` that fail and the id as ``record_id``. Valid rows without a route are dropped."""
+    ledger = src.transactions
+    checked = route(ledger.withColumn("fields", error_fields(ledger, payments.TRANSACTION_CHECKS)), payments.ROUTES)
+    checked = checked.where((F.size("fields") > 0) | F.col("transaction_type").isNotNull()).withColumn("record_id", F.col("id"))
+    return conform(model.transactions_enriched(checked, model.users_valid(src.users)), payments.TRANSACTIONS, keep=("record_id", "fields"))
 
 
-def load_remittances(
-    src: model.Sources, warehouse: str, load_date: str, mode: str = APPEND, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS
-) -> dict[str, int]:
-    rows = remittances_loaded(src, min_hot_rows).withColumn("load_date", F.lit(load_date).cast("date"))
-    out = write_table(rows, remittances_table(warehouse), ("load_date",), mode, slot=load_date)
-    return {"remittances": out["rows"]}
+def load_transactions(src: model.Sources, warehouse: str, load_date: str) -> dict[str, int]:
+    """Valid, routed, enriched ledger rows into the three transaction tables. Returns the rows written per
+    transaction type, and the rejected ones."""
+    parts = {f"transaction_type={t}": F.col("transaction_type") == t for t in payments.TRANSACTION_TYPES}
+    return write_load(transactions_checked(src), warehouse, "transactions", load_date, parts)
 
 
-def report_rejected(
-    src: model.Sources,
-    warehouse: str,
-    load_date: str,
-    mode: str = APPEND,
-    sources: Sequence[str] = QUARANTINE_SOURCES,
-) -> dict[str, int]:
-    """The rejected rows of ``sources``, with the fields that fail, into the quarantine table. Returns
-    their number as ``quarantine``, and as ``rejected_<source>`` for each source."""
-    counts = write_quarantine(src, quarantine_table(warehouse), load_date, mode, sources)
-    return {"quarantine": counts.pop("rows"), **counts}
+def remittances_checked(src: model.Sources) -> DataFrame:
+    """Remittances with the four users' details, conformed to the warehouse contract, and the ``fields`` that
+    fail with the source's id as ``record_id``."""
+    wide = with_role_details(src.remittances, src).withColumn("record_id", F.col("id").cast("string"))
+    coded = payments.normalize_remittances(wide)
+    coded = coded.withColumn("fields", error_fields(coded, payments.REMITTANCE_CHECKS))
+    return conform(coded, payments.REMITTANCES, keep=("record_id", "fields"))
+
+
+def load_remittances(src: model.Sources, warehouse: str, load_date: str) -> dict[str, int]:
+    """Valid remittances with their four users' details into the remittance table."""
+    return write_load(remittances_checked(src), warehouse, "remittances", load_date, {})
 
 
 def ingest(
@@ -125,26 +133,21 @@ def ingest(
     """One ingest run for a load date: every target table is written with its rows of the load
     date replaced, then recorded in the commit log. A target that an earlier, stopped run committed
     is skipped and its recorded counts reused; after a finished run, a new one loads all again.
-    Returns rows written per table, plus ``quarantine`` and ``rejected_<source>``: the rejected
-    input rows of each source. Sources named in ``given``, such as ``users`` as ``read_source`` returns
-    them, are loaded in place of the tables in ``source_dir``."""
+    Returns rows written per table and ``rejected_<source>``: the rejected input rows of each source.
+    Sources named in ``given``, such as ``users`` as ``read_source`` returns them, are loaded in place
+    of the tables in ``source_dir``."""
     load_date = load_date or today_utc()
     src = model.Sources(spark, source_dir, **given)
     log = CommitLog(spark, os.path.join(warehouse, "_commits"))
     done = log.committed(load_date)
     written: dict[str, int] = {}
-    steps = {
-        "users": lambda: load_users(src, warehouse, load_date, REPLACE_PARTITIONS),
-        "transactions": lambda: load_transactions(src, warehouse, load_date, REPLACE_PARTITIONS),
-        "remittances": lambda: load_remittances(src, warehouse, load_date, REPLACE_PARTITIONS),
-        "quarantine": lambda: report_rejected(src, warehouse, load_date, REPLACE_PARTITIONS),
-    }
+    steps = {"users": load_users, "transactions": load_transactions, "remittances": load_remittances}
     for target in targets:
         recorded = {k: v for k, v in done.items() if k.split(":")[0] == target}
         if recorded:
             written.update({k.split(":", 1)[1]: v for k, v in recorded.items()})
             continue
-        counts = steps[target]()
+        counts = steps[target](src, warehouse, load_date)
         log.record(load_date, {f"{target}:{name}": rows for name, rows in counts.items()})
         written.update(counts)
     if set(targets) == set(TARGETS):
@@ -153,22 +156,18 @@ def ingest(
 
 
 def register_warehouse_views(spark: SparkSession, warehouse: str) -> list[str]:
-    """Register the warehouse tables as SQL views: ``auth_users``, ``core_cash_in``,
-    ``core_cash_out``, ``core_p2p``, ``remittances_movements`` and ``quarantine``."""
-    names = register_views(
-        spark,
-        {
-            "auth_users": users_table(warehouse),
-            "remittances_movements": remittances_table(warehouse),
-            "quarantine": quarantine_table(warehouse),
-        },
-    )
+    """Register the warehouse tables as SQL views: ``auth_users``, ``core_cash_in``, ``core_cash_out``,
+    ``core_p2p``, ``remittances_movements``, and ``quarantine`` with the rejected rows."""
+    views = {"auth_users": read_table(spark, users_table(warehouse)), "remittances_movements": read_table(spark, remittances_table(warehouse))}
     transactions = read_table(spark, transactions_table(warehouse))
-    if transactions is not None:
-        for t in payments.TRANSACTION_TYPES:
-            transactions.where(F.col("transaction_type") == t).createOrReplaceTempView(f"core_{t}")
-            names.append(f"core_{t}")
-    return names
+    for t in payments.TRANSACTION_TYPES if transactions is not None else ():
+        views[f"core_{t}"] = transactions.where(F.col("transaction_type") == t)
+    written = {name: table.drop("record_id", "fields") for name, table in views.items() if table is not None}
+    if written:
+        written["quarantine"] = rejected_rows(spark, warehouse)
+    for name, table in written.items():
+        table.createOrReplaceTempView(name)
+    return list(written)
 
 
 def counts_of_all(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
@@ -199,12 +198,10 @@ def _stored_counts(spark: SparkSession, warehouse: str, load_date: str) -> DataF
 
 
 def ingest_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load user documents into a new users table, report the rejected ones in the quarantine table,
-    and return the stored rows."""
+    """Load user documents into a new users table, the rejected ones beside it, and return the stored rows."""
     warehouse = new_workspace(spark, "ingest-users")
     src = model.Sources(spark, source_dir)
     load_users(src, warehouse, today_utc())
-    report_rejected(src, warehouse, today_utc(), sources=("users",))
     return read_table(spark, users_table(warehouse)).select("id", "first_name", "created_at")
 
 
@@ -214,17 +211,14 @@ def ingest_remittances(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = new_workspace(spark, "ingest-remittances")
     src = model.Sources(spark, source_dir)
     load_remittances(src, warehouse, today_utc())
-    report_rejected(src, warehouse, today_utc(), sources=("remittances",))
     return read_table(spark, remittances_table(warehouse)).select(*payments.REMITTANCES.names)
 
 
 def ingest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the ledger into new transaction tables, report the rejected rows in the quarantine table,
-    and return the stored rows of all three."""
+    """Load the ledger into new transaction tables, the rejected rows beside them, and return the stored rows of all three."""
     warehouse = new_workspace(spark, "ingest-transactions")
     src = model.Sources(spark, source_dir)
     load_transactions(src, warehouse, today_utc())
-    report_rejected(src, warehouse, today_utc(), sources=("transactions",))
     stored = read_table(spark, transactions_table(warehouse))
     return stored.select(*payments.TRANSACTIONS.names)
 
@@ -263,27 +257,52 @@ def ingest_transactions_rerun(spark: SparkSession, source_dir: str) -> DataFrame
     src = model.Sources(spark, source_dir)
     load_date = today_utc()
     for _ in range(2):
-        load_transactions(src, warehouse, load_date, mode=REPLACE_PARTITIONS)
+        load_transactions(src, warehouse, load_date)
     stored = read_table(spark, transactions_table(warehouse))
     return stored.groupBy("transaction_type", "load_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
+#: The load dates of the jobs that run retention after each of two loads.
+TWO_LOADS = ("2020-12-01", "2021-01-01")
+
+
+def _in_first_load(*times: str) -> Column:
+    """Whether a row belongs to the first of ``TWO_LOADS``, by the first of its ``times`` that it has."""
+    return F.coalesce(F.coalesce(*times) < F.lit(TWO_LOADS[0]).cast("timestamp_ntz"), F.lit(False))
+
+
 def retention_from_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retention of the stored transaction tables after each of two loads, from the results tables.
 
-    The first load takes what was synced before December 2020, the second the rest; each appends
-    every product's series over all rows stored by then."""
+    The first load takes what was synced before December 2020, the second the rest; after each, every
+    product's series over all rows stored by then is appended."""
     work = new_workspace(spark, "stored-retention")
-    warehouse, results = os.path.join(work, "warehouse"), os.path.join(work, "results")
-    synced = F.coalesce("sync_date", "created_at") < F.lit("2020-12-01").cast("timestamp_ntz")
+    warehouse, results, state = (os.path.join(work, name) for name in ("warehouse", "results", "state"))
     source = model.Sources(spark, source_dir)
-    for load_date, rows in (("2020-12-01", synced), ("2021-01-01", ~synced)):
+    early = _in_first_load("sync_date", "created_at")
+    for load_date, rows in zip(TWO_LOADS, (early, ~early), strict=True):
         part = model.Sources(spark, source_dir, users=source.users, transactions=source.transactions.where(rows))
-        load_transactions(part, warehouse, load_date, mode=REPLACE_PARTITIONS)
+        load_transactions(part, warehouse, load_date)
         register_warehouse_views(spark, warehouse)
         for product in payments.TRANSACTION_TYPES:
-            stored_table_retention(spark, f"core_{product}", results_table(results, product), load_date)
-    return union([read_table(spark, results_table(results, p)) for p in payments.TRANSACTION_TYPES])
+            stored_table_retention(spark, f"core_{product}", product, results, state, load_date)
+    return read_table(spark, results).select("load_date", "product", *RETENTION_COLUMNS)
+
+
+def remittance_retention_from_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention of the stored remittance table after each of two loads, from its results table.
+
+    The first load takes what was last changed before December 2020, the second the rest."""
+    work = new_workspace(spark, "stored-remittances")
+    warehouse, results, state = (os.path.join(work, name) for name in ("warehouse", "results", "state"))
+    source = model.Sources(spark, source_dir)
+    early = _in_first_load("updated_at", "created_at")
+    for load_date, rows in zip(TWO_LOADS, (early, ~early), strict=True):
+        part = model.Sources(spark, source_dir, users=source.users, remittances=source.remittances.where(rows))
+        load_remittances(part, warehouse, load_date)
+        register_warehouse_views(spark, warehouse)
+        stored_table_retention(spark, "remittances_movements", "remittances", results, state, load_date, user="created_by_user")
+    return read_table(spark, results).select("load_date", *RETENTION_COLUMNS)
 
 
 def ingest_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ledger and remittance lookups, routing and export housekeeping.
 
-Row-level lookups use the hot-key-aware lookup join; counting outputs pre-aggregate by key
+Row-level lookups use the lookup join; counting outputs pre-aggregate by key
 first and match only the aggregated rows against the users.
 """
 
@@ -13,15 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom import payments
 from ledgerloom.functions.columns import normalize_currency_code
-from ledgerloom.operators.lookup import (
-    DEFAULT_HOT_KEY_ROWS,
-    heavy_keys,
-    key_matches,
-    lookup_roles,
-    stacked_keys,
-)
+from ledgerloom.operators.lookup import key_matches, lookup_roles, stacked_keys
 from ledgerloom.operators.routing import route_column, with_all_values
-from ledgerloom.operators.versions import duplicate_keys, latest_versions, merge_latest
+from ledgerloom.operators.versions import duplicate_keys, latest_versions, unseen_versions, version_spans
 from ledgerloom.plans import model
 from ledgerloom.plans.shared_sql import (
     ROUTE_CASE,
@@ -31,7 +25,7 @@ from ledgerloom.plans.shared_sql import (
     VALID_USERS_CTE,
 )
 from ledgerloom.session import new_workspace
-from ledgerloom.sources.warehouse import OVERWRITE, read_table, write_table
+from ledgerloom.sources.warehouse import read_table
 
 ENRICHED_TX_COLUMNS = ("id", "id2", "updated_at", "user_id", "user_first_name", "user_created_at", "matched")
 
@@ -45,32 +39,20 @@ def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid ledger rows with the owner's details attached by a left lookup of ``id2``."""
     src = model.Sources(spark, source_dir)
     tx = model.transactions_valid(src.transactions).select("id", "id2", "updated_at", "user_id")
-    out = model.transactions_enriched(
-        tx, model.users_valid(src.users), hot_keys=model.owner_hot_keys(src.transactions), matched="matched"
-    )
+    out = model.transactions_enriched(tx, model.users_valid(src.users), matched="matched")
     return out.select(*ENRICHED_TX_COLUMNS)
 
 
-def role_hot_keys(
-    rem: DataFrame, roles=payments.REMITTANCE_ROLES, min_rows: int = DEFAULT_HOT_KEY_ROWS
-) -> dict[str, int]:
-    """User ids that remittances name at least ``min_rows`` times, in any role, with their counts."""
-    return heavy_keys(stacked_keys(rem.select(*roles), roles), "key", min_rows)
-
-
-def with_role_details(rem: DataFrame, src: model.Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def with_role_details(rem: DataFrame, src: model.Sources) -> DataFrame:
     """Remittances with ``<role>_id``, ``<role>_first_name`` and ``<role>_created_at`` for the four
     users they name. Only ids and roles are shuffled to the users; the payload moves once."""
-    hot = role_hot_keys(src.remittances, min_rows=min_hot_rows)
-    return lookup_roles(
-        rem, model.users_valid(src.users), payments.REMITTANCE_ROLES, "id", row_id="id", hot_keys=hot, right_unique=True
-    )
+    return lookup_roles(rem, model.users_valid(src.users), payments.REMITTANCE_ROLES, "id", row_id="id", right_unique=True)
 
 
-def remittance_roles(src: model.Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def remittance_roles(src: model.Sources) -> DataFrame:
     """Valid remittance ids with the details of the four users each names."""
     rem = model.remittances_valid(src.remittances).select("id", *payments.REMITTANCE_ROLES)
-    return with_role_details(rem, src, min_hot_rows).drop(*payments.REMITTANCE_ROLES)
+    return with_role_details(rem, src).drop(*payments.REMITTANCE_ROLES)
 
 
 def enrich_remittances(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,20 +68,19 @@ def remittance_role_match_counts(spark: SparkSession, source_dir: str) -> DataFr
     counts = stacked_keys(rem, payments.REMITTANCE_ROLES).groupBy("role", "key").agg(F.count(F.lit(1)).alias("n"))
     flagged = key_matches(counts, model.valid_user_ids(src.users), "key", "id", "matched")
     total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0).cast("long"))
-    return flagged.groupBy("role").agg(
+    found = flagged.groupBy("role").agg(
         F.sum("n").alias("rows"),
         total(F.col("key").isNotNull()).alias("non_null"),
         total(F.col("matched")).alias("matched"),
     )
+    return with_all_values(found, "role", payments.REMITTANCE_ROLES)
 
 
 def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid ledger rows whose owner id is no valid user's id."""
     src = model.Sources(spark, source_dir)
     tx = model.transactions_valid(src.transactions).select("id", "id2", "user_id", "created_at")
-    flagged = key_matches(
-        tx, model.valid_user_ids(src.users), "id2", "id", "matched", hot_keys=model.owner_hot_keys(src.transactions)
-    )
+    flagged = key_matches(tx, model.valid_user_ids(src.users), "id2", "id", "matched")
     return flagged.where(~F.col("matched")).select("id", "id2", "user_id", "created_at")
 
 
@@ -134,10 +115,11 @@ def transaction_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     flagged = key_matches(per_owner, model.valid_user_ids(src.users), "id2", "id", "matched")
-    return flagged.groupBy("transaction_type").agg(
+    found = flagged.groupBy("transaction_type").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("matched"), F.col("n"))), F.lit(0)).cast("bigint").alias("matched"),
     )
+    return with_all_values(found, "transaction_type", (*payments.TRANSACTION_TYPES, None))
 
 
 def currency_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,25 +153,31 @@ def late_arriving_transactions(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-def merge_into_current(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` into the current-state table at ``table``: per id the version with
-    the greatest ``updated_at`` wins, so a stored row is replaced only by a newer one. The merged
-    state is a new version of the table; the old one is read until it is complete."""
-    current = read_table(spark, table)
-    if current is None:
-        write_table(latest_versions(incoming), table, mode=OVERWRITE)
-    else:
-        write_table(merge_latest(current, incoming), table, mode=OVERWRITE)
+def add_versions(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
+    """Append the row versions that the table at ``table`` lacks, and return the table. A load thus
+    writes what is new in it, and the same rows again, in any order or split, change nothing."""
+    unseen_versions(read_table(spark, table), incoming).write.mode("append").parquet(table)
     return read_table(spark, table)
 
 
 def upsert_transactions_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the ledger export into a current-state table (twice, to show a repeated export
-    changes nothing) and return the table."""
+    """Merge the ledger export into a table of row versions (twice, to show that a repeated export
+    changes nothing) and return its current state: the latest version of each transaction."""
     tx = model.Sources(spark, source_dir).transactions
-    table = os.path.join(new_workspace(spark, "current-state"), "transactions_current")
-    merge_into_current(spark, table, tx)
-    return merge_into_current(spark, table, tx).select(*tx.columns)
+    table = os.path.join(new_workspace(spark, "current-state"), "transactions")
+    add_versions(spark, table, tx)
+    return latest_versions(add_versions(spark, table, tx)).select(*tx.columns)
+
+
+def transaction_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each ledger transaction with the time span in which it was current.
+
+    Rows that reached the replica late are loaded first, so older versions arrive after newer ones."""
+    tx = model.Sources(spark, source_dir).transactions
+    table = os.path.join(new_workspace(spark, "history"), "transactions")
+    late = F.coalesce(F.col("sync_date") > F.col("updated_at"), F.lit(False))
+    add_versions(spark, table, tx.where(late))
+    return version_spans(add_versions(spark, table, tx.where(~late))).select(*tx.columns, "version", "valid_to", "is_current")
 
 
 # --- reference SQL ---------------------------------------------------------------------------
@@ -302,6 +290,12 @@ SELECT CAST(created_at AS DATE) AS date, count(*) AS rows,
 FROM core_transactions WHERE created_at IS NOT NULL AND sync_date IS NOT NULL
 GROUP BY 1"""
 
+TRANSACTION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (id, updated_at) * FROM core_transactions)
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(updated_at) OVER w AS valid_to,
+       lead(id) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY updated_at NULLS FIRST)"""
+
 UPSERT_LATEST_SQL = """
 SELECT * FROM core_transactions
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST) = 1"""

@@ -5,7 +5,7 @@ The owner of a ledger row is its ``id2`` when that equals the id of a valid user
 its own ``user_id`` otherwise. For aggregate outputs the ledger is first reduced to one row per
 (product, id2, user_id, date), and only those rows are matched against the users: a merchant
 that owns a large share of the ledger then contributes one row per date to the join, not
-millions. Row-level outputs use the lookup join with a bounded hot-key split instead.
+millions. Row-level outputs use the lookup join, whose busy keys Spark splits.
 """
 
 from __future__ import annotations
@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom import payments
 from ledgerloom.functions.columns import activity_date, parse_timestamp_text, timestamp_text_ok
 from ledgerloom.operators.contracts import conform, is_valid
-from ledgerloom.operators.lookup import (
-    DEFAULT_HOT_KEY_ROWS,
-    first_match,
-    heavy_keys,
-    key_matches,
-    lookup_join,
-)
+from ledgerloom.operators.lookup import first_match, key_matches, lookup_join
 from ledgerloom.operators.retention import user_days
 from ledgerloom.operators.routing import route
 from ledgerloom.sources import readers
@@ -107,30 +101,17 @@ def transaction_days(src: Sources) -> DataFrame:
     return routed.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
 
 
-def owner_hot_keys(raw: DataFrame, min_rows: int = DEFAULT_HOT_KEY_ROWS) -> dict[str, int]:
-    """Owner ids holding at least ``min_rows`` ledger rows, with their counts (bounded)."""
-    return heavy_keys(raw, "id2", min_rows=min_rows)
-
-
-def transactions_enriched(
-    tx: DataFrame, users: DataFrame, hot_keys=(), matched: str | None = None
-) -> DataFrame:
+def transactions_enriched(tx: DataFrame, users: DataFrame, matched: str | None = None) -> DataFrame:
     """Ledger rows with the owner's details: on a match ``user_id`` becomes the user's id and
     ``user_first_name``/``user_created_at`` are set; otherwise they are NULL."""
-    return lookup_join(
-        tx, users, "id2", "id", prefix="user_", matched=matched, hot_keys=hot_keys, right_unique=True
-    )
+    return lookup_join(tx, users, "id2", "id", prefix="user_", matched=matched, right_unique=True)
 
 
-def transactions_loaded(src: Sources, min_hot_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def transactions_loaded(src: Sources) -> DataFrame:
     """Rows of the three transaction tables: valid, routed (unrouted dropped before the
     lookup), enriched and conformed to the warehouse contract."""
     routed = transactions_routed(src.transactions).where(F.col("transaction_type").isNotNull())
-    users = users_valid(src.users)
-    enriched = transactions_enriched(
-        routed, users, hot_keys=owner_hot_keys(src.transactions, min_hot_rows)
-    )
-    return conform(enriched, payments.TRANSACTIONS)
+    return conform(transactions_enriched(routed, users_valid(src.users)), payments.TRANSACTIONS)
 
 
 def activity_counts(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ raised), and every rule is a plain boolean column, so valid plus rejected is alw
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,7 @@ from ledgerloom.plans.shared_sql import (
 )
 from ledgerloom.session import new_workspace, today_utc
 from ledgerloom.sources import readers, schemas
-from ledgerloom.sources.warehouse import APPEND, read_table, write_table
+from ledgerloom.sources.warehouse import read_table, replace_partitions
 
 
 def normalize_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,29 +172,11 @@ def rejected_rows(src: model.Sources) -> DataFrame:
     return u.unionByName(t).unionByName(r).where(F.size("fields") > 0)
 
 
-QUARANTINE_SOURCES = ("users", "transactions", "remittances")
-
-
-def write_quarantine(
-    src: model.Sources,
-    path: str,
-    load_date: str,
-    mode: str = APPEND,
-    sources: Sequence[str] = QUARANTINE_SOURCES,
-) -> dict[str, int]:
-    """Append the rejected rows of one load to the quarantine table, by load date. Returns
-    ``rows`` and ``rejected_<source>`` counts, observed during the write."""
-    rows = rejected_rows(src).where(F.col("source").isin(*sources))
-    rows = rows.withColumn("load_date", F.lit(load_date).cast("date"))
-    counts = {f"rejected_{s}": F.count_if(F.col("source") == s) for s in sources}
-    return write_table(rows, path, ("load_date",), mode, counts, slot=load_date)
-
-
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the quarantine table of one load and return its rows."""
-    src = model.Sources(spark, source_dir)
+    """Write the rejected rows of all three sources to a quarantine table and return them."""
     path = os.path.join(new_workspace(spark, "quarantine"), "quarantine")
-    write_quarantine(src, path, today_utc())
+    rows = rejected_rows(model.Sources(spark, source_dir)).withColumn("load_date", F.lit(today_utc()).cast("date"))
+    replace_partitions(rows, path, ("load_date",), {f"load_date={today_utc()}": F.lit(True)})
     return read_table(spark, path).select("source", "record_id", "fields")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerloom import payments
 from ledgerloom.operators.contracts import enforce
+from ledgerloom.operators.incremental import RetentionState
 from ledgerloom.operators.retention import (
     AS_CODED,
     DOCUMENTED,
@@ -32,15 +33,15 @@ from ledgerloom.operators.retention import (
 from ledgerloom.operators.versions import latest_versions
 from ledgerloom.plans import model
 from ledgerloom.plans.shared_sql import ALL_WITH, TX_WITH, half_up_ratio_sql, retention_sql
-from ledgerloom.session import materialize, new_workspace
-from ledgerloom.sources.warehouse import APPEND, OVERWRITE, read_table, write_table
+from ledgerloom.session import new_workspace, today_utc
+from ledgerloom.sources.warehouse import read_table, replace_partitions
 
 BY_PRODUCT = ("product",)
 
 
 def results_table(results_dir: str, product: str) -> str:
-    """Folder of a product's results table (``retentions_<product>_d``)."""
-    return os.path.join(results_dir, f"retentions_{product}_d")
+    """Folder of a product's results table, whose series are partitioned by load date."""
+    return os.path.join(results_dir, f"product={product}")
 
 
 def typed_series(series: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame:
@@ -52,28 +53,27 @@ def typed_series(series: DataFrame, by: Sequence[str] = BY_PRODUCT) -> DataFrame
     return enforce(series.select(*by, *RETENTION_COLUMNS), schema)
 
 
-def write_results(
-    series: DataFrame, results_dir: str, products: Sequence[str], mode: str = APPEND
-) -> dict[str, int]:
-    """Write each product's rows to its own results table; ``mode`` OVERWRITE replaces that
-    product's stored series and leaves the other products' tables untouched."""
-    written = {}
-    for p in products:
-        rows = series.where(F.col("product") == p).select(*RETENTION_COLUMNS)
-        written[p] = write_table(rows, results_table(results_dir, p), mode=mode)["rows"]
-    return written
+def write_results(series: DataFrame, results_dir: str, products: Sequence[str], load_date: str | None = None) -> dict[str, int]:
+    """Write each product's series to its results table in one pass. A series is added to those of other
+    load dates and takes the place of that of its own; tables of other products stay untouched."""
+    load_date = load_date or today_utc()
+    rows = series.where(F.col("product").isin(*products)).withColumn("load_date", F.lit(load_date).cast("date"))
+    folders = {f"product={p}/load_date={load_date}": F.col("product") == p for p in products}
+    found = replace_partitions(rows.select("product", "load_date", *RETENTION_COLUMNS), results_dir, ("product", "load_date"), folders)
+    return dict(zip(products, (found[folder] for folder in folders), strict=True))
 
 
-def stored_table_retention(spark: SparkSession, table: str, results: str, load_date: str) -> dict[str, int]:
-    """Append the daily retention of a stored transaction table to a results table.
+def stored_table_retention(
+    spark: SparkSession, table: str, product: str, results_dir: str, state: str, load_date: str, user: str = "user_id"
+) -> dict[str, int]:
+    """Take a load of a stored table into the retention of ``product`` and append the series to its results table.
 
-    ``table`` is the name of a view or table that a load filled, ``results`` the results table's
-    folder. The owner is the stored ``user_id``, which the load resolved."""
-    product = F.col("transaction_type").alias("product")
-    rows = spark.table(table).select(product, "user_id", "created_at")
-    series = typed_series(daily_retention(user_days(rows, "user_id", "created_at", BY_PRODUCT), BY_PRODUCT, AS_CODED))
-    dated = series.select(F.lit(load_date).cast("date").alias("load_date"), "product", *RETENTION_COLUMNS)
-    return write_table(dated, results)
+    ``table`` is the name of a view or table that loads fill, ``user`` its column with the user. Of it, only
+    the rows of ``load_date`` are read; what earlier loads held is in the folder ``state``."""
+    rows = spark.table(table).where(F.col("load_date") == F.lit(load_date).cast("date")).withColumn("product", F.lit(product))
+    kept = RetentionState(spark, os.path.join(state, product))
+    kept.add(user_days(rows, user, "created_at", BY_PRODUCT), load_date)
+    return write_results(typed_series(kept.series()), results_dir, (product,), load_date)
 
 
 # --- series ----------------------------------------------------------------------------------
@@ -92,12 +92,11 @@ def all_product_series(src: model.Sources, mode: str = AS_CODED) -> DataFrame:
     return typed_series(daily_retention(model.all_user_days(src), BY_PRODUCT, mode))
 
 
-def _run_and_store(spark, series: DataFrame, products, name: str, mode: str = APPEND) -> DataFrame:
-    """Materialize the series once (lineage cut in the checkpoint folder), store it and return
-    the stored rows."""
-    series = materialize(series)
-    write_results(series, os.path.join(new_workspace(spark, name), "results"), products, mode)
-    return series
+def _run_and_store(spark: SparkSession, series: DataFrame, products: Sequence[str], name: str) -> DataFrame:
+    """Store the series in new results tables and return the stored rows."""
+    results = os.path.join(new_workspace(spark, name), "results")
+    write_results(series, results, products)
+    return read_table(spark, results).select(*BY_PRODUCT, *RETENTION_COLUMNS)
 
 
 # --- jobs ------------------------------------------------------------------------------------
@@ -150,16 +149,8 @@ def retention_results_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     src = model.Sources(spark, source_dir)
     results = os.path.join(new_workspace(spark, "retention-rerun"), "results")
     for _ in range(2):
-        series = materialize(all_product_series(src))
-        write_results(series, results, payments.PRODUCTS, mode=OVERWRITE)
-    stored = [
-        read_table(spark, results_table(results, p)).withColumn("product", F.lit(p))
-        for p in payments.PRODUCTS
-    ]
-    allrows = stored[0]
-    for s in stored[1:]:
-        allrows = allrows.unionByName(s)
-    return allrows.groupBy("product", "date").agg(F.count(F.lit(1)).alias("stored_rows"))
+        write_results(all_product_series(src), results, payments.PRODUCTS)
+    return read_table(spark, results).groupBy("product", "date").agg(F.count(F.lit(1)).alias("stored_rows"))
 
 
 def retention_daily_documented(spark: SparkSession, source_dir: str) -> DataFrame:

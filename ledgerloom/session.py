@@ -44,15 +44,3 @@ def today_utc() -> str:
     import datetime as dt
 
     return dt.datetime.now(dt.timezone.utc).date().isoformat()
-
-
-def materialize(df):
-    """Cut the lineage of ``df`` into the shared checkpoint folder and return the checkpointed
-    frame. The rows are cached while the checkpoint is written, so the plan runs once; the cache
-    is released afterwards and the checkpoint files survive the loss of an executor."""
-    checkpoint_root(df.sparkSession)
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()

@@ -1,30 +1,17 @@
-"""Warehouse tables as versioned Parquet folders, a commit log, and SQL views over them.
+"""Warehouse tables: plain Parquet folders that Spark partitions and overwrites, views, and a commit log.
 
-Each write goes to a version folder of its own and counts once a line in the table's log names it, so
-a failed or stopped write changes nothing and readers never see a part of one. A write has a slot, such
-as its load date: replacing a slot leaves out all that earlier writes put there, whatever partitions
-they had, and no other slot. Folders that no log line needs any more stay until an operator removes
-them.
+``spark.read.parquet`` of a table's folder gives its rows. A load replaces the partitions it writes, and
+Spark moves the new files there only when the whole write has succeeded, so a failed write changes
+nothing. A partition that a load stands for but has no rows for is left with an empty file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import time
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-APPEND = "append"
-REPLACE_PARTITIONS = "replace_partitions"
-OVERWRITE = "overwrite"
-
-VERSION = "table_version"
-LOG_SCHEMA = "version string, slot string, mode string, at bigint, columns string"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,60 +20,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    mode: str = APPEND,
-    counts: dict[str, object] | None = None,
-    slot: str = "",
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], folders: Mapping[str, Column], counts: Mapping[str, Column] | None = None
 ) -> dict[str, int]:
-    """Write ``df`` to the table at ``path`` and return row counts observed during the write.
-
-    APPEND adds the rows, REPLACE_PARTITIONS puts them in place of all earlier rows of ``slot``, and
-    OVERWRITE in place of the whole table. The rows may be read from the table itself. ``counts``
-    maps a name to an aggregate ``Column`` (for example ``count_if`` of one type); ``rows`` (all
-    rows) is always included. The counts come from the write itself, with no second pass.
-    """
-    if mode not in (APPEND, REPLACE_PARTITIONS, OVERWRITE):
-        raise ValueError(f"unknown write mode {mode!r}")
-    obs = Observation()
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [c.alias(name) for name, c in (counts or {}).items()]
-    version = uuid.uuid4().hex
-    df.observe(obs, *aggs).write.partitionBy(*partition_by).parquet(f"{path}/{VERSION}={version}")
-    line = [(version, slot, mode, time.time_ns(), df.schema.json())]
-    df.sparkSession.createDataFrame(line, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/_log")
-    return {k: int(v or 0) for k, v in obs.get.items()}
+    """Write ``df`` in place of the partitions of the table at ``path`` that it has rows for.
+
+    ``folders`` names the partitions that the rows stand for, as ``load_date=2020-12-31``, each with the
+    condition of its rows; those without rows are emptied. ``df`` may be read from the table itself.
+    Returns the rows of each folder, of each condition in ``counts``, and of all as ``rows``; they are
+    counted by the write."""
+    metrics = {"rows": F.count(F.lit(1))} | {name: F.count_if(rows) for name, rows in {**folders, **(counts or {})}.items()}
+    seen = Observation()
+    observed = df.observe(seen, *[metric.alias(name) for name, metric in metrics.items()])
+    observed.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    found = {name: int(n or 0) for name, n in seen.get.items()}
+    nothing = df.sparkSession.createDataFrame([], df.drop(*partition_by).schema)
+    for folder in folders:
+        if not found[folder]:
+            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+    return found
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, without rows if none were written, or None if it was never written."""
-    if not exists(spark, f"{path}/_log"):
-        return None
-    live: list[tuple[str, str]] = []
-    columns = ""
-    for line in spark.read.schema(LOG_SCHEMA).json(f"{path}/_log").orderBy("at").collect():
-        if line["mode"] == OVERWRITE:
-            live = []
-        elif line["mode"] == REPLACE_PARTITIONS:
-            live = [kept for kept in live if kept[1] != line["slot"]]
-        live.append((line["version"], line["slot"]))
-        columns = line["columns"]
-    schema = T.StructType.fromJson(json.loads(columns))
-    folders = [f"{path}/{VERSION}={version}" for version, _ in live]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
-
-
-def register_views(spark: SparkSession, tables: dict[str, str]) -> list[str]:
-    """Register each existing table folder as a temporary view under its name."""
-    names = []
-    for name, path in tables.items():
-        df = read_table(spark, path)
-        if df is not None:
-            df.createOrReplaceTempView(name)
-            names.append(name)
-    return names
+    """The table at ``path``, or None if it was never written."""
+    return spark.read.parquet(path) if exists(spark, path) else None
 
 
 class CommitLog:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom import payments
 from ledgerloom.operators.contracts import conform
-from ledgerloom.operators.retention import AS_CODED, daily_retention
+from ledgerloom.operators.incremental import RetentionState
+from ledgerloom.operators.retention import RETENTION_COLUMNS
 from ledgerloom.plans import model
-from ledgerloom.plans.retention import BY_PRODUCT, typed_series
+from ledgerloom.plans.retention import typed_series
 from ledgerloom.session import new_workspace
 from ledgerloom.sources import schemas
-from ledgerloom.sources.warehouse import OVERWRITE, REPLACE_PARTITIONS, read_table, write_table
+from ledgerloom.sources.warehouse import read_table, replace_partitions
 
 
 def ledger_stream(
@@ -49,9 +50,10 @@ def run_ingest_stream(stream: DataFrame, users: DataFrame, table: str, checkpoin
     under one folder partitioned by transaction type."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         routed = model.transactions_routed(batch).where(F.col("transaction_type").isNotNull())
-        enriched = model.transactions_enriched(routed, users, hot_keys=model.owner_hot_keys(batch))
+        enriched = model.transactions_enriched(routed, users)
         out = conform(enriched, payments.TRANSACTIONS).withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
-        write_table(out, table, ("transaction_type", "stream_batch"), REPLACE_PARTITIONS, slot=f"batch {batch_id}")
+        folders = {f"transaction_type={t}/stream_batch={batch_id}": F.col("transaction_type") == t for t in payments.TRANSACTION_TYPES}
+        replace_partitions(out, table, ("transaction_type", "stream_batch"), folders)
 
     q = (
         stream.writeStream.foreachBatch(write_batch)
@@ -78,17 +80,16 @@ def stream_ingest_transactions(spark: SparkSession, source_dir: str) -> DataFram
 def run_retention_stream(stream: DataFrame, users: DataFrame, work: str, checkpoint: str) -> None:
     """Maintain the retention series in ``work`` as ledger rows arrive.
 
-    Each batch adds its own (product, id2, user_id, date) counts to the activity table, replacing
-    them on replay, and the series is computed from the sums. A late row thus revises its date, the
-    next active date and any user whose first date moved, and no streaming state is kept."""
-    spark = stream.sparkSession
-    activity, series = os.path.join(work, "activity"), os.path.join(work, "series")
+    Each batch is taken into the retention state, from its own rows and each user's first date so far, in
+    place of an earlier attempt at it. A late row thus revises its date, the next active date and the
+    dates that a user is first seen on; no rows of earlier batches are read, and no streaming state is kept."""
+    state = RetentionState(stream.sparkSession, os.path.join(work, "state"))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(model.activity_counts(batch), activity, mode=REPLACE_PARTITIONS, slot=f"batch {batch_id}")
-        owned = model.with_owner(read_table(spark, activity), users).select("product", "user", "date", "n")
-        days = model.combine_user_days(owned)
-        write_table(typed_series(daily_retention(days, BY_PRODUCT, AS_CODED)), series, mode=OVERWRITE)
+        owned = model.with_owner(model.activity_counts(batch), users)
+        state.add(owned.select("product", "user", "date", "n"), f"{batch_id:012d}")
+        folders = {f"product={p}": F.col("product") == p for p in payments.TRANSACTION_TYPES}
+        replace_partitions(typed_series(state.series()), os.path.join(work, "series"), ("product",), folders)
 
     q = (
         stream.writeStream.foreachBatch(add_batch)
@@ -107,4 +108,4 @@ def stream_retention_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     users = model.valid_user_ids(src.users)
     stream = ledger_stream(spark, source_dir, file_glob="core_transactions.parquet")
     run_retention_stream(stream, users, work, os.path.join(work, "checkpoint"))
-    return read_table(spark, os.path.join(work, "series"))
+    return read_table(spark, os.path.join(work, "series")).select("product", *RETENTION_COLUMNS)

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.lookup import first_match, heavy_keys, key_matches, lookup_join
+from ledgerloom.operators.lookup import SALT, _keyed, first_match, key_matches, lookup_join
 
 
 def users(spark):
@@ -48,46 +48,10 @@ def test_first_match_is_order_free(spark):
     assert dict(result(a))["u2"] == "Bo"
 
 
-def test_hot_keys_give_the_same_rows(spark):
-    # Made-up skewed ledger: one owner holds most rows, many rows have no owner.
-    left = spark.createDataFrame(
-        [("u1", f"w{i}") for i in range(300)] + [(None, f"n{i}") for i in range(200)] + [("u2", "x"), ("u9", "y")],
-        "id2 string, user_id string",
-    )
-    hot = heavy_keys(left, "id2", min_rows=100)
-    assert hot == {"u1": 300}
-    plain = lookup_join(left, users(spark), "id2", "id", prefix="user_", matched="m")
-    salted = lookup_join(left, users(spark), "id2", "id", prefix="user_", matched="m", hot_keys=hot, buckets=8)
-    assert salted.count() == left.count()
-    assert result(plain) == result(salted)
-    flags_plain = key_matches(left, users(spark), "id2", "id", "m")
-    flags_hot = key_matches(left, users(spark), "id2", "id", "m", hot_keys=hot, buckets=8)
-    assert result(flags_plain) == result(flags_hot)
-    assert flags_hot.where("m").count() == 301
-    sized = lookup_join(left, users(spark), "id2", "id", prefix="user_", matched="m", hot_keys={"u1": 300})
-    assert result(sized) == result(plain)
-
-
-def test_salt_buckets_follow_row_counts():
-    from ledgerloom.operators.lookup import salt_buckets
-
-    assert salt_buckets({"a": 10, "b": 5_000_000, "c": 10**15}, rows_per_bucket=1_000_000) == {
-        "a": 2,
-        "b": 5,
-        "c": 10**9,
-    }
-    assert salt_buckets(["x"], buckets=8) == {"x": 8}
-
-
-def test_every_hot_key_is_split_however_many_there_are(spark):
-    keys = 300
-    left = spark.range(keys * 20).selectExpr("id", f"cast(id % {keys} as string) AS k")
-    right = spark.range(keys).selectExpr("cast(id as string) AS k2", "id AS v")
-    hot = heavy_keys(left, "k", min_rows=20)
-    assert len(hot) == keys
-    from ledgerloom.operators.lookup import LEFT_SALT, _left_salted
-
-    salts = _left_salted(left, "k", {k: 4 for k in hot}).groupBy("k").agg(F.count_distinct(LEFT_SALT).alias("n"))
-    assert salts.where("n > 1").count() == keys
-    joined = lookup_join(left, right, "k", "k2", hot_keys=hot)
-    assert joined.where("cast(k as long) = v").count() == keys * 20
+def test_missing_keys_are_spread_and_match_nothing(spark):
+    left = spark.createDataFrame([(None, f"n{i}") for i in range(200)] + [("u2", "x"), ("u9", "y")], "id2 string, user_id string")
+    keyed = _keyed(left, "id2")
+    assert keyed.where("id2 IS NULL").select(SALT).distinct().count() > 100
+    assert keyed.where("id2 IS NOT NULL").select(SALT).distinct().count() == 1
+    assert lookup_join(left, users(spark), "id2", "id", prefix="user_", matched="m").where("m").count() == 1
+    assert key_matches(left, users(spark), "id2", "id", "m").where("m").count() == 1

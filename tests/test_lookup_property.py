@@ -30,12 +30,10 @@ def brute_force(left, right):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(left=left_rows, right=right_rows, hot=st.booleans())
-def test_lookup_matches_brute_force(spark, left, right, hot):
+@given(left=left_rows, right=right_rows)
+def test_lookup_matches_brute_force(spark, left, right):
     ldf = spark.createDataFrame(left, "id2 string, user_id string")
     rdf = spark.createDataFrame(right, "id string, first_name string")
-    out = lookup_join(
-        ldf, rdf, "id2", "id", prefix="user_", matched="m", hot_keys=["k1"] if hot else (), buckets=4
-    )
+    out = lookup_join(ldf, rdf, "id2", "id", prefix="user_", matched="m")
     got = sorted(((r["id2"], r["user_id"], r["user_first_name"], r["m"]) for r in out.collect()), key=repr)
     assert got == brute_force(left, right)

@@ -57,13 +57,19 @@ def test_owner_lookup_is_one_join(spark):
 
 
 def test_ingest_write_schema(spark):
-    assert ingest.remittances_loaded(model.Sources(spark, data_dir("sf0.01"))).columns == (
-        ingest.payments.REMITTANCES.names
-    )
+    checked = ingest.remittances_checked(model.Sources(spark, data_dir("sf0.01")))
+    assert checked.columns == [*ingest.payments.REMITTANCES.names, "record_id", "fields"]
+
+
+def test_a_load_reads_its_source_once(spark):
+    src = model.Sources(spark, data_dir("sf0.01"))
+    for checked, column in ((ingest.transactions_checked(src), "asset_src"), (ingest.remittances_checked(src), "btc_buy")):
+        scans = [line for line in plan(checked).splitlines() if line.startswith("ReadSchema")]
+        assert len([line for line in scans if column in line]) == 1
 
 
 def test_remittance_roles_are_one_lookup_of_users(spark):
-    text = plan(ingest.remittances_loaded(model.Sources(spark, data_dir("sf0.01"))))
+    text = plan(ingest.remittances_checked(model.Sources(spark, data_dir("sf0.01"))))
     assert len(re.findall(r"^\(\d+\) \w*Join", text, re.M)) == 2  # users, and the way back to the rows
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.plans import ingest, ledger, movements, quality, reports, retention
+from ledgerloom.plans import activity, ingest, ledger, movements, quality, reports, retention
 from ledgerloom.streaming import stream_ingest_transactions, stream_retention_daily
 
 from conftest import data_dir, duck, rows, sql_rows
@@ -21,6 +21,8 @@ CASES = [
     (ledger.export_duplicate_rows, ledger.EXPORT_DUPLICATE_ROWS_SQL),
     (ledger.late_arriving_transactions, ledger.LATE_ARRIVING_SQL),
     (ledger.upsert_transactions_latest, ledger.UPSERT_LATEST_SQL),
+    (ledger.transaction_history, ledger.TRANSACTION_HISTORY_SQL),
+    (activity.retention_by_lag, activity.RETENTION_BY_LAG_SQL),
     (ingest.union_products, ingest.INGEST_TRANSACTIONS_SQL),
     (ingest.ingest_users, ingest.INGEST_USERS_SQL),
     (ingest.ingest_transactions, ingest.INGEST_TRANSACTIONS_SQL),
@@ -107,6 +109,13 @@ def test_approx_users_within_five_percent(spark):
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
+def test_users_of_periods_are_within_five_percent(spark):
+    got = {(r["product"], r["date"]): (r["week_users"], r["month_users"]) for r in activity.rolling_active_users(spark, data_dir("sf0.1")).collect()}
+    exact = {(p, d): users for p, d, *users in duck("sf0.1").sql(activity.ROLLING_USERS_SQL).fetchall()}
+    assert set(got) == set(exact)
+    assert all(abs(a - b) <= 0.05 * b for k in exact for a, b in zip(got[k], exact[k], strict=True))
+
+
 def test_rerun_keeps_one_load(spark):
     out = ingest.ingest_transactions_rerun(spark, data_dir("sf0.01")).collect()
     counts = {r["transaction_type"]: r["rows"] for r in out}

@@ -1,24 +1,41 @@
-"""Hot-key paths on the real tables: forcing a low threshold must not change any row."""
+"""Busy keys: Spark must split them during the join, and no job may run while the plan is built."""
 
-from ledgerloom.plans import ingest, ledger, model
+import pytest
 
-from conftest import data_dir, rows
+from ledgerloom.plans import ledger, model
 
+from conftest import data_dir, rows
 
-def test_owner_lookup_with_hot_owners(spark):
-    src = model.Sources(spark, data_dir("sf0.01"))
-    hot = model.owner_hot_keys(src.transactions, min_rows=50)
-    assert hot, "the large merchant should count as hot at this threshold"
-    plain = model.transactions_loaded(src)
-    salted = model.transactions_loaded(src, min_hot_rows=50)
-    assert rows(plain) == rows(salted)
+#: Limits at which the test tables' large merchant and busy processor count as skewed.
+SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    "spark.sql.shuffle.partitions": "40",
+}
 
 
-def test_role_lookups_with_hot_processor(spark):
-    src = model.Sources(spark, data_dir("sf0.01"))
-    hot = ledger.role_hot_keys(src.remittances, min_rows=50)
-    assert hot, "the busy processor should count as hot at this threshold"
-    plain = ledger.remittance_roles(src)
-    salted = ledger.remittance_roles(src, min_hot_rows=50)
-    assert rows(plain) == rows(salted)
-    assert rows(ingest.remittances_loaded(src)) == rows(ingest.remittances_loaded(src, min_hot_rows=50))
+@pytest.mark.parametrize("build", [model.transactions_loaded, ledger.remittance_roles])
+def test_busy_keys_are_split_in_the_join(spark, build):
+    # Spark splits a busy key's rows by the tasks that wrote them, so there must be several.
+    source = model.Sources(spark, data_dir("sf0.1"))
+    source = model.Sources(
+        spark, "", users=source.users, transactions=source.transactions.repartition(16), remittances=source.remittances.repartition(16)
+    )
+    plain = rows(build(source))
+    before = {name: spark.conf.get(name, None) for name in SMALL}
+    try:
+        for name, value in SMALL.items():
+            spark.conf.set(name, value)
+        tracker = spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(build.__name__, "building the plan")
+        found = build(source)
+        assert not tracker.getJobIdsForGroup(build.__name__)
+        assert rows(found) == plain
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -2,7 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerloom.operators.reports import align_products, measure_values, sum_by_date_parts
-from ledgerloom.operators.versions import duplicate_keys, latest_versions, merge_latest
+from ledgerloom.operators.versions import duplicate_keys, latest_versions, unseen_versions, version_spans
 
 
 def versions(spark):
@@ -18,12 +18,25 @@ def versions(spark):
     )
 
 
-def test_latest_versions_and_idempotent_merge(spark):
+def test_latest_versions_and_repeated_exports(spark):
     latest = {r["id"]: r["state"] for r in latest_versions(versions(spark)).collect()}
     assert latest == {"a": "done", "b": "pending"}
-    once = latest_versions(versions(spark))
-    twice = merge_latest(once, versions(spark))
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    once = unseen_versions(None, versions(spark))
+    assert once.count() == 3
+    assert unseen_versions(once, versions(spark)).count() == 0
+    assert unseen_versions(once.where("state <> 'done'"), versions(spark)).collect() == once.where("state = 'done'").collect()
+
+
+def test_a_new_version_ends_the_one_before(spark):
+    t = dt.datetime
+    unknown = spark.createDataFrame([("b", None, "first"), ("c", None, "only")], "id string, updated_at timestamp_ntz, state string")
+    stored = unseen_versions(None, versions(spark).unionByName(unknown))
+    assert unseen_versions(stored, unknown).count() == 0
+    spans = version_spans(stored).orderBy("id", "version").select("id", "state", "version", "valid_to", "is_current")
+    assert [tuple(r) for r in spans.collect()] == [
+        ("a", "created", 1, t(2020, 1, 2), False), ("a", "done", 2, None, True),
+        ("b", "first", 1, t(2020, 1, 3), False), ("b", "pending", 2, None, True), ("c", "only", 1, None, True),
+    ]
 
 
 def test_duplicate_keys(spark):

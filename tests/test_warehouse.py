@@ -1,35 +1,44 @@
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import payments
-from ledgerloom.plans import ingest, model, retention
+from ledgerloom.operators.retention import daily_retention
+from ledgerloom.plans import ingest, model, quality, retention
 from ledgerloom.sources import readers, schemas
-from ledgerloom.sources.warehouse import APPEND, REPLACE_PARTITIONS, read_table, write_table
+from ledgerloom.operators.incremental import RetentionState
+from ledgerloom.sources.warehouse import read_table, replace_partitions
 from ledgerloom.streaming import ledger_stream, run_ingest_stream, run_retention_stream
 
-from conftest import data_dir
+from conftest import data_dir, rows
 
 
 def fresh():
     return tempfile.mkdtemp(prefix="ledgerloom-wh-")
 
 
-def test_append_and_replace_partitions(spark):
+def counts(spark, path, column):
+    """Rows by partition, as a plain read of the folder finds them."""
+    return {str(r[column]): r["count"] for r in spark.read.parquet(path).groupBy(column).count().collect()}
+
+
+def test_a_load_replaces_its_partitions_only(spark):
     path = os.path.join(fresh(), "t")
-    df = spark.range(10).withColumn("load_date", F.lit("2020-01-01"))
-    other = spark.range(3).withColumn("load_date", F.lit("2020-01-02"))
-    assert write_table(df, path, ("load_date",), APPEND)["rows"] == 10
-    write_table(other, path, ("load_date",), APPEND, slot="2020-01-02")
-    write_table(df, path, ("load_date",), APPEND)
-    assert read_table(spark, path).count() == 23
-    write_table(df, path, ("load_date",), REPLACE_PARTITIONS)
-    stored = {r["load_date"]: r["count"] for r in read_table(spark, path).groupBy("load_date").count().collect()}
-    assert stored == {"2020-01-01": 10, "2020-01-02": 3}
+    day = lambda n, date: spark.range(n).withColumn("load_date", F.lit(date))
+    store = lambda df, date: replace_partitions(df, path, ("load_date",), {f"load_date={date}": F.lit(True)})
+    assert store(day(10, "2020-01-01"), "2020-01-01") == {"rows": 10, "load_date=2020-01-01": 10}
+    store(day(3, "2020-01-02"), "2020-01-02")
+    store(day(7, "2020-01-01"), "2020-01-01")
+    assert counts(spark, path, "load_date") == {"2020-01-01": 7, "2020-01-02": 3}
+    # Rows may come from the table itself, and a load without rows leaves none of its old ones.
+    store(spark.read.parquet(path).where("id < 2 AND load_date = '2020-01-01'"), "2020-01-01")
+    store(day(0, "2020-01-02"), "2020-01-02")
+    assert counts(spark, path, "load_date") == {"2020-01-01": 2}
 
 
 def test_restart_replaces_uncommitted_partial_output(spark):
@@ -37,12 +46,10 @@ def test_restart_replaces_uncommitted_partial_output(spark):
     wh = fresh()
     load_date = "2020-12-31"
     full = ingest.ingest(spark, source, fresh(), load_date)
-    # A stopped run: users committed, and stray rows left in the transaction partition
-    # without a commit record.
+    # A stopped run: users committed, and some transactions written without a commit record.
     ingest.ingest(spark, source, wh, load_date, targets=("users",))
-    stray = model.transactions_loaded(model.Sources(spark, source)).limit(5)
-    stray = stray.withColumn("load_date", F.lit(load_date).cast("date"))
-    write_table(stray, ingest.transactions_table(wh), ("transaction_type", "load_date"), APPEND, slot=load_date)
+    some = model.Sources(spark, source)
+    ingest.load_transactions(model.Sources(spark, source, transactions=some.transactions.limit(50)), wh, load_date)
     restarted = ingest.ingest(spark, source, wh, load_date)
     assert restarted == full
     stored = ingest._stored_counts(spark, wh, load_date).collect()
@@ -54,37 +61,65 @@ def test_loads_of_one_month_and_reruns_keep_what_they_should(spark):
     wh = fresh()
     some = lambda n: model.Sources(spark, "", users=source.users.orderBy("_id").limit(n))
     count = lambda: read_table(spark, ingest.users_table(wh)).count()
-    ingest.load_users(some(10), wh, "2020-12-30", REPLACE_PARTITIONS)
+    ingest.load_users(some(10), wh, "2020-12-30")
     first = count()
-    ingest.load_users(some(5), wh, "2020-12-31", REPLACE_PARTITIONS)
+    ingest.load_users(some(5), wh, "2020-12-31")
     both = count()
     assert first < both
-    ingest.load_users(some(5), wh, "2020-12-31", REPLACE_PARTITIONS)
+    ingest.load_users(some(5), wh, "2020-12-31")
     assert count() == both
     # A rerun whose export no longer has a type leaves none of its old rows.
-    ingest.load_transactions(source, wh, "2020-12-31", REPLACE_PARTITIONS)
+    ingest.load_transactions(source, wh, "2020-12-31")
     fewer = source.transactions.where(~F.lower("asset_src").eqNullSafe("usdv"))
-    ingest.load_transactions(model.Sources(spark, "", users=source.users, transactions=fewer), wh, "2020-12-31", REPLACE_PARTITIONS)
+    ingest.load_transactions(model.Sources(spark, "", users=source.users, transactions=fewer), wh, "2020-12-31")
     types = {r[0] for r in read_table(spark, ingest.transactions_table(wh)).select("transaction_type").distinct().collect()}
     assert types == {"cash_in"}
 
 
 def test_an_empty_load_and_a_failed_write_leave_readable_tables(spark):
     path = os.path.join(fresh(), "t")
-    write_table(spark.range(0), path, mode="overwrite")
-    assert read_table(spark, path).count() == 0
-    write_table(spark.range(4), path, mode="overwrite")
+    store = lambda df: replace_partitions(df.withColumn("part", F.lit("a")), path, ("part",), {"part=a": F.lit(True)})
+    store(spark.range(0))
+    assert spark.read.parquet(path).count() == 0
+    store(spark.range(4))
     with pytest.raises(Exception):
-        write_table(spark.range(9).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), path, mode="overwrite")
-    assert read_table(spark, path).count() == 4
+        store(spark.range(9).select(F.raise_error(F.lit("stop")).cast("long").alias("id")))
+    assert spark.read.parquet(path).count() == 4
 
 
 def test_stored_tables_give_the_series_of_the_export(spark):
-    stored = ingest.retention_from_warehouse(spark, data_dir("sf0.001"))
-    last = stored.where("load_date = date'2021-01-01'").drop("load_date")
-    whole = retention.transaction_retention_daily(spark, data_dir("sf0.001")).select(last.columns)
-    assert sorted(last.collect()) == sorted(whole.collect())
-    assert stored.select("load_date").distinct().count() == 2
+    folder = data_dir("sf0.001")
+    source = model.Sources(spark, folder)
+    early = source.transactions.where("coalesce(sync_date, created_at) < timestamp_ntz'2020-12-01'")
+    parts = {"2020-12-01": model.Sources(spark, folder, transactions=early), "2021-01-01": source}
+    stored = ingest.retention_from_warehouse(spark, folder)
+    for load_date, part in parts.items():
+        own = stored.where(F.col("load_date") == F.lit(load_date).cast("date")).drop("load_date")
+        assert sorted(own.collect()) == sorted(retention.transaction_series(part).select(own.columns).collect())
+    early = source.remittances.where("coalesce(updated_at, created_at) < timestamp_ntz'2020-12-01'")
+    parts = {"2020-12-01": model.Sources(spark, folder, remittances=early), "2021-01-01": source}
+    stored = ingest.remittance_retention_from_warehouse(spark, folder)
+    for load_date, part in parts.items():
+        own = stored.where(F.col("load_date") == F.lit(load_date).cast("date")).drop("load_date")
+        assert sorted(own.collect()) == sorted(retention.remittance_series(part).select(own.columns).collect())
+
+
+def test_retention_state_equals_a_full_computation_in_any_order(spark):
+    # Made-up activity: late rows, a user seen earlier by a later load, rows without a user, two products.
+    rng = random.Random(3)
+    day = lambda: dt.date(2020, 1, 1) + dt.timedelta(rng.randrange(12))
+    loads = {f"load {n}": [(rng.choice("ab"), rng.choice(["u", "v", "w", "x", None]), day(), rng.randint(1, 3)) for _ in range(15)] for n in range(4)}
+    loads["load 4"] = []
+    schema = "product string, user string, date date, n bigint"
+    state, taken = RetentionState(spark, fresh()), []
+    for load, rows in loads.items():
+        state.add(spark.createDataFrame([rows[0], *rows] if rows else [], schema), load)
+        state.add(spark.createDataFrame(rows, schema), load)  # once more, with what is right
+        taken += rows
+        full = daily_retention(model.combine_user_days(spark.createDataFrame(taken, schema)), ("product",))
+        assert sorted(state.series().collect()) == sorted(full.collect())
+    with pytest.raises(ValueError, match="cannot be taken in again"):
+        state.add(spark.createDataFrame([], schema), "load 2")
 
 
 def test_missing_or_mistyped_column_fails_the_read(spark):
@@ -152,30 +187,30 @@ def test_streamed_retention_revises_earlier_dates(spark):
         source.transactions.where(rows).write.parquet(os.path.join(landing, name))
         stream = ledger_stream(spark, os.path.join(landing, "*"))
         run_retention_stream(stream, model.valid_user_ids(source.users), work, os.path.join(work, "checkpoint"))
-    streamed = read_table(spark, os.path.join(work, "series"))
+    streamed = read_table(spark, os.path.join(work, "series")).select("product", *retention.RETENTION_COLUMNS)
     assert sorted(streamed.collect()) == sorted(retention.transaction_series(source).select(streamed.columns).collect())
 
 
-def test_single_loads_report_what_they_reject(spark):
+def test_loads_keep_what_they_reject(spark):
     source = model.Sources(spark, data_dir("odd"))
     wh = fresh()
-    loaded = ingest.load_users(source, wh, "2020-12-31")["users"]
-    reported = ingest.report_rejected(source, wh, "2020-12-31", sources=("users",))
-    assert reported == {"quarantine": reported["rejected_users"], "rejected_users": source.users.count() - loaded}
-    loaded = sum(ingest.load_transactions(source, wh, "2020-12-31").values())
-    rejected = ingest.report_rejected(source, wh, "2020-12-31", sources=("transactions",))["rejected_transactions"]
+    users = ingest.load_users(source, wh, "2020-12-31")
+    assert users["users"] + users["rejected_users"] == source.users.count()
+    ledger = ingest.load_transactions(source, wh, "2020-12-31")
     unrouted = model.transactions_routed(source.transactions).where("transaction_type IS NULL").count()
-    assert loaded + rejected + unrouted == source.transactions.count()
-    assert read_table(spark, ingest.quarantine_table(wh)).count() == rejected + reported["quarantine"]
+    assert sum(ledger.values()) + unrouted == source.transactions.count()
+    remittances = ingest.load_remittances(source, wh, "2020-12-31")
+    assert sum(remittances.values()) == source.remittances.count()
+    kept = ingest.rejected_rows(spark, wh).select("source", "record_id", "fields")
+    assert rows(kept) == rows(quality.rejected_rows(source))
 
 
-def test_results_overwrite_one_product_only(spark):
+def test_results_of_other_dates_and_products_stay(spark):
     results = fresh()
-    src = model.Sources(spark, data_dir("sf0.01"))
-    series = retention.all_product_series(src)
-    retention.write_results(series, results, payments.PRODUCTS)
-    retention.write_results(series, results, ("cash_in",), mode="overwrite")
-    retention.write_results(series, results, ("p2p",))
-    counts = {p: read_table(spark, retention.results_table(results, p)).count() for p in payments.PRODUCTS}
-    single = {p: series.where(F.col("product") == p).count() for p in payments.PRODUCTS}
-    assert counts == {**single, "p2p": 2 * single["p2p"]}
+    series = retention.all_product_series(model.Sources(spark, data_dir("sf0.01")))
+    retention.write_results(series, results, payments.PRODUCTS, "2020-12-30")
+    retention.write_results(series, results, ("cash_in",), "2020-12-30")
+    retention.write_results(series, results, ("p2p",), "2020-12-31")
+    single = {r["product"]: r["count"] for r in series.groupBy("product").count().collect()}
+    assert counts(spark, results, "product") == {**single, "p2p": 2 * single["p2p"]}
+    assert spark.read.parquet(retention.results_table(results, "cash_in")).count() == single["cash_in"]
