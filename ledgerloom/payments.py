@@ -102,6 +102,13 @@ REMITTANCE_CHECKS = Contract(
 )
 
 
+# A remittance as a text dump holds it: every column converts from text, and the same three are required.
+REMITTANCE_DUMP = Contract(
+    "remittance dump",
+    tuple(Field(f.name, f.dataType.simpleString(), required=f.name in ("id", "v", "v1")) for f in schemas.REMITTANCES.fields),
+)
+
+
 def normalize_users(raw: DataFrame) -> DataFrame:
     """Warehouse names for the used document fields; the time stays text. Nothing is validated,
     and a missing field is NULL."""

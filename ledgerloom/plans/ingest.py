@@ -64,7 +64,9 @@ def rejected_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     ])
 
 
-def write_load(rows: DataFrame, warehouse: str, source: str, load_date: str, parts: dict[str, Column]) -> dict[str, int]:
+def write_load(
+    rows: DataFrame, warehouse: str, source: str, load_date: str, parts: dict[str, Column], find_by: str | None = None
+) -> dict[str, int]:
     """Write a source's loaded and rejected rows of a load date, the latter being those with ``fields``.
 
     ``parts`` are the partitions between outcome and load date, as ``transaction_type=p2p``, with the condition of
@@ -78,7 +80,7 @@ def write_load(rows: DataFrame, warehouse: str, source: str, load_date: str, par
     folders[f"{REJECTED}/{by}=none/{date}" if by else f"{REJECTED}/{date}"] = rejected
     if by:
         rows = rows.withColumn(by, F.when(rejected, "none").otherwise(F.col(by)))
-    found = replace_partitions(rows, os.path.join(warehouse, SOURCES[source]), ("outcome", *([by] if by else []), "load_date"), folders)
+    found = replace_partitions(rows, os.path.join(warehouse, SOURCES[source]), ("outcome", *([by] if by else []), "load_date"), folders, find_by)
     counts = [found[folder] for folder in folders]
     return dict(zip([*(part.split("=")[1] for part in parts or (f"={source}",)), f"rejected_{source}"], counts, strict=True))
 
@@ -105,7 +107,7 @@ def load_transactions(src: model.Sources, warehouse: str, load_date: str) -> dic
     """Valid, routed, enriched ledger rows into the three transaction tables. Returns the rows written per
     transaction type, and the rejected ones."""
     parts = {f"transaction_type={t}": F.col("transaction_type") == t for t in payments.TRANSACTION_TYPES}
-    return write_load(transactions_checked(src), warehouse, "transactions", load_date, parts)
+    return write_load(transactions_checked(src), warehouse, "transactions", load_date, parts, find_by="user_id")
 
 
 def remittances_checked(src: model.Sources) -> DataFrame:
@@ -117,6 +119,20 @@ def remittances_checked(src: model.Sources) -> DataFrame:
     return conform(coded, payments.REMITTANCES, keep=("record_id", "fields"))
 
 
+def remittances_from_dump(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(valid remittances with their declared types, rejected records) of a text dump of their table.
+
+    A record is rejected if its id is missing or 0, a version is missing, a flag, number or time can't be read, or
+    its number of fields is wrong; ``fields`` names what fails. Flags come in any of the accepted spellings."""
+    contract = payments.REMITTANCE_DUMP
+    records = readers.read_text_dump(spark, path, contract.names)
+    records = records.withColumn("record_id", F.col("id"))
+    records = records.withColumn("id", F.when(F.coalesce(F.col("id").try_cast("long") != 0, F.lit(True)), F.col("id")))
+    fails = F.when(F.col("whole"), error_fields(records, contract)).otherwise(F.array(F.lit(readers.WHOLE_RECORD)))
+    checked = records.withColumn("fields", fails)
+    return conform(checked.where(F.size("fields") == 0), contract), checked.where(F.size("fields") > 0).select("record_id", "fields")
+
+
 def load_remittances(src: model.Sources, warehouse: str, load_date: str) -> dict[str, int]:
     """Valid remittances with their four users' details into the remittance table."""
     return write_load(remittances_checked(src), warehouse, "remittances", load_date, {})

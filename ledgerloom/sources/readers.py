@@ -8,6 +8,7 @@ widened safely to the declared one, fails the read instead of silently becoming
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +134,33 @@ def read_user_document_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return user_documents(read_declared(spark, path, schemas.DOCUMENT_LINES, name="user_documents"))
 
 
+#: Text of a database dump: one record a line, fields between tabs, this for NULL, and the escapes of the
+#: characters that would break the form. A backslash is written twice.
+DUMP_NULL, DUMP_ESCAPES = "\\N", {"\\t": "\t", "\\n": "\n", "\\r": "\r"}
+#: Marks a record whose number of fields is wrong among the fields that fail.
+WHOLE_RECORD = "record"
+
+
+def read_text_dump(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of a text dump as text columns, with ``whole``: whether a line has as many fields.
+
+    NULL and empty text stay apart, and text comes back unchanged, whatever characters it holds."""
+
+    def plain(field: Column) -> Column:
+        def unescape(part: Column) -> Column:
+            for escaped, character in DUMP_ESCAPES.items():
+                part = F.replace(part, F.lit(escaped), F.lit(character))
+            return part
+
+        # Between doubled backslashes, a single one always begins an escape.
+        return F.when(field != DUMP_NULL, F.array_join(F.transform(F.split(field, r"\\\\"), unescape), "\\"))
+
+    fields = F.split("value", "\t")
+    lines = spark.read.option("lineSep", "\n").text(path).select(fields.alias("fields"))
+    texts = [plain(F.get("fields", F.lit(i))).alias(name) for i, name in enumerate(columns)]
+    return lines.select(*texts, (F.size("fields") == len(columns)).alias("whole"))
+
+
 DECLARED = {"users": schemas.USER_DOCUMENTS, "transactions": schemas.TRANSACTIONS, "remittances": schemas.REMITTANCES}
 
 

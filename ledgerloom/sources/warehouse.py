@@ -21,18 +21,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], folders: Mapping[str, Column], counts: Mapping[str, Column] | None = None
+    df: DataFrame, path: str, partition_by: Sequence[str], folders: Mapping[str, Column], find_by: str | None = None
 ) -> dict[str, int]:
     """Write ``df`` in place of the partitions of the table at ``path`` that it has rows for.
 
     ``folders`` names the partitions that the rows stand for, as ``load_date=2020-12-31``, each with the
-    condition of its rows; those without rows are emptied. ``df`` may be read from the table itself.
-    Returns the rows of each folder, of each condition in ``counts``, and of all as ``rows``; they are
-    counted by the write."""
-    metrics = {"rows": F.count(F.lit(1))} | {name: F.count_if(rows) for name, rows in {**folders, **(counts or {})}.items()}
+    condition of its rows; those without rows are emptied. ``df`` may be read from the table itself. The rows of
+    a file are ordered by the column ``find_by`` and have Bloom filters of it, so that a search for one of its
+    values skips most of the table. Returns the rows of each folder and of all as ``rows``, counted by the write."""
+    metrics = {"rows": F.count(F.lit(1))} | {name: F.count_if(rows) for name, rows in folders.items()}
     seen = Observation()
     observed = df.observe(seen, *[metric.alias(name) for name, metric in metrics.items()])
-    observed.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    if find_by:
+        observed = observed.sortWithinPartitions(*partition_by, find_by)
+    writer = observed.write
+    if find_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{find_by}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+    writer.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     found = {name: int(n or 0) for name, n in seen.get.items()}
     nothing = df.sparkSession.createDataFrame([], df.drop(*partition_by).schema)
     for folder in folders:

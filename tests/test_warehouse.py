@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import payments
+from ledgerloom.__main__ import TABLES, main
 from ledgerloom.operators.retention import daily_retention
 from ledgerloom.plans import ingest, model, quality, retention
 from ledgerloom.sources import readers, schemas
@@ -214,3 +215,46 @@ def test_results_of_other_dates_and_products_stay(spark):
     single = {r["product"]: r["count"] for r in series.groupBy("product").count().collect()}
     assert counts(spark, results, "product") == {**single, "p2p": 2 * single["p2p"]}
     assert spark.read.parquet(retention.results_table(results, "cash_in")).count() == single["cash_in"]
+
+
+def test_a_search_for_one_user_skips_most_of_a_table(spark):
+    path = os.path.join(fresh(), "t")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("parquet.block.size", "20000")  # many small row groups, as a large table has large ones
+    try:
+        rows = spark.range(200_000).selectExpr("concat('u', hash(id) % 5000) AS user_id", "id", "'a' AS part").repartition(4, "user_id")
+        replace_partitions(rows, path, ("part",), {"part=a": F.lit(True)}, find_by="user_id")
+    finally:
+        hadoop.unset("parquet.block.size")
+    found = spark.read.parquet(path).where("user_id = 'u17'")
+    wanted = len(found.collect())
+    plan = found._jdf.queryExecution().executedPlan()
+    scan = plan.collectLeaves().head()
+    assert 0 < wanted <= scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+def test_jobs_launch_with_arguments(spark):
+    source, wh, results = data_dir("sf0.001"), fresh(), fresh()
+    given = ["--warehouse", wh, "--load-date", "2020-12-31"]
+    written = main(["load", "--source", source, *given])
+    assert written == ingest.ingest(spark, source, fresh(), "2020-12-31")
+    series = {r["product"]: r["count"] for r in retention.all_product_series(model.Sources(spark, source)).groupBy("product").count().collect()}
+    for table, (product, _) in TABLES.items():
+        assert main(["retention", "--table", table, "--results", results, *given]) == {product: series.get(product, 0)}
+    assert counts(spark, results, "product") == series
+
+
+def test_a_dump_keeps_odd_text_and_reports_bad_records(spark):
+    path = os.path.join(fresh(), "dump")
+    names = payments.REMITTANCE_DUMP.names
+    # Made-up records: escapes, text that looks like NULL or a number, and values that cannot be read.
+    good = {"id": "7", "v": "", "v1": r"\\N", "files": r"a\tb\\tc\n\\\n", "status": "null", "tags": " 1.0 ", "is_sync": "oN", "fee": "0.1234567890"}
+    bad = [{**good, "id": "0"}, {**good, "v": r"\N"}, {**good, "is_sync": "maybe"}, {**good, "fee": "x", "receipt_times": "1.5"}]
+    lines = ["\t".join(record.get(name, r"\N") for name in names) for record in (good, *bad)] + ["7\tcut off"]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(path)
+    valid, rejected = ingest.remittances_from_dump(spark, path)
+    (row,) = valid.collect()
+    assert (row["id"], row["v"], row["v1"], row["files"]) == (7, "", r"\N", "a\tb\\tc\n\\\n")
+    assert (row["status"], row["tags"], row["is_sync"], row["quote"], str(row["fee"])) == ("null", " 1.0 ", True, None, "0.123456789")
+    assert valid.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.REMITTANCES.fields]
+    assert sorted(r["fields"] for r in rejected.collect()) == [["fee", "receipt_times"], ["id"], ["is_sync"], ["record"], ["v"]]
