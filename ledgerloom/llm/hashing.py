@@ -6,13 +6,14 @@ import numpy as np
 import xxhash
 
 from ledgerloom.llm.decontamination import FOLD
+from ledgerloom.llm.tables import Remembered
 
 #: Words that a worker remembers; beyond it the store starts anew.
 CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
+class WordHashes(Remembered):
     """The hash of each word met, made when it is first asked for."""
 
     def __missing__(self, word: bytes) -> int:
@@ -20,6 +21,7 @@ class WordHashes(dict):
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
+        self.alone()
         if len(self) > CACHED_WORDS:
             self.clear()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))

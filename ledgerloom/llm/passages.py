@@ -1,13 +1,14 @@
-"""Repeated passages: near-duplicate stretches that documents share, found by runs of equal words.
+"""Repeated passages: near-duplicate stretches that documents share, found by compact windows.
 
-Two passages that are near copies have ``SURE`` equal words in a row somewhere. Of the runs of ``RUN``
-words in any such stretch, the one with the smallest hash is a key, so both documents have that key.
-Documents with a key are compared shingle by shingle with the first that has it; those that share no
-passage around the key with it are then compared with all earlier documents that have the key.
+A passage is a run of word shingles. Under a hash order, all stretches that hold the same smallest shingle, and
+no smaller one, form a compact window: a node of the Cartesian tree over the hashes. Where the windows of several
+orders overlap, stretches share a signature of several smallest shingles, and near copies of a passage have
+a signature in common. Documents with a signature are aligned, word order included, with the first that has it.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import SPAN
-from ledgerloom.llm.hashing import HASHES, folded_words, shingles
+from ledgerloom.llm.hashing import HASHES, MIX, folded_words, mixed, shingles
 from ledgerloom.llm.tables import measured, small_batches, stored, table
 
 #: Words of a shingle, and the fewest words of a passage.
@@ -26,102 +27,178 @@ LEAST = LEAST_WORDS - SHINGLE + 1
 SIMILARITY = 0.8
 COMMON = 2 * SIMILARITY / (1 + SIMILARITY)
 
-#: Equal words in a row that near copies have at least: a changed word in the middle of the shortest passage
-#: leaves so many on a side, and longer passages with more changes leave no fewer. Words of a run that is a key.
-SURE, RUN = 25, 21
+#: The orders that each kind of signature takes its smallest shingles from. Near copies agree in one of the pairs
+#: with 95 % at the least similarity; all orders together tell passages apart that are made of common phrases.
+ORDERS = mixed(np.arange(1, 7, dtype=np.uint64) * MIX) | np.uint64(1)
+SIGNATURES = ((0, 1), (2, 3), (4, 5), (0, 1, 2, 3, 4, 5))
+#: Shingles that an edit may take up on either side before the texts agree again.
+REACH = 2 * SHINGLE
+#: Shingles whose signatures are computed together.
+TOGETHER = 1 << 18
 PASSAGE = "start long, end long, n_words long, first_start long, first_end long"
 
 
-def run_keys(text: str) -> np.ndarray:
-    """The keys of a text: the smallest run hash of each ``SURE`` words in a row; none if it is short."""
-    words = folded_words(text)
-    if len(words) < LEAST_WORDS:
-        return np.zeros(0, np.int64)
-    runs = shingles(HASHES.of(words), RUN).view(np.int64)
-    return np.unique(np.lib.stride_tricks.sliding_window_view(runs, SURE - RUN + 1).min(axis=1))
-
-
-def keyed(documents: DataFrame) -> DataFrame:
-    """(doc_id, key) of all documents with an id."""
-    arrays = measured(documents.where("doc_id is not null"), lambda texts: {"keys": [run_keys(t) for t in texts]}, "keys array<long>")
-    return stored(arrays, "run-keys").select("doc_id", F.explode("keys").alias("key"))
-
-
-def shared_runs(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
-    """Stretches of ``own`` shingles, ``LEAST`` long at least, of which ``other`` has enough.
-
-    A changed word breaks ``SHINGLE`` shingles; stretches are joined over as many."""
-    common = np.isin(own, other)
-    edges = np.flatnonzero(np.diff(common, prepend=False, append=False)).reshape(-1, 2).tolist()
-    found, start, end, matched = [], 0, -SHINGLE - 1, 0
-    for a, b in [*edges, (np.inf, np.inf)]:
-        if a - end <= SHINGLE and matched + b - a >= COMMON * (b - start):
-            end, matched = b, matched + b - a
-            continue
-        if end - start >= LEAST:
-            found.append((start, end))
-        start, end, matched = a, b, b - a
+def places_in(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges [start, end), in turn."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - sizes.cumsum() + sizes, sizes)
+
+
+def smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each ``LEAST`` values in a row within a text [start, end), the place of the smallest, by their first.
+
+    The nodes of the texts' Cartesian trees are made level by level. A node is a stretch whose smallest value,
+    wherever it occurs, parts it into the next nodes; stretches too short for a passage are not parted."""
+    found = np.zeros(len(values), np.int64)
+    ended = np.append(values, values[-1:])  # the last stretch may end with the values
+    while len(start):
+        least = np.minimum.reduceat(ended, np.column_stack([start, end]).ravel())[::2]
+        inside = places_in(start, end)
+        node = np.repeat(np.arange(len(start)), end - start)
+        split = np.flatnonzero(values[inside] == least[node])
+        place, node = inside[split], node[split]
+        before = np.where(np.append(True, node[1:] != node[:-1]), start[node], np.append(0, place[:-1] + 1))
+        low, high = np.maximum(before, place - LEAST + 1), np.minimum(place, end[node] - LEAST) + 1
+        high = np.maximum(low, high)
+        found[places_in(low, high)] = np.repeat(place, high - low)
+        start, end = np.sort(np.append(start, place + 1)), np.sort(np.append(place, end))
+        long = end - start >= LEAST
+        start, end = start[long], end[long]
     return found
 
 
-def passages_of(text: str, first: str, keys: list[int]) -> tuple[list[tuple[int, int, int, int, int]], list[int]]:
-    """(start, end, words, first start, first end) of passages that a text shares with an earlier one,
-    and those of ``keys`` that lie outside them somewhere."""
-    hashes, first_hashes = (HASHES.of(folded_words(t)) for t in (text, first))
-    own, other = shingles(hashes, SHINGLE), shingles(first_hashes, SHINGLE)
-    runs = shared_runs(own, other)
-    if not runs:
-        return [], keys
+def signatures(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the signatures of all its possible passages, and the place of a shingle that each is made of."""
+    at, tokens = 0, [shingles(HASHES.of(folded_words(text)), SHINGLE) for text in texts]
+    while at < len(tokens):
+        upto, size = at + 1, len(tokens[at])
+        while upto < len(tokens) and size + len(tokens[upto]) <= TOGETHER:
+            size += len(tokens[upto])
+            upto += 1
+        values = np.concatenate(tokens[at:upto])
+        end = np.cumsum([len(own) for own in tokens[at:upto]])
+        start = np.append(0, end[:-1])
+        long = end - start >= LEAST
+        places = [smallest(values * order, start[long], end[long]) for order in ORDERS]
+        first = places_in(start[long], end[long] - LEAST + 1)  # of each possible passage
+        keys, of = [], []
+        for number, orders in enumerate(SIGNATURES):
+            key = np.full(len(first), number, np.uint64)
+            for order in orders:
+                key = mixed(key + values[places[order][first]])
+            new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (np.diff(first) > 1))[: len(key)])
+            keys.append(key[new])
+            of.append(places[orders[0]][first[new]])
+        keys, of = np.concatenate(keys), np.concatenate(of)
+        order = np.argsort(of, kind="stable")
+        keys, of = keys[order], of[order]
+        for low, high, begin in zip(np.searchsorted(of, start), np.searchsorted(of, end), start, strict=True):
+            own, once = np.unique(keys[low:high], return_index=True)
+            yield own.view(np.int64), of[low:high][once] - begin
+        at = upto
+
+
+def common_runs(own: np.ndarray, other: np.ndarray, i: int, j: int) -> Iterator[tuple[int, int, int]]:
+    """(start, start in other, length) of equal stretches from places ``i`` and ``j`` on, in order, with edits between."""
+    while True:
+        most = min(len(own) - i, len(other) - j)
+        differ = own[i : i + most] != other[j : j + most]
+        length = int(differ.argmax()) if differ.any() else most
+        yield i, j, length
+        i, j = i + length, j + length
+        near = {h: k for k, h in reversed(list(enumerate(other[j : j + REACH].tolist())))}
+        steps = [(k + near[h], k, near[h]) for k, h in enumerate(own[i : i + REACH].tolist()) if h in near]
+        if not steps:
+            return
+        _, a, b = min(steps)
+        i, j = i + a, j + b
+
+
+def aligned(own: np.ndarray, other: np.ndarray, i: int, j: int) -> tuple[int, int, int, int] | None:
+    """The longest passage around two equal shingles, as (start, end, start in other, end in other), or None.
+
+    Runs of equal shingles are taken in on both sides while enough of either text's passage is common."""
+    right = list(common_runs(own, other, i, j))
+    left = list(common_runs(own[: i + 1][::-1], other[: j + 1][::-1], 0, 0))
+    runs = [(i + 1 - a - n, j + 1 - b - n, n) for a, b, n in left[:0:-1]]
+    n = left[0][2] - 1
+    runs.append((i - n, j - n, n + right[0][2]))
+    first = last = len(runs) - 1
+    runs += right[1:]
+    common = runs[first][2]
+    ends = lambda low, high: (runs[low][0], runs[high][0] + runs[high][2], runs[low][1], runs[high][1] + runs[high][2])
+    while True:
+        wider = [(low, high, common + runs[new][2]) for low, high, new in ((first - 1, last, first - 1), (first, last + 1, last + 1)) if 0 <= new < len(runs)]
+        fits = []
+        for low, high, n in wider:
+            a, b, c, d = ends(low, high)
+            if n >= COMMON * max(b - a, d - c):
+                fits.append((n, low, high))
+        if not fits:
+            break
+        common, first, last = max(fits)
+    start, end, first_start, first_end = ends(first, last)
+    return (start, end, first_start, first_end) if end - start >= LEAST and first_end - first_start >= LEAST else None
+
+
+@functools.lru_cache(maxsize=8)
+def shingled(text: str) -> np.ndarray:
+    """A text's shingles; texts that many others are compared with come in a row."""
+    return shingles(HASHES.of(folded_words(text)), SHINGLE)
+
+
+def passages_of(text: str, first: str, anchors: list[tuple[int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """(start, end, words, first start, first end) of passages that a text shares with an earlier one, around
+    ``anchors``, which are places of equal shingles."""
+    own, other = shingled(text), shingled(first)
+    found: list[tuple[int, int, int, int]] = []
+    for i, j in sorted(anchors):
+        if found and i < found[-1][1] or own[i] != other[j]:
+            continue
+        passage = aligned(own, other, i, j)
+        if passage:
+            found.append(passage)
+    if not found:
+        return []
     spans, first_spans = ([m.span() for m in SPAN.finditer(t)] for t in (text, first))
-    found, outside = [], shingles(hashes, RUN).view(np.int64)
-    inside = np.zeros(len(outside), bool)
-    for a, b in runs:
-        there = np.flatnonzero(np.isin(other, own[a:b]))
-        last = b + SHINGLE - 2
-        found.append((spans[a][0], spans[last][1], last - a + 1, first_spans[there[0]][0], first_spans[there[-1] + SHINGLE - 1][1]))
-        inside[a : max(a, last - RUN + 2)] = True
-    return found, np.intersect1d(keys, outside[~inside]).tolist()
+    last = SHINGLE - 2
+    return [(spans[a][0], spans[b + last][1], b - a + SHINGLE - 1, first_spans[c][0], first_spans[d + last][1]) for a, b, c, d in found]
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Each passage of ``LEAST_WORDS`` words or more that a document shares with an earlier one.
 
     Returns document, character interval, words, and the earlier document with its interval. Earlier
-    means a smaller id; a passage in many documents is reported against the first that has it, so the
+    means a smaller id; a passage in many documents is reported against the first that has its signature, so the
     rows grow with the documents, not with their pairs. Null and short texts have no passages."""
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+
+    def measure(texts: list[str]) -> dict:
+        keys, places = zip(*signatures(texts), strict=True) if texts else ((), ())
+        return {"keys": keys, "places": places}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in PASSAGE.split(", ")]
         kind = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
         for batch in small_batches(batches, 200):
-            texts = (batch.column(name).to_pylist() for name in ("text", "first_text", "keys"))
-            found, left = zip(*(passages_of(t or "", f or "", k) for t, f, k in zip(*texts, strict=True)), strict=True)
+            texts = (batch.column(name).to_pylist() for name in ("text", "first_text", "anchors"))
+            found = [passages_of(t or "", f or "", [(a["place"], a["first_place"]) for a in anchors]) for t, f, anchors in zip(*texts, strict=True)]
             rows = [[dict(zip(names, p, strict=True)) for p in ps] for ps in found]
-            columns = [batch.column("doc_id"), batch.column("first"), pa.array(rows, kind), pa.array(left, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "passages", "left"])
-
-    fields = f"doc_id long, first long, passages array<struct<{PASSAGE.replace(' ', ':').replace(',:', ',')}>>, left array<long>"
-
-    def matched(pairs: DataFrame, name: str) -> DataFrame:
-        """The passages of pairs (doc_id, first, key), and the keys outside them, stored."""
-        pairs = stored(pairs.groupBy("doc_id", "first").agg(F.collect_set("key").alias("keys")), f"{name}-pairs")
-        firsts = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text"))
-        both = pairs.join(texts, "doc_id").join(firsts, "first").select("doc_id", "first", "keys", "text", "first_text")
-        return stored(both.mapInArrow(compare, fields), f"{name}-passages")
-
-    keys = keyed(documents)
-    groups = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    members = stored(keys.join(stored(groups, "key-groups"), "key"), "key-members")
-    texts = stored(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "passage-texts")
-    by_first = matched(members.where("doc_id > first"), "first")
-    left = stored(by_first.select("doc_id", F.explode("left").alias("key")), "unmatched-keys")
-    earlier = members.where("doc_id > first").select("key", F.col("doc_id").alias("first"))
-    by_others = matched(left.join(earlier, "key").where("doc_id > first"), "other")
-    found = by_first.union(by_others).select("doc_id", F.col("first").alias("first_id"), F.explode("passages").alias("p"))
-    first = F.min(F.struct("first_id", "p.n_words", "p.first_start", "p.first_end")).alias("first")
-    rows = found.groupBy("doc_id", F.col("p.start").alias("start"), F.col("p.end").alias("end")).agg(first)
-    return rows.select("doc_id", "start", "end", "first.n_words", "first.first_id", "first.first_start", "first.first_end")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("first_id"), pa.array(rows, kind)], ["doc_id", "first_id", "passages"])
+
+    arrays = stored(measured(documents, measure, "keys array<long>, places array<long>"), "signatures")
+    rows = arrays.select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("places").alias("place"))))
+    firsts = rows.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+    firsts = stored(firsts.where("first.doc_id < last").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")), "first-signatures")
+    pairs = rows.join(firsts, "key").where("doc_id > first_id").groupBy("doc_id", "first_id")
+    pairs = stored(pairs.agg(F.collect_set(F.struct("place", "first_place")).alias("anchors")), "passage-pairs")
+    earlier = documents.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
+    both = pairs.join(documents, "doc_id").join(earlier, "first_id").select("doc_id", "first_id", "anchors", "text", "first_text")
+    fields = f"doc_id long, first_id long, passages array<struct<{PASSAGE.replace(' ', ':').replace(',:', ',')}>>"
+    found = stored(both.mapInArrow(compare, fields), "passages").select("doc_id", "first_id", F.inline("passages"))
+    first = F.min(F.struct("first_id", "n_words", "first_start", "first_end")).alias("first")
+    once = found.groupBy("doc_id", "start", "end").agg(first)
+    return once.select("doc_id", "start", "end", "first.n_words", "first.first_id", "first.first_start", "first.first_end")
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:

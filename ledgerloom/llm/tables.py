@@ -17,6 +17,19 @@ from ledgerloom.session import new_workspace
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+class Remembered(dict):
+    """What a worker remembers from task to task. Workers serve job after job, so the first use of one store
+    in a job empties those of others."""
+
+    used: dict | None = None
+
+    def alone(self) -> None:
+        if Remembered.used is not self:
+            if Remembered.used is not None:
+                Remembered.used.clear()
+            Remembered.used = self
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

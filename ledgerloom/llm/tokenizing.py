@@ -7,6 +7,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
+from ledgerloom.llm.tables import Remembered
+
 #: Pieces that a worker remembers, some 150 MB at most; beyond it the store starts anew.
 CACHED_PIECES = 700_000
 
@@ -20,7 +22,7 @@ class PieceEncoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = Remembered()
 
     def learn(self, pieces: set[bytes]) -> None:
         """Encode pieces that are not known yet."""
@@ -30,6 +32,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
+        self.known.alone()
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         pieces = [text.encode().lower().split() for text in texts]  # bytes: ASCII letters and spaces alone

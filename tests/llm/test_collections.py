@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,50 @@ def test_passages_made_of_common_phrases_are_found(spark):
     assert found == {(5, 4): 60, (6, 4): 60, (7, 4): 60, (7, 6): 120}
 
 
+def test_phrases_far_apart_are_no_passage(spark):
+    # Made-up words: two phrases of 30 words, 5,000 words apart in one text and side by side in the other.
+    rng = random.Random(8)
+    made_up = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    one, two = made_up(30), made_up(30)
+    texts = [" ".join(one + made_up(5000) + two), " ".join(made_up(20) + one + two + made_up(20))]
+    own, other = (passages.shingled(t) for t in texts[::-1])
+    anchors = [(i, j) for i, h in enumerate(own.tolist()) for j in (other == h).nonzero()[0].tolist()]
+    assert len(anchors) > 50 and not passages.passages_of(texts[1], texts[0], anchors)
+    assert passages.repeated_passages(documents(spark, texts)).count() == 0
+
+
+def test_smallest_shingles_match_a_plain_search():
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 60, 900).astype(np.uint64)  # many ties
+    values[500:700] = 7
+    start, end = np.array([0, 300, 500]), np.array([300, 400, 900])
+    found = passages.smallest(values, start, end)
+    for a, b in zip(start, end):
+        for x in range(a, b - passages.LEAST + 1):
+            window = values[x : x + passages.LEAST]
+            assert x <= found[x] < x + passages.LEAST and values[found[x]] == window.min()
+
+
+def test_nine_of_ten_near_copies_of_passages_are_found(spark):
+    # Made-up prose: a passage of 60 words with a changed one, within unrelated words of each text.
+    rng = random.Random(9)
+    made_up = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts = []
+    for _ in range(150):
+        passage = made_up(60)
+        copy = list(passage)
+        copy[rng.randrange(60)] = "changed"
+        texts += [" ".join(made_up(40) + passage + made_up(40)), " ".join(made_up(25) + copy + made_up(60))]
+    similar = {
+        n + 1 for n in range(0, 300, 2)
+        for a, b in [map(set, (passages.shingled(texts[n])[40:96].tolist(), passages.shingled(texts[n + 1])[25:81].tolist()))]
+        if len(a & b) >= passages.SIMILARITY * len(a | b)
+    }
+    found = {(r.doc_id, r.first_id) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert all(first == doc - 1 for doc, first in found)
+    assert len(similar) == 150 and len(similar & {doc for doc, _ in found}) >= 0.9 * len(similar)
+
+
 def test_archives_round_trip(spark):
     # Made-up pages.
     html = [None, "", "short", "short", "x" * 100, "é🙂" * 60, "x" * 100, "a\r\n\r\nb" * 50, "x" * 100]
