@@ -28,9 +28,9 @@ SIMILARITY = 0.8
 COMMON = 2 * SIMILARITY / (1 + SIMILARITY)
 
 #: The orders that each kind of signature takes its smallest shingles from. Near copies agree in one of the pairs
-#: with 95 % at the least similarity; all orders together tell passages apart that are made of common phrases.
+#: with 95 % at the least similarity; three orders together tell passages apart that are made of common phrases.
 ORDERS = mixed(np.arange(1, 7, dtype=np.uint64) * MIX) | np.uint64(1)
-SIGNATURES = ((0, 1), (2, 3), (4, 5), (0, 1, 2, 3, 4, 5))
+SIGNATURES = ((0, 1), (2, 3), (4, 5), (0, 2, 4))
 #: Shingles that an edit may take up on either side before the texts agree again.
 REACH = 2 * SHINGLE
 #: Shingles whose signatures are computed together.
@@ -147,16 +147,28 @@ def shingled(text: str) -> np.ndarray:
     return shingles(HASHES.of(folded_words(text)), SHINGLE)
 
 
-def passages_of(text: str, first: str, anchors: list[tuple[int, int]]) -> list[tuple[int, int, int, int, int]]:
+def counterpart(own: np.ndarray, other: np.ndarray, i: int) -> int | None:
+    """The place in ``other`` of shingle ``i``; of several, the one whose surroundings agree most."""
+    places = np.flatnonzero(other == own[i])
+    if len(places) > 1:
+        around = np.arange(-LEAST, LEAST + 1, SHINGLE)
+        around = around[(i + around >= 0) & (i + around < len(own))]
+        there = places[:, None] + around
+        alike = (other[there.clip(0, len(other) - 1)] == own[i + around]) & (there >= 0) & (there < len(other))
+        places = places[[int(alike.sum(axis=1).argmax())]]
+    return int(places[0]) if len(places) else None
+
+
+def passages_of(text: str, first: str, anchors: list[int]) -> list[tuple[int, int, int, int, int]]:
     """(start, end, words, first start, first end) of passages that a text shares with an earlier one, around
-    ``anchors``, which are places of equal shingles."""
+    ``anchors``, which are places of shingles that both have."""
     own, other = shingled(text), shingled(first)
     found: list[tuple[int, int, int, int]] = []
-    for i, j in sorted(anchors):
-        if found and i < found[-1][1] or own[i] != other[j]:
-            continue
-        passage = aligned(own, other, i, j)
-        if passage:
+    for i in sorted(anchors):
+        if i >= len(own) or found and i < found[-1][1]:
+            continue  # texts that share an id may lack each other's shingles
+        j = counterpart(own, other, i)
+        if j is not None and (passage := aligned(own, other, i, j)):
             found.append(passage)
     if not found:
         return []
@@ -182,16 +194,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([(name, pa.int64()) for name in names]))
         for batch in small_batches(batches, 200):
             texts = (batch.column(name).to_pylist() for name in ("text", "first_text", "anchors"))
-            found = [passages_of(t or "", f or "", [(a["place"], a["first_place"]) for a in anchors]) for t, f, anchors in zip(*texts, strict=True)]
+            found = [passages_of(t or "", f or "", anchors) for t, f, anchors in zip(*texts, strict=True)]
             rows = [[dict(zip(names, p, strict=True)) for p in ps] for ps in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("first_id"), pa.array(rows, kind)], ["doc_id", "first_id", "passages"])
 
-    arrays = stored(measured(documents, measure, "keys array<long>, places array<long>"), "signatures")
+    arrays = stored(measured(documents, measure, "keys array<long>, places array<int>"), "signatures")
     rows = arrays.select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("places").alias("place"))))
-    firsts = rows.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = stored(firsts.where("first.doc_id < last").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")), "first-signatures")
+    firsts = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last"))
+    firsts = stored(firsts.where("first_id < last").select("key", "first_id"), "first-signatures")
     pairs = rows.join(firsts, "key").where("doc_id > first_id").groupBy("doc_id", "first_id")
-    pairs = stored(pairs.agg(F.collect_set(F.struct("place", "first_place")).alias("anchors")), "passage-pairs")
+    pairs = stored(pairs.agg(F.collect_set("place").alias("anchors")), "passage-pairs")
     earlier = documents.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
     both = pairs.join(documents, "doc_id").join(earlier, "first_id").select("doc_id", "first_id", "anchors", "text", "first_text")
     fields = f"doc_id long, first_id long, passages array<struct<{PASSAGE.replace(' ', ':').replace(',:', ',')}>>"

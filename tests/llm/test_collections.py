@@ -138,11 +138,18 @@ def test_phrases_far_apart_are_no_passage(spark):
     one, two = made_up(30), made_up(30)
     texts = [" ".join(one + made_up(5000) + two), " ".join(made_up(20) + one + two + made_up(20))]
     own, other = (passages.shingled(t) for t in texts[::-1])
-    anchors = [(i, j) for i, h in enumerate(own.tolist()) for j in (other == h).nonzero()[0].tolist()]
+    anchors = np.flatnonzero(np.isin(own, other)).tolist()
     assert len(anchors) > 50 and not passages.passages_of(texts[1], texts[0], anchors)
     assert passages.repeated_passages(documents(spark, texts)).count() == 0
 
 
+def test_texts_that_share_an_id_do_no_harm(spark):
+    rng = random.Random(10)
+    shared = " ".join(words(rng, 70))
+    docs = documents(spark, [shared, f"{shared} end"]).union(documents(spark, ["short", " ".join(words(rng, 90)), None]))
+    assert {(r.doc_id, r.first_id) for r in passages.repeated_passages(docs).collect()} == {(1, 0)}
+
+
 def test_smallest_shingles_match_a_plain_search():
     rng = np.random.default_rng(3)
     values = rng.integers(0, 60, 900).astype(np.uint64)  # many ties
