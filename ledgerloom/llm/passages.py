@@ -200,8 +200,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     arrays = stored(measured(documents, measure, "keys array<long>, places array<int>"), "signatures")
     rows = arrays.select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("places").alias("place"))))
-    firsts = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last"))
-    firsts = stored(firsts.where("first_id < last").select("key", "first_id"), "first-signatures")
+    firsts = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    firsts = stored(firsts.where("n > 1").select("key", "first_id"), "first-signatures")
     pairs = rows.join(firsts, "key").where("doc_id > first_id").groupBy("doc_id", "first_id")
     pairs = stored(pairs.agg(F.collect_set("place").alias("anchors")), "passage-pairs")
     earlier = documents.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
