@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import SPAN
 from ledgerloom.llm.hashing import HASHES, MIX, folded_words, mixed, shingles
-from ledgerloom.llm.tables import measured, small_batches, stored, table
+from ledgerloom.llm.tables import measured, small_batches, stored, stored_meanwhile, table
 
 #: Words of a shingle, and the fewest words of a passage.
 SHINGLE, LEAST_WORDS = 5, 50
@@ -198,12 +198,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             rows = [[dict(zip(names, p, strict=True)) for p in ps] for ps in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("first_id"), pa.array(rows, kind)], ["doc_id", "first_id", "passages"])
 
-    arrays = stored(measured(documents, measure, "keys array<long>, places array<int>"), "signatures")
-    rows = arrays.select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("places").alias("place"))))
-    firsts = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    firsts = stored(firsts.where("n > 1").select("key", "first_id"), "first-signatures")
-    pairs = rows.join(firsts, "key").where("doc_id > first_id").groupBy("doc_id", "first_id")
-    pairs = stored(pairs.agg(F.collect_set("place").alias("anchors")), "passage-pairs")
+    arrays = measured(documents, measure, "keys array<long>, places array<int>")
+    with stored_meanwhile(arrays, "signatures") as arrays:
+        rows = arrays.select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("places").alias("place"))))
+        firsts = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+        with stored_meanwhile(firsts.select("key", "first_id"), "first-signatures") as firsts:
+            pairs = rows.join(firsts, "key").where("doc_id > first_id").groupBy("doc_id", "first_id")
+            pairs = stored(pairs.agg(F.collect_set("place").alias("anchors")), "passage-pairs")
     earlier = documents.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
     both = pairs.join(documents, "doc_id").join(earlier, "first_id").select("doc_id", "first_id", "anchors", "text", "first_text")
     fields = f"doc_id long, first_id long, passages array<struct<{PASSAGE.replace(' ', ':').replace(',:', ',')}>>"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -43,6 +44,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As ``stored``, for as long as the context lasts: what was written for it is then removed."""
+    spark = df.sparkSession
+    path = new_workspace(spark, name)
+    df.write.parquet(f"{path}/rows")
+    try:
+        yield spark.read.schema(df.schema).parquet(f"{path}/rows")
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def id_fold(key: str, folds: int) -> Column:
     """A stable fold number of a row: CRC-32 of its id as text, modulo ``folds``; 0 for a null id."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
