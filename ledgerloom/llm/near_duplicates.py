@@ -27,8 +27,8 @@ KMER, DRAWN, SKETCHES = 5, 3, 48
 SIMILARITY = 0.8
 #: K-mers hashed at a time, to bound the memory that a long text takes.
 BLOCK = 1 << 14
-#: 64-bit numbers in the parities of a text's word counts.
-PARITIES = 16
+#: 64-bit numbers in the parities of a text's words.
+PARITIES = 32
 
 ORDERS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * MIX) | np.uint64(1)
 
@@ -143,10 +143,13 @@ def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def word_parities(text: str) -> tuple[int, np.ndarray]:
-    """The number of words, and for each of ``64 * PARITIES`` buckets of words whether it holds an odd number.
+    """The number of words, and for each of ``64 * PARITIES`` buckets whether it holds an odd number of them.
 
-    An edited word changes two buckets at most, so texts that differ in more than 2n buckets are more than n edits apart."""
-    hashes = HASHES.of(folded_words(text))
+    Repetitions of a word are told apart by their number. An inserted or deleted word changes one bucket and
+    a replaced one two, and as many words are inserted or deleted as the lengths differ by. So texts that
+    differ in more than ``2 * n`` buckets less the difference of their lengths are more than n edits apart."""
+    words = folded_words(text)
+    hashes = labelled(HASHES.of(words)) if words else np.zeros(0, np.uint64)
     counts = np.bincount((hashes % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES)
     return len(hashes), np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
@@ -168,10 +171,11 @@ def left_over(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataF
     profiles = stored(measured(open_texts, measure, "words long, parities array<long>"), "word-parities")
     rest = stored(rest.join(profiles.withColumnRenamed("doc_id", "id"), "id"), "open-profiles")
     a, b = rest.alias("a"), rest.alias("b")
-    most = F.greatest("a.words", "b.words") * (1 - SIMILARITY) + 1e-6
+    apart = F.abs(F.col("a.words") - F.col("b.words"))
+    most = F.floor(F.greatest("a.words", "b.words") * (1 - SIMILARITY) + 1e-6)
     differing = sum(F.bit_count(F.col("a.parities")[k].bitwiseXOR(F.col("b.parities")[k])) for k in range(PARITIES))
-    may = (F.col("a.id") > F.col("b.id")) & (F.col("a.class") != F.col("b.class")) & (F.abs(F.col("a.words") - F.col("b.words")) <= most)
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & may & (differing <= 2 * most))
+    may = (F.col("a.id") > F.col("b.id")) & (F.col("a.class") != F.col("b.class")) & (apart <= most)
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & may & (differing <= 2 * most - apart))
     return pairs.select("a.id", F.col("b.id").alias("first")).distinct()
 
 

@@ -39,6 +39,18 @@ def test_banded_alignment_matches_the_full_table():
             assert near_duplicates.within(a, b, most) == (distance(a, b) <= most)
 
 
+def test_word_parities_never_rule_out_near_copies():
+    rng = random.Random(12)
+    for _ in range(400):
+        a = [rng.choice("abcdefgh") for _ in range(rng.randint(0, 40))]
+        b = [w for w in a if rng.random() > 0.1]
+        for _ in range(rng.randint(0, 5)):
+            b.insert(rng.randint(0, len(b)), rng.choice("abcdefghij"))
+        (la, pa), (lb, pb) = (near_duplicates.word_parities(" ".join(t)) for t in (a, b))
+        assert (la, lb) == (len(a), len(b))
+        assert int(np.bitwise_count((pa ^ pb).view(np.uint64)).sum()) <= 2 * distance(a, b) - abs(la - lb)
+
+
 def test_near_copies_share_a_class_and_others_do_not(spark):
     rng = random.Random(4)
     base = [words(rng, 200) for _ in range(6)]
