@@ -3,32 +3,72 @@
 from __future__ import annotations
 
 import functools
+import string
 from array import array
+from unicodedata import is_normalized
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.tables import Remembered
 
 #: Pieces that a worker remembers, some 150 MB at most; beyond it the store starts anew.
 CACHED_PIECES = 700_000
+#: Words encoded in one text.
+JOINED = 256
+MARKS = string.punctuation.encode()
+
+
+def plain(word: bytes) -> bool:
+    """Whether a piece is letters alone, and still is once normalised and lower-cased."""
+    text = word.decode()
+    return text.isalpha() and (text.isascii() or "İ" not in text and is_normalized("NFC", text))
 
 
 class PieceEncoder:
     """Encodes texts with a tokenizer that lower-cases, never joins text across white space, and
     splits letters from the marks after them.
 
-    The ids of a text are then those of its pieces in order, and most pieces recur. A word with a
-    comma or full stop has the ids of the word and of the mark."""
+    The ids of a text are then those of its pieces in order, and most pieces recur. A word with marks
+    after it has the ids of the word and of the marks, so words are encoded without them."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = Remembered()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        #: Whether an id ends a word; none does where the tokenizer doesn't mark the ends of words.
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def unknown(self, pieces: set[bytes]) -> list[bytes]:
+        known = self.known
+        return [piece for piece in pieces if piece not in known]
+
+    def learn(self, pieces: list[bytes]) -> None:
+        """Encode pieces one by one."""
+        found = self.ids([p.decode() for p in pieces])
+        self.known.update((piece, array("I", ids).tobytes()) for piece, ids in zip(pieces, found, strict=True))
+
+    def learn_words(self, words: list[bytes]) -> None:
+        """Encode pieces of letters alone, many in one text, which costs half as much.
 
-    def learn(self, pieces: set[bytes]) -> None:
-        """Encode pieces that are not known yet."""
-        pieces = list(pieces.difference(self.known))
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        self.known.update((piece, array("I", one.ids).tobytes()) for piece, one in zip(pieces, found, strict=True))
+        Every word ends with an id that says so; with a tokenizer that has no such ids, words are encoded
+        one by one."""
+        groups = [words[at : at + JOINED] for at in range(0, len(words), JOINED)]
+        for group, ids in zip(groups, self.ids([b" ".join(g).decode() for g in groups]), strict=True):
+            found = np.array(ids, np.uint32)
+            ends = (np.flatnonzero(self.last[found]) + 1) * 4
+            if len(ends) != len(group):
+                self.learn(group)
+                continue
+            data, start = found.tobytes(), 0
+            for word, end in zip(group, ends.tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -36,11 +76,14 @@ class PieceEncoder:
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         pieces = [text.encode().lower().split() for text in texts]  # bytes: ASCII letters and spaces alone
-        new = set().union(*pieces).difference(self.known)
-        marked = {p for p in new if p[-1] in b".," and p[:-1].decode().isalpha()}
-        self.learn((new - marked) | {p[:-1] for p in marked} | {b".", b","})
-        for piece in marked:
-            self.known[piece] = self.known[piece[:-1]] + self.known[piece[-1:]]
+        new = self.unknown(set().union(*pieces))
+        marked = {piece: word for piece in new if plain(word := piece.rstrip(MARKS))}
+        self.learn_words(self.unknown(set(marked.values())))
+        marks = {piece[len(word) :] for piece, word in marked.items()}
+        self.learn(self.unknown(marks.union(piece for piece in new if piece not in marked)))
+        for piece, word in marked.items():
+            if len(piece) > len(word):
+                self.known[piece] = self.known[word] + self.known[piece[len(word) :]]
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
 

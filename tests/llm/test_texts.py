@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontamination, language_model, line_rules, packing, quality_classifier, toxicity
+from ledgerloom.llm.tokenizing import PieceEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " \n\t ", "one", "¡Ünï çödé! 🙂", "a b " * 30_000]
@@ -129,3 +130,14 @@ def test_toxicity_network_learns_from_document_labels():
     assert ((scorer.score(texts[400:]) >= 0.5) == labels[400:]).mean() > 0.95
     assert np.isfinite(scorer.score([t or "" for t in ODD])).all()
     assert [b - a for a, b in toxicity.windows(70)] == [32, 32, 32, 22] and list(toxicity.windows(0)) == [(0, 0)]
+
+
+def test_pieces_have_the_ids_of_the_whole_text():
+    # Made-up words, some with marks, digits, contractions and letters whose lower case or normal form has two parts.
+    path = packing.tokenizer_path()
+    with open(path) as file:
+        pieces = PieceEncoder(file.read())
+    texts = ["", "one two, two; 'one' it's x's' 3.5 a--b $$$ end$$$", "İ, İstanbul. क़! ﬁ é, ΣΑΣ. 東京。 x́? ½", "two one!"]
+    for _ in range(2):  # then from what is remembered
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in pieces.encode(texts)]
+        assert found == [pieces.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
