@@ -19,8 +19,8 @@ from ledgerloom.operators.retention import RETENTION_COLUMNS
 from ledgerloom.plans import model
 from ledgerloom.plans.retention import typed_series
 from ledgerloom.session import new_workspace
-from ledgerloom.sources import schemas
-from ledgerloom.sources.warehouse import read_table, replace_partitions
+from ledgerloom.sources import readers, schemas
+from ledgerloom.sources.warehouse import is_folder, read_table, replace_partitions
 
 
 def ledger_stream(
@@ -36,6 +36,14 @@ def ledger_stream(
     return reader.parquet(folder)
 
 
+def export_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger export in ``source_dir`` as a stream, whether it is one Parquet file or a folder of them."""
+    path = readers.table_path(source_dir, "core_transactions")
+    if is_folder(spark, path):
+        return ledger_stream(spark, path)
+    return ledger_stream(spark, source_dir, file_glob=os.path.basename(path))
+
+
 def _run(query) -> None:
     query.awaitTermination()
     err = query.exception()
@@ -72,8 +80,7 @@ def stream_ingest_transactions(spark: SparkSession, source_dir: str) -> DataFram
     users = model.users_valid(src.users)
     table = os.path.join(work, "core_transactions")
     for _ in range(2):
-        stream = ledger_stream(spark, source_dir, file_glob="core_transactions.parquet")
-        run_ingest_stream(stream, users, table, os.path.join(work, "checkpoint"))
+        run_ingest_stream(export_stream(spark, source_dir), users, table, os.path.join(work, "checkpoint"))
     return read_table(spark, table).select(*payments.TRANSACTIONS.names)
 
 

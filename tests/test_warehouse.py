@@ -14,7 +14,12 @@ from ledgerloom.plans import ingest, model, quality, retention
 from ledgerloom.sources import readers, schemas
 from ledgerloom.operators.incremental import RetentionState
 from ledgerloom.sources.warehouse import read_table, replace_partitions
-from ledgerloom.streaming import ledger_stream, run_ingest_stream, run_retention_stream
+from ledgerloom.streaming import (
+    ledger_stream,
+    run_ingest_stream,
+    run_retention_stream,
+    stream_ingest_transactions,
+)
 
 from conftest import data_dir, rows
 
@@ -180,6 +185,14 @@ def test_stream_restart_reads_only_new_files(spark):
     assert read_table(spark, table).count() == everything
 
 
+@pytest.mark.parametrize("job", [stream_ingest_transactions])
+def test_streams_read_an_export_of_several_files(spark, job):
+    source, folder = data_dir("sf0.001"), fresh()
+    for table in ("app_users", "core_transactions"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    assert rows(job(spark, folder)) == rows(job(spark, source))
+
+
 def test_streamed_retention_revises_earlier_dates(spark):
     landing, work = fresh(), fresh()
     source = model.Sources(spark, data_dir("sf0.001"))
