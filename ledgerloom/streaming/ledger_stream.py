@@ -113,6 +113,5 @@ def stream_retention_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_workspace(spark, "stream-retention")
     src = model.Sources(spark, source_dir)
     users = model.valid_user_ids(src.users)
-    stream = ledger_stream(spark, source_dir, file_glob="core_transactions.parquet")
-    run_retention_stream(stream, users, work, os.path.join(work, "checkpoint"))
+    run_retention_stream(export_stream(spark, source_dir), users, work, os.path.join(work, "checkpoint"))
     return read_table(spark, os.path.join(work, "series")).select("product", *RETENTION_COLUMNS)

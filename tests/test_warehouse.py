@@ -19,6 +19,7 @@ from ledgerloom.streaming import (
     run_ingest_stream,
     run_retention_stream,
     stream_ingest_transactions,
+    stream_retention_daily,
 )
 
 from conftest import data_dir, rows
@@ -185,7 +186,7 @@ def test_stream_restart_reads_only_new_files(spark):
     assert read_table(spark, table).count() == everything
 
 
-@pytest.mark.parametrize("job", [stream_ingest_transactions])
+@pytest.mark.parametrize("job", [stream_ingest_transactions, stream_retention_daily])
 def test_streams_read_an_export_of_several_files(spark, job):
     source, folder = data_dir("sf0.001"), fresh()
     for table in ("app_users", "core_transactions"):
