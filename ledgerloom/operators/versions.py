@@ -6,6 +6,8 @@ state changes. The first two operators are aggregates, so the copies of a busy k
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +29,25 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "updated_at")
 
 
 def unseen_versions(
-    stored: DataFrame | None, incoming: DataFrame, key: str = "id", version: str = "updated_at"
+    stored: DataFrame | None,
+    incoming: DataFrame,
+    key: str = "id",
+    version: str = "updated_at",
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The versions in ``incoming`` that ``stored`` lacks, one row each. Only the two columns that name a
-    version are read from ``stored``; a NULL ``version`` is a version too."""
+    version are read from ``stored``; a NULL ``version`` is a version too.
+
+    ``store`` may write the names of the versions found and return them as stored. Spark then knows how many there
+    are and, if they are few, picks their rows before it shuffles any."""
+    name = F.struct(key, version)
     others = [c for c in incoming.columns if c not in (key, version)]
-    single = incoming.groupBy(key, version).agg(F.max(F.struct(*others)).alias("__row"))
-    single = single.select(key, version, "__row.*").select(*incoming.columns)
-    if stored is None:
-        return single
-    known = stored.select(F.col(key).alias("__key"), F.col(version).alias("__version"))
-    return single.join(known, (F.col(key) == F.col("__key")) & F.col(version).eqNullSafe(F.col("__version")), "left_anti")
+    single = incoming.groupBy(name.alias("__name")).agg(F.max(F.struct(*others)).alias("__row"))
+    if stored is not None:
+        known = stored.select(name.alias("known"))
+        unseen = incoming.select(name.alias("name")).distinct().join(known, F.col("name") == F.col("known"), "left_anti")
+        single = single.join(store(unseen) if store else unseen, F.col("__name") == F.col("name"), "left_semi")
+    return single.select("__name.*", "__row.*").select(*incoming.columns)
 
 
 def version_spans(versions: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:

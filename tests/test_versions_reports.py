@@ -27,6 +27,17 @@ def test_latest_versions_and_repeated_exports(spark):
     assert unseen_versions(once.where("state <> 'done'"), versions(spark)).collect() == once.where("state = 'done'").collect()
 
 
+def test_a_repeated_export_is_not_shuffled(spark, tmp_path):
+    def store(names):
+        names.write.parquet(f"{tmp_path}/names")
+        return spark.read.parquet(f"{tmp_path}/names")
+
+    found = unseen_versions(unseen_versions(None, versions(spark)), versions(spark), store=store)
+    assert found.count() == 0
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")  # rows are picked first, then grouped
+
+
 def test_a_new_version_ends_the_one_before(spark):
     t = dt.datetime
     unknown = spark.createDataFrame([("b", None, "first"), ("c", None, "only")], "id string, updated_at timestamp_ntz, state string")
