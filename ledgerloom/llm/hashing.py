@@ -6,29 +6,13 @@ import numpy as np
 import xxhash
 
 from ledgerloom.llm.decontamination import FOLD
-from ledgerloom.llm.tables import Remembered
 
-#: Words that a worker remembers; beyond it the store starts anew.
-CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(Remembered):
-    """The hash of each word met, made when it is first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        self.alone()
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-#: One store for all tasks of a worker.
-HASHES = WordHashes()
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """The hash of each word. Hashing a word again costs less than looking it up among many, and no memory."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def folded_words(text: str) -> list[bytes]:

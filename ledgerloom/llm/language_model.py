@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.hashing import HASHES, mixed, unmixed
+from ledgerloom.llm.hashing import mixed, unmixed, word_hashes
 from ledgerloom.llm.tables import id_fold, measured, small_batches, storage, stored, table
 from ledgerloom.session import new_workspace
 
@@ -37,7 +37,7 @@ STATISTICS = ("total", "once", "twice", "more", "before")
 
 def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The token hashes of all texts, ends included, and where each text's begin."""
-    found = [np.append(HASHES.of(text.encode().lower().split()), np.uint64(END)) for text in texts]
+    found = [np.append(word_hashes(text.encode().lower().split()), np.uint64(END)) for text in texts]
     return np.concatenate(found), np.cumsum([0, *map(len, found[:-1])])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import components
-from ledgerloom.llm.hashing import HASHES, MIX, folded_words, mixed, shingles
+from ledgerloom.llm.hashing import MIX, folded_words, mixed, shingles, word_hashes
 from ledgerloom.llm.tables import measured, small_batches, stored, table
 
 #: Words of a k-mer, k-mers that a sketch draws, and sketches of a document.
@@ -46,7 +46,7 @@ def labelled(kmers: np.ndarray) -> np.ndarray:
 
 def order_min_hash(words: list[bytes]) -> np.ndarray:
     """The sketches of a text with a word at least."""
-    kmers = labelled(shingles(HASHES.of(words), KMER))
+    kmers = labelled(shingles(word_hashes(words), KMER))
     best = np.zeros((SKETCHES, 0), np.int64)
     for at in range(0, len(kmers), BLOCK):
         part = np.arange(at, min(at + BLOCK, len(kmers)))
@@ -72,7 +72,7 @@ def sketched(documents: DataFrame) -> DataFrame:
             "sketches": [order_min_hash(w) if w else None for w in words],
         }
 
-    return measured(documents.select("doc_id", "text").where("doc_id is not null"), measure, "digest binary, sketches array<long>")
+    return measured(documents.select("doc_id", "text").where("doc_id is not null"), measure, "digest binary, sketches array<long>", rows=200)
 
 
 def within(a: list[bytes], b: list[bytes], most: int) -> bool:
@@ -149,7 +149,7 @@ def word_parities(text: str) -> tuple[int, np.ndarray]:
     a replaced one two, and as many words are inserted or deleted as the lengths differ by. So texts that
     differ in more than ``2 * n`` buckets less the difference of their lengths are more than n edits apart."""
     words = folded_words(text)
-    hashes = labelled(HASHES.of(words)) if words else np.zeros(0, np.uint64)
+    hashes = labelled(word_hashes(words)) if words else np.zeros(0, np.uint64)
     counts = np.bincount((hashes % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES)
     return len(hashes), np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
@@ -168,7 +168,7 @@ def left_over(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataF
     split = classed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("key")
     rest = stored(classed.where("id <> first").join(split, "key", "left_semi").drop("first"), "open-members")
     open_texts = texts.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    profiles = stored(measured(open_texts, measure, "words long, parities array<long>"), "word-parities")
+    profiles = stored(measured(open_texts, measure, "words long, parities array<long>", rows=200), "word-parities")
     rest = stored(rest.join(profiles.withColumnRenamed("doc_id", "id"), "id"), "open-profiles")
     a, b = rest.alias("a"), rest.alias("b")
     apart = F.abs(F.col("a.words") - F.col("b.words"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import measured, stored, table
+from ledgerloom.llm.tables import Remembered, measured, stored, table
 from ledgerloom.llm.tokenizing import encoder
 
 SEQUENCE = 4096
@@ -107,6 +107,7 @@ def pack(tokens: DataFrame, targets: Mapping[str, float] | None = None, keep_ids
     tokens = tokens.withColumn("segment", F.pmod(F.xxhash64("doc_id", F.crc32("ids")), F.lit(segments)))
 
     def pack_segment(documents: pa.Table, credit: pa.Table) -> pa.Table:
+        Remembered.begin_task()
         documents = documents.sort_by([("doc_id", "ascending")])
         ids, names = documents.column("ids").to_pylist(), documents.column("doc_id").to_pylist()
         sources = documents.column("source").to_pylist()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import SPAN
-from ledgerloom.llm.hashing import HASHES, MIX, folded_words, mixed, shingles
+from ledgerloom.llm.hashing import MIX, folded_words, mixed, shingles, word_hashes
 from ledgerloom.llm.tables import measured, small_batches, stored, stored_meanwhile, table
 
 #: Words of a shingle, and the fewest words of a passage.
@@ -69,7 +69,7 @@ def smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
 
 def signatures(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, the signatures of all its possible passages, and the place of a shingle that each is made of."""
-    at, tokens = 0, [shingles(HASHES.of(folded_words(text)), SHINGLE) for text in texts]
+    at, tokens = 0, [shingles(word_hashes(folded_words(text)), SHINGLE) for text in texts]
     while at < len(tokens):
         upto, size = at + 1, len(tokens[at])
         while upto < len(tokens) and size + len(tokens[upto]) <= TOGETHER:
@@ -144,7 +144,7 @@ def aligned(own: np.ndarray, other: np.ndarray, i: int, j: int) -> tuple[int, in
 @functools.lru_cache(maxsize=8)
 def shingled(text: str) -> np.ndarray:
     """A text's shingles; texts that many others are compared with come in a row."""
-    return shingles(HASHES.of(folded_words(text)), SHINGLE)
+    return shingles(word_hashes(folded_words(text)), SHINGLE)
 
 
 def counterpart(own: np.ndarray, other: np.ndarray, i: int) -> int | None:
@@ -198,7 +198,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             rows = [[dict(zip(names, p, strict=True)) for p in ps] for ps in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("first_id"), pa.array(rows, kind)], ["doc_id", "first_id", "passages"])
 
-    arrays = measured(documents, measure, "keys array<long>, places array<int>")
+    arrays = measured(documents, measure, "keys array<long>, places array<int>", rows=200)
     with stored_meanwhile(arrays, "signatures") as arrays:
         rows = arrays.select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("places").alias("place"))))
         firsts = rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,16 +20,24 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 class Remembered(dict):
-    """What a worker remembers from task to task. Workers serve job after job, so the first use of one store
-    in a job empties those of others."""
+    """What a worker remembers from task to task of a stage. Workers serve stage after stage, so the stores are
+    emptied as the first task of another stage begins."""
 
-    used: dict | None = None
+    stores: list[Remembered] = []
+    stage: int | None = None
 
-    def alone(self) -> None:
-        if Remembered.used is not self:
-            if Remembered.used is not None:
-                Remembered.used.clear()
-            Remembered.used = self
+    def __init__(self) -> None:
+        super().__init__()
+        Remembered.stores.append(self)
+
+    @staticmethod
+    def begin_task() -> None:
+        context = TaskContext.get()
+        stage = context.stageId() if context else None
+        if stage != Remembered.stage:
+            for store in Remembered.stores:
+                store.clear()
+            Remembered.stage = stage
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,23 +80,24 @@ def storage(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of at most ``rows`` rows, to bound what a task holds as Python objects."""
+    """A task's batches in slices of at most ``rows`` rows, to bound what it holds as Python objects."""
+    Remembered.begin_task()
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
 
 
-def measured(documents: DataFrame, measure: Callable[[list[str]], Mapping[str, object]], fields: str) -> DataFrame:
+def measured(documents: DataFrame, measure: Callable[[list[str]], Mapping[str, object]], fields: str, rows: int = 1000) -> DataFrame:
     """``documents`` with the columns ``fields`` (a DDL string) in place of ``text``.
 
-    ``measure`` takes texts, null ones as empty, and returns the columns by name."""
+    ``measure`` takes at most ``rows`` texts, null ones as empty, and returns the columns by name."""
     added = T.StructType.fromDDL(fields)
     names = set(added.names) | {"text"}
     schema = T.StructType([f for f in documents.schema if f.name not in names] + added.fields)
     kinds = to_arrow_schema(added)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, rows):
             columns = {name: column for name, column in zip(batch.schema.names, batch.columns, strict=True) if name not in names}
             found = measure([t or "" for t in batch.column("text").to_pylist()])
             columns |= {field.name: pa.array(found[field.name], field.type) for field in kinds}

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm.tables import Remembered
 
-#: Pieces that a worker remembers, some 150 MB at most; beyond it the store starts anew.
-CACHED_PIECES = 700_000
+#: Pieces that a worker remembers, some 70 MB at most; beyond it the store starts anew.
+CACHED_PIECES = 300_000
 #: Words encoded in one text.
 JOINED = 256
 MARKS = string.punctuation.encode()
@@ -72,7 +72,6 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        self.known.alone()
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         pieces = [text.encode().lower().split() for text in texts]  # bytes: ASCII letters and spaces alone

@@ -2,13 +2,15 @@
 
 import random
 import re
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, language_model, line_rules, packing, quality_classifier, toxicity
+from ledgerloom.llm import decontamination, language_model, line_rules, near_duplicates, packing, quality_classifier, tables, toxicity
 from ledgerloom.llm.tokenizing import PieceEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -141,3 +143,21 @@ def test_pieces_have_the_ids_of_the_whole_text():
     for _ in range(2):  # then from what is remembered
         found = [np.frombuffer(ids, "<u4").tolist() for ids in pieces.encode(texts)]
         assert found == [pieces.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_hashing_words_keeps_no_memory():
+    made_up = [b"w%d" % i for i in range(100_000)]
+    tracemalloc.start()
+    try:
+        assert len(near_duplicates.order_min_hash(made_up)) == near_duplicates.SKETCHES
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_what_a_worker_remembers_goes_with_the_stage(monkeypatch):
+    store = tables.Remembered()
+    for stage, kept in ((7, False), (7, True), (8, False)):
+        monkeypatch.setattr(tables.TaskContext, "get", lambda stage=stage: SimpleNamespace(stageId=lambda: stage))
+        assert list(tables.small_batches([])) == [] and ("piece" in store) == kept
+        store["piece"] = b"ids"
