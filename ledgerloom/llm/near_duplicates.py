@@ -154,6 +154,21 @@ def word_parities(text: str) -> tuple[int, np.ndarray]:
     return len(hashes), np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
+def pairs_apart(members: DataFrame) -> DataFrame:
+    """Pairs (id, first) of ``members`` with a common key that are of different classes and may be near copies.
+
+    ``members`` are (key, id, class, keys, words, parities), ``keys`` being all that the document shares with others.
+    A pair is met under the least of its common keys alone, so it is given once however many these are."""
+    members = members.withColumn("lesser", F.filter("keys", lambda k: k < F.col("key"))).drop("keys")
+    a, b = members.alias("a"), members.alias("b")
+    apart = F.abs(F.col("a.words") - F.col("b.words"))
+    most = F.floor(F.greatest("a.words", "b.words") * (1 - SIMILARITY) + 1e-6)
+    differing = sum(F.bit_count(F.col("a.parities")[k].bitwiseXOR(F.col("b.parities")[k])) for k in range(PARITIES))
+    may = (F.col("a.id") > F.col("b.id")) & (F.col("a.class") != F.col("b.class")) & (apart <= most) & (differing <= 2 * most - apart)
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & may & ~F.arrays_overlap("a.lesser", "b.lesser"))
+    return pairs.select("a.id", F.col("b.id").alias("first"))
+
+
 def left_over(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (id, first) that share a sketch, are of different classes, and may be near copies.
 
@@ -166,17 +181,14 @@ def left_over(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataF
     classed = members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
     classed = stored(classed, "classed-members")
     split = classed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("key")
-    rest = stored(classed.where("id <> first").join(split, "key", "left_semi").drop("first"), "open-members")
+    members = stored(classed.join(split, "key", "left_semi"), "open-members")
+    # A pair with a key whose first document is one of the two has been compared, so that key counts among its keys.
+    keys = members.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    rest = members.where("id <> first").drop("first")
     open_texts = texts.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     profiles = stored(measured(open_texts, measure, "words long, parities array<long>", rows=200), "word-parities")
-    rest = stored(rest.join(profiles.withColumnRenamed("doc_id", "id"), "id"), "open-profiles")
-    a, b = rest.alias("a"), rest.alias("b")
-    apart = F.abs(F.col("a.words") - F.col("b.words"))
-    most = F.floor(F.greatest("a.words", "b.words") * (1 - SIMILARITY) + 1e-6)
-    differing = sum(F.bit_count(F.col("a.parities")[k].bitwiseXOR(F.col("b.parities")[k])) for k in range(PARITIES))
-    may = (F.col("a.id") > F.col("b.id")) & (F.col("a.class") != F.col("b.class")) & (apart <= most)
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & may & (differing <= 2 * most - apart))
-    return pairs.select("a.id", F.col("b.id").alias("first")).distinct()
+    rest = stored(rest.join(profiles.withColumnRenamed("doc_id", "id").join(keys, "id"), "id"), "open-profiles")
+    return pairs_apart(rest).distinct()
 
 
 def near_copies(documents: DataFrame) -> DataFrame:

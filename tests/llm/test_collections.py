@@ -109,6 +109,16 @@ def test_every_pair_that_shares_a_sketch_is_compared(spark):
     assert [found[i] for i in range(60)] == expected
 
 
+def test_a_pair_with_many_common_sketches_is_given_once(spark):
+    keys = list(range(48))
+    rows = [(key, i, i, keys, 10, [0] * near_duplicates.PARITIES) for i in range(12) for key in keys]
+    # These two also share a key whose first document is one of them, so they have been compared.
+    rows += [(key, i, i, [-1, *keys], 10, [0] * near_duplicates.PARITIES) for i in (12, 13) for key in keys]
+    members = spark.createDataFrame(rows, "key long, id long, class long, keys array<long>, words long, parities array<long>")
+    found = sorted(map(tuple, near_duplicates.pairs_apart(members).collect()))
+    assert found == [(i, j) for i in range(14) for j in range(i) if (i, j) != (13, 12)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
