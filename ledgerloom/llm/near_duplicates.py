@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import components
 from ledgerloom.llm.hashing import MIX, folded_words, mixed, shingles, word_hashes
-from ledgerloom.llm.tables import measured, small_batches, stored, table
+from ledgerloom.llm.tables import measured, parted_by_ids, small_batches, stored, table
 
 #: Words of a k-mer, k-mers that a sketch draws, and sketches of a document.
 KMER, DRAWN, SKETCHES = 5, 3, 48
@@ -205,10 +205,11 @@ def near_copies(documents: DataFrame) -> DataFrame:
     keys = own.select("id", F.explode("sketches").alias("key"))
     groups = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "sketch-groups")
     members = stored(keys.join(groups, "key"), "sketch-members")
-    shared = members.groupBy("id").agg(F.struct(F.sum("n"), -F.col("id")).alias("shared"))
-    firsts = members.join(stored(shared, "shared-sketches"), "id").groupBy("key").agg(F.max_by("id", "shared").alias("first"))
+    shared = stored(members.groupBy("id").agg(F.struct(F.sum("n"), -F.col("id")).alias("shared")), "shared-sketches")
+    firsts = members.join(shared, "id").groupBy("key").agg(F.max_by("id", "shared").alias("first"))
     members = stored(members.drop("n").join(stored(firsts, "first-members"), "key"), "compared-members")
-    texts = stored(documents.join(shared.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "candidate-texts")
+    candidates = shared.select(F.col("id").alias("doc_id"))
+    texts = stored(parted_by_ids(documents, candidates)[0].join(candidates, "doc_id", "left_semi"), "candidate-texts")
     edges = compared(members.where("id <> first").select("id", "first").distinct(), texts).where("same").select("id", "first")
     hung = components(edges.toDF("a", "b")).toDF("id", "class")
     more = compared(left_over(members, hung, texts), texts).where("same").select("id", "first")
@@ -234,6 +235,8 @@ def drop_near_copies(documents: DataFrame) -> DataFrame:
     dropped = classes.where("doc_id <> class_id").select("doc_id").distinct()
     again = classes.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("class_id").alias("c")).where("n > 1 and c = doc_id").select("doc_id")
     again = stored(again, "repeated-ids")
-    alone = documents.join(dropped.union(again), "doc_id", "left_anti")
-    rest = documents.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return alone.union(rest).select(documents.columns)
+    listed = stored(dropped.union(again), "listed-ids")
+    some, others = parted_by_ids(documents, listed)
+    alone = some.join(listed, "doc_id", "left_anti")
+    rest = some.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return others.union(alone.union(rest).select(documents.columns))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import SPAN
 from ledgerloom.llm.hashing import MIX, folded_words, mixed, shingles, word_hashes
-from ledgerloom.llm.tables import measured, small_batches, stored, stored_meanwhile, table
+from ledgerloom.llm.tables import measured, parted_by_ids, small_batches, stored, stored_meanwhile, table
 
 #: Words of a shingle, and the fewest words of a passage.
 SHINGLE, LEAST_WORDS = 5, 50
@@ -205,8 +205,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         with stored_meanwhile(firsts.select("key", "first_id"), "first-signatures") as firsts:
             pairs = rows.join(firsts, "key").where("doc_id > first_id").groupBy("doc_id", "first_id")
             pairs = stored(pairs.agg(F.collect_set("place").alias("anchors")), "passage-pairs")
-    earlier = documents.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
-    both = pairs.join(documents, "doc_id").join(earlier, "first_id").select("doc_id", "first_id", "anchors", "text", "first_text")
+    later, _ = parted_by_ids(documents, pairs)
+    earlier, _ = parted_by_ids(documents, pairs.select(F.col("first_id").alias("doc_id")))
+    earlier = earlier.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text"))
+    both = pairs.join(later, "doc_id").join(earlier, "first_id").select("doc_id", "first_id", "anchors", "text", "first_text")
     fields = f"doc_id long, first_id long, passages array<struct<{PASSAGE.replace(' ', ':').replace(',:', ',')}>>"
     found = stored(both.mapInArrow(compare, fields), "passages").select("doc_id", "first_id", F.inline("passages"))
     first = F.min(F.struct("first_id", "n_words", "first_start", "first_end")).alias("first")
@@ -241,9 +243,11 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     ends = F.concat(F.col("_cut.start"), F.array(F.length("text").cast("long")))
     parts = F.transform(F.arrays_zip(begins.alias("a"), ends.alias("b")), lambda p: F.substring(F.col("text"), p.a + 1, p.b - p.a))
     cut = F.col("_cut").isNotNull()
-    joined = documents.join(spans, F.col("doc_id") == F.col("_cut_id"), "left")
+    some, others = parted_by_ids(documents, spans.select(F.col("_cut_id").alias("doc_id")))
+    joined = some.join(spans, F.col("doc_id") == F.col("_cut_id"), "left")
     joined = joined.withColumn("text", F.when(cut, F.array_join(parts, "")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         joined = joined.withColumn("n_chars", F.when(cut, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return joined.where(~cut | F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]")).select(documents.columns)
+    left = joined.where(~cut | F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"))
+    return others.union(left.select(documents.columns))

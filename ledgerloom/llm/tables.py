@@ -16,6 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom.session import new_workspace
 
+#: Bits of a filter of ids, 4 MB at most. Beside 3 million ids it lets a tenth of the others pass.
+FILTER_BITS = 1 << 25
+#: A bitmap that Spark aggregates has 2 to this power bits.
+BITMAP_POWER = 15
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -66,6 +71,21 @@ def stored_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
         place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
+def parted_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``documents`` whose doc_id may be among those of ``ids``, and the rows whose id is not.
+
+    A join with ``ids`` then need not move the texts of the second part. Each id sets one bit of a filter, so its
+    size is bounded however many ids there are; the first part can hold other ids too. Null ids are not among any."""
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    part, place = F.shiftright(bit, BITMAP_POWER), bit % (1 << BITMAP_POWER)
+    own = ids.where("doc_id is not null").select(part.alias("_part"), place.alias("_place")).repartition("_part")
+    bitmaps = F.broadcast(own.groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_bitmap")))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    among = F.col("doc_id").isNotNull() & F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    marked = documents.join(bitmaps, part == F.col("_part"), "left").withColumn("_among", among)
+    return marked.where("_among").select(documents.columns), marked.where("not _among").select(documents.columns)
+
+
 def id_fold(key: str, folds: int) -> Column:
     """A stable fold number of a row: CRC-32 of its id as text, modulo ``folds``; 0 for a null id."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import archives, near_duplicates, passages
 from ledgerloom.llm.components import components
 from ledgerloom.llm.preferences import format_preferences
+from ledgerloom.llm.tables import parted_by_ids, stored
 from ledgerloom.session import new_workspace
 from test_texts import ODD, documents
 
@@ -125,6 +126,30 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 10 for i in range(11, 41)} | {i: 100 for i in range(101, 130)}
 
 
+def test_only_texts_with_listed_ids_are_moved(spark):
+    docs = documents(spark, ["a"] * 3000).union(documents(spark, ["no id"]).selectExpr("cast(null as bigint) doc_id", "* except (doc_id)"))
+    ids = spark.range(0, 3000, 30).union(spark.range(5000, 5100)).union(spark.sql("select cast(null as bigint)")).toDF("doc_id")
+    some, others = parted_by_ids(docs, ids)
+    found, rest = ([r.doc_id for r in part.collect()] for part in (some, others))
+    assert sorted(found) == list(range(0, 3000, 30)) and len(rest) == 2901 and None in rest
+    assert some.columns == others.columns == docs.columns
+
+
+def test_documents_without_cuts_or_copies_are_not_shuffled(spark):
+    rng = random.Random(8)
+    texts = [" ".join(words(rng, 400)) for _ in range(300)]
+    docs = stored(documents(spark, [*texts, f"{texts[0]} {texts[1]}"]), "documents")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for step in (passages.cut_repeats, near_duplicates.drop_near_copies):
+            plan = step(docs)._jdf.queryExecution().sparkPlan()
+            others = plan.children().apply(0).toString()
+            assert plan.nodeName() == "Union" and "BroadcastHashJoin" in others and "SortMergeJoin" not in others
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     rng = random.Random(5)
     passage = " ".join(words(rng, 70))
