@@ -5,15 +5,18 @@ from __future__ import annotations
 import functools
 import string
 from array import array
+from collections.abc import Iterable
 from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.tables import Remembered
 
-#: Pieces that a worker remembers, some 70 MB at most; beyond it the store starts anew.
-CACHED_PIECES = 300_000
+#: Pieces in a worker's newer store, beyond which it becomes the older one. Both take some 70 MB at most.
+CACHED_PIECES = 150_000
 #: Words encoded in one text.
 JOINED = 256
 MARKS = string.punctuation.encode()
@@ -21,8 +24,10 @@ MARKS = string.punctuation.encode()
 
 def plain(word: bytes) -> bool:
     """Whether a piece is letters alone, and still is once normalised and lower-cased."""
+    if word.isalpha():  # ASCII letters
+        return True
     text = word.decode()
-    return text.isalpha() and (text.isascii() or "İ" not in text and is_normalized("NFC", text))
+    return text.isalpha() and "İ" not in text and is_normalized("NFC", text)
 
 
 class PieceEncoder:
@@ -35,6 +40,7 @@ class PieceEncoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = Remembered()
+        self.older: dict[bytes, bytes] = Remembered()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         #: Whether an id ends a word; none does where the tokenizer doesn't mark the ends of words.
@@ -44,9 +50,12 @@ class PieceEncoder:
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def unknown(self, pieces: set[bytes]) -> list[bytes]:
-        known = self.known
-        return [piece for piece in pieces if piece not in known]
+    def unknown(self, pieces: Iterable[bytes]) -> list[bytes]:
+        """Those of ``pieces`` that must be encoded. Others that only the older store has move to the newer one."""
+        known, older = self.known, self.older
+        new = [piece for piece in pieces if piece not in known]
+        known.update((piece, older.pop(piece)) for piece in new if piece in older)
+        return [piece for piece in new if piece not in known]
 
     def learn(self, pieces: list[bytes]) -> None:
         """Encode pieces one by one."""
@@ -71,11 +80,18 @@ class PieceEncoder:
                 start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        """The ids of each text as little-endian unsigned 32-bit numbers.
+
+        Arrow numbers the different pieces of all texts, so each is looked up once, and strings their ids together."""
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        pieces = [text.encode().lower().split() for text in texts]  # bytes: ASCII letters and spaces alone
-        new = self.unknown(set().union(*pieces))
+            self.older.clear()
+            self.known, self.older = self.older, self.known
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+        numbered = split.flatten().dictionary_encode()
+        if not len(numbered):
+            return [b""] * len(texts)
+        pieces = numbered.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        new = self.unknown(pieces)
         marked = {piece: word for piece in new if plain(word := piece.rstrip(MARKS))}
         self.learn_words(self.unknown(set(marked.values())))
         marks = {piece[len(word) :] for piece, word in marked.items()}
@@ -83,7 +99,10 @@ class PieceEncoder:
         for piece, word in marked.items():
             if len(piece) > len(word):
                 self.known[piece] = self.known[word] + self.known[piece[len(word) :]]
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        ids = pa.array(map(self.known.__getitem__, pieces), pa.large_binary()).take(numbered.indices)
+        _, ends, data = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        return [data[start:end].to_pybytes() for start, end in zip(bounds, bounds[1:])]
 
 
 @functools.cache

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, language_model, line_rules, near_duplicates, packing, quality_classifier, tables, toxicity
+from ledgerloom.llm import decontamination, language_model, line_rules, near_duplicates, packing, quality_classifier, tables, tokenizing, toxicity
 from ledgerloom.llm.tokenizing import PieceEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -145,6 +145,20 @@ def test_pieces_have_the_ids_of_the_whole_text():
         assert found == [pieces.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_PIECES", 20)
+    with open(packing.tokenizer_path()) as file:
+        pieces = PieceEncoder(file.read())
+    encoded, ids = [], pieces.ids
+    monkeypatch.setattr(pieces, "ids", lambda texts: encoded.extend(" ".join(texts).split()) or ids(texts))
+    # Made-up words: one that every text has, and others that occur once.
+    texts = ["common " + " ".join(f"rare{chr(97 + i)}{chr(97 + k)}" for k in range(12)) for i in range(20)]
+    found = [np.frombuffer(pieces.encode([text])[0], "<u4").tolist() for text in texts]
+    assert found == [pieces.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded.count("common") == 1 and len(pieces.known) + len(pieces.older) < 80
+    assert pieces.encode([]) == [] and pieces.encode(["", " "]) == [b"", b""]
+
+
 def test_hashing_words_keeps_no_memory():
     made_up = [b"w%d" % i for i in range(100_000)]
     tracemalloc.start()
