remittances_from_text_dump: split each dump line once

Symptom: Reading a text dump of 70000 remittances took 85 CPU seconds, far more than writing it (3).
Evidence: The plan moved the check of the fields below their projection and split the whole line again, and undid its escapes again, for each of the 58 fields that it checks.
Fix: The reader gives a line's fields as one generated row, which the filter on them stays above. Rewriting the escapes with plain replacements and leaving out needless checks alone only halved the CPU time.
Effect: at 1 GB of input CPU 1628 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 146 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5957 -> 754 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 5.02 GB, longest task 204 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 915 -> 434 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 72 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -158,7 +158,9 @@ def read_text_dump(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     fields = F.split("value", "\t")
     lines = spark.read.option("lineSep", "\n").text(path).select(fields.alias("fields"))
     texts = [plain(F.get("fields", F.lit(i))).alias(name) for i, name in enumerate(columns)]
-    return lines.select(*texts, (F.size("fields") == len(columns)).alias("whole"))
+    whole = F.size("fields") == len(columns)
+    # As one generated row: a filter on plain columns would split the line again for each field it checks.
+    return lines.select(F.stack(F.lit(1), *texts, whole).alias(*columns, "whole"))
 
 
 DECLARED = {"users": schemas.USER_DOCUMENTS, "transactions": schemas.TRANSACTIONS, "remittances": schemas.REMITTANCES}

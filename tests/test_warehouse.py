@@ -272,3 +272,15 @@ def test_a_dump_keeps_odd_text_and_reports_bad_records(spark):
     assert (row["status"], row["tags"], row["is_sync"], row["quote"], str(row["fee"])) == ("null", " 1.0 ", True, None, "0.123456789")
     assert valid.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.REMITTANCES.fields]
     assert sorted(r["fields"] for r in rejected.collect()) == [["fee", "receipt_times"], ["id"], ["is_sync"], ["record"], ["v"]]
+
+
+def test_a_dump_line_is_split_once_for_all_checks(spark):
+    path = os.path.join(fresh(), "dump")
+    # Made-up records: an empty line, spaces, and one field too many.
+    lines = ["", "  ", "\t".join(["1"] * (len(payments.REMITTANCE_DUMP.names) + 1))]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(path)
+    valid, rejected = ingest.remittances_from_dump(spark, path)
+    assert valid.count() == 0
+    assert sorted(map(tuple, rejected.collect())) == [("", ["record"]), ("  ", ["record"]), ("1", ["record"])]
+    for records in (valid, rejected):
+        assert records._jdf.queryExecution().optimizedPlan().toString().count("split(value") == 1
