@@ -38,15 +38,19 @@ def unseen_versions(
     """The versions in ``incoming`` that ``stored`` lacks, one row each. Only the two columns that name a
     version are read from ``stored``; a NULL ``version`` is a version too.
 
-    ``store`` may write the names of the versions found and return them as stored. Spark then knows how many there
+    ``incoming`` is read once. If most of it may be stored already, ``store`` saves shuffling its rows: it writes the
+    names of the versions found, in a pass of their own, and returns them as stored. Spark then knows how many there
     are and, if they are few, picks their rows before it shuffles any."""
     name = F.struct(key, version)
     others = [c for c in incoming.columns if c not in (key, version)]
     single = incoming.groupBy(name.alias("__name")).agg(F.max(F.struct(*others)).alias("__row"))
     if stored is not None:
         known = stored.select(name.alias("known"))
-        unseen = incoming.select(name.alias("name")).distinct().join(known, F.col("name") == F.col("known"), "left_anti")
-        single = single.join(store(unseen) if store else unseen, F.col("__name") == F.col("name"), "left_semi")
+        if store:
+            unseen = incoming.select(name.alias("name")).distinct().join(known, F.col("name") == F.col("known"), "left_anti")
+            single = single.join(store(unseen), F.col("__name") == F.col("name"), "left_semi")
+        else:
+            single = single.join(known, F.col("__name") == F.col("known"), "left_anti")
     return single.select("__name.*", "__row.*").select(*incoming.columns)
 
 

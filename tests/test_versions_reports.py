@@ -38,6 +38,20 @@ def test_a_repeated_export_is_not_shuffled(spark, tmp_path):
     assert plan.index("Aggregate") < plan.index("Join LeftSemi")  # rows are picked first, then grouped
 
 
+def test_new_versions_are_found_in_one_reading(spark, tmp_path):
+    odd = spark.createDataFrame(
+        [("b", None, "first"), ("b", None, "first"), (None, None, "nobody's"), (None, None, "nobody's"), ("c", None, None)],
+        "id string, updated_at timestamp_ntz, state string",
+    )
+    versions(spark).unionByName(odd).write.parquet(f"{tmp_path}/export")
+    export = spark.read.parquet(f"{tmp_path}/export")
+    stored = unseen_versions(None, export.where("state = 'done' OR id IS NULL"))
+    stored.write.parquet(f"{tmp_path}/stored")
+    found = unseen_versions(spark.read.parquet(f"{tmp_path}/stored"), export)
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2  # the export and the stored names
+    assert sorted((r["id"], r["state"] or "") for r in found.collect()) == [("a", "created"), ("b", "first"), ("b", "pending"), ("c", "")]
+
+
 def test_a_new_version_ends_the_one_before(spark):
     t = dt.datetime
     unknown = spark.createDataFrame([("b", None, "first"), ("c", None, "only")], "id string, updated_at timestamp_ntz, state string")
