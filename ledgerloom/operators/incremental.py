@@ -42,22 +42,22 @@ class RetentionState:
         replace_partitions(rows, f"{self.folder}/{name}", ("load",), {f"load={load}": F.lit(True)})
         return self.table(name, schema).where(F.col("load") == load)
 
-    def add(self, days: DataFrame, load: str) -> None:
-        """Take in a load's rows, reduced to (product, user, date, n); several rows may share a user and date.
+    def add(self, days: DataFrame, load: str, counted: bool = False) -> None:
+        """Take in a load's rows, reduced to (product, user, date, n); several rows may share a user and date,
+        unless they are ``counted`` in full, as ``user_days`` does, and need not be summed again.
 
         The latest load can be taken in again, in place of what it was. Earlier ones cannot, as later
         loads were compared with them: a ValueError says so."""
         later = self.table("daily", DAILY).where(F.col("load") > load).agg(F.min("load")).first()[0]
         if later is not None:
             raise ValueError(f"load {load} cannot be taken in again after load {later}")
-        grouped = days.groupBy("product", "user", "date").agg(F.sum("n").alias("n"))
+        grouped = days if counted else days.groupBy("product", "user", "date").agg(F.sum("n").alias("n"))
         own = self._store(grouped, "activity", ACTIVITY, load)
-        known = self.table("first_seen", FIRST_SEEN).where(F.col("load") < load)
-        known = known.groupBy(F.col("product").alias("of"), F.col("user").alias("who")).agg(F.min("first_date").alias("was"))
-        mine = own.groupBy("product", "user").agg(F.min("date").alias("first_date"))
-        # All rows without a user are one user.
-        seen = mine.join(known, (F.col("product") == F.col("of")) & F.col("user").eqNullSafe(F.col("who")), "left")
-        seen = seen.where(F.col("was").isNull() | (F.col("first_date") < F.col("was")))
+        known = self.table("first_seen", FIRST_SEEN).where(F.col("load") < load).select("product", "user", F.col("first_date").alias("was"))
+        # Grouped together instead of joined, so that each side is shuffled once. All rows without a user are one user.
+        both = own.select("product", "user", F.col("date").alias("first_date")).unionByName(known, allowMissingColumns=True)
+        seen = both.groupBy("product", "user").agg(F.min("first_date").alias("first_date"), F.min("was").alias("was"))
+        seen = seen.where(F.col("first_date").isNotNull() & (F.col("was").isNull() | (F.col("first_date") < F.col("was"))))
         moved = self._store(seen.select("product", "user", "first_date", "was"), "first_seen", FIRST_SEEN, load)
         none = F.lit(0).cast("bigint")
         change = F.inline(F.array(

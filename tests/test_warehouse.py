@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom import payments
 from ledgerloom.__main__ import TABLES, main
-from ledgerloom.operators.retention import daily_retention
+from ledgerloom.operators import incremental
+from ledgerloom.operators.retention import daily_retention, user_days
 from ledgerloom.plans import ingest, model, quality, retention
 from ledgerloom.sources import readers, schemas
 from ledgerloom.operators.incremental import RetentionState
@@ -129,6 +130,19 @@ def test_retention_state_equals_a_full_computation_in_any_order(spark):
         state.add(spark.createDataFrame([], schema), "load 2")
 
 
+def test_retention_state_shuffles_each_side_once(spark, monkeypatch):
+    # Made-up activity: rows that share a user and date, and rows without a user.
+    first, second = [("u", 2), ("u", 2), ("v", 3), (None, 3)], [("u", 1), ("v", 4), (None, 3), (None, 2)]
+    state, plans, write = RetentionState(spark, fresh()), [], incremental.replace_partitions
+    monkeypatch.setattr(incremental, "replace_partitions", lambda rows, *a: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, *a)))
+    for load, rows in (("1", first), ("2", second)):
+        seen = spark.createDataFrame([(user, dt.datetime(2020, 1, day), "a") for user, day in rows], "user_id string, at timestamp_ntz, product string")
+        state.add(user_days(seen.withColumn("product", F.lit("a")), "user_id", "at", ("product",)), load, counted=True)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 1] * 2  # activity, first dates and daily sums
+    moved = state.table("first_seen", incremental.FIRST_SEEN).where("load = '2'").select("user", "first_date", "was")
+    assert sorted(map(tuple, moved.collect()), key=str) == [("u", dt.date(2020, 1, 1), dt.date(2020, 1, 2)), (None, dt.date(2020, 1, 2), dt.date(2020, 1, 3))]
+
+
 def test_missing_or_mistyped_column_fails_the_read(spark):
     df = spark.createDataFrame([("a", "b")], "_id string, firstName string")
     with pytest.raises(readers.SchemaMismatch):
